@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercator.operators import admission as A
+from mercator.plans import batch as BT
+from mercator.plans import incremental as INC
 from mercator.plans import quality as QL
 from mercator.plans import reports as R
 from mercator.plans import requests as Q
 from mercator.plans import statistics as ST
 from mercator.plans import tables as TB
-from mercator.session import work_dir
+from mercator.session import scratch_dir, work_dir
+from mercator.sinks.versioned import VersionedTable
 from mercator.sources.tables import report_lines, report_requests, trade_files, trade_lines
 from mercator.sources.trade_text import parse_trade_lines
 
@@ -248,3 +251,37 @@ def file_quality_summary(spark, tables_dir):
 def late_line_counts(spark, tables_dir):
     work_dir(spark)
     return QL.late_line_counts(trades(spark, tables_dir), trade_files(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- batch and incremental
+
+
+def all_reports_batch(spark, tables_dir, output_root=None):
+    """Write the nine default reports over one read of the lines; return their lines read back."""
+    root = output_root or scratch_dir(spark, "reports")
+    return BT.run_report_batch(trades(spark, tables_dir), root).lines
+
+
+def resumable_report_batch(spark, tables_dir, output_root):
+    """Finish the nine-report batch in `output_root`, keeping reports already written there."""
+    return BT.run_report_batch(trades(spark, tables_dir), output_root).lines
+
+
+def incremental_minmax_merge(spark, tables_dir, cutoff=INC.DEFAULT_CUTOFF, store_dir=None):
+    """Build the stored range table up to `cutoff` (if new) and merge the files that came after."""
+    lines = INC.with_arrival(trades(spark, tables_dir), trade_files(spark, tables_dir))
+    store = VersionedTable(spark, store_dir or scratch_dir(spark, "minmax-store"), INC.MINMAX_KEYS)
+    if not store.committed():
+        INC.build_minmax_store(store, lines, cutoff)
+    INC.merge_minmax(store, lines.filter(~INC.arrived_by(cutoff)))
+    return store.read(INC.MINMAX_SCHEMA)
+
+
+def incremental_year_count_merge(spark, tables_dir, cutoff=INC.DEFAULT_CUTOFF, store_dir=None):
+    """Build stored per-year counts up to `cutoff` (if new) and add files not yet included."""
+    lines = INC.with_arrival(trades(spark, tables_dir), trade_files(spark, tables_dir))
+    store = VersionedTable(spark, store_dir or scratch_dir(spark, "year-count-store"), INC.COUNT_STATE_KEYS)
+    if not store.committed():
+        INC.build_year_count_store(store, lines, cutoff)
+    INC.merge_year_counts(store, lines.filter(~INC.arrived_by(cutoff)))
+    return INC.stored_year_counts(store)

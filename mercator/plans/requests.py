@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mercator.functions.text import non_nan
 from mercator.operators import admission as A
 from mercator.operators.ordering import position_within
-from mercator.plans.tables import MAX_ORDER, country_counts_all, country_flow_year_means_all, country_year_max_all, country_year_means_all
+from mercator.plans.tables import max_order, country_counts_all, country_flow_year_means_all, country_year_max_all, country_year_means_all
 
 
 def _requests(requests: DataFrame, kind: str) -> DataFrame:
@@ -77,6 +77,6 @@ def requested_year_max_sorted(trades: DataFrame, requests: DataFrame) -> DataFra
     )
     yearly = country_year_max_all(trades)
     answered = reqs.join(yearly, "country_key")
-    return position_within(answered, ["request_id"], MAX_ORDER).select(
+    return position_within(answered, ["request_id"], max_order()).select(
         "request_id", "position", "max_value", "year"
     )

@@ -17,7 +17,7 @@ from mercator.operators import admission as A
 from mercator.operators.aggregates import count_by, max_by_key, value_summary_by
 from mercator.operators.filters import filter_country, filter_country_flow, filter_country_year
 from mercator.operators.ordering import position_within, with_global_position
-from mercator.plans.reports import MINMAX_ORDER, country_year_max_sorted_report, country_year_minmax_report
+from mercator.plans.reports import minmax_order, country_year_max_sorted_report, country_year_minmax_report
 from mercator.sinks.text_reports import minmax_label, text_of, write_lines
 from mercator.sources.report_text import parse_report_lines
 
@@ -125,7 +125,9 @@ def country_flow_year_means_all(trades: DataFrame) -> DataFrame:
     )
 
 
-MAX_ORDER = [F.col("max_value").desc_nulls_last(), F.col("year").asc()]
+def max_order():
+    """Highest maximum first (NULL last), then year text in byte order."""
+    return [F.col("max_value").desc_nulls_last(), F.col("year").asc()]
 
 
 def country_year_max_all(trades: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def country_year_max_ranked(trades: DataFrame) -> DataFrame:
     The window runs over the aggregated rows, one small group per country.
     """
     yearly = country_year_max_all(trades)
-    return position_within(yearly, ["country_key"], MAX_ORDER).select(
+    return position_within(yearly, ["country_key"], max_order()).select(
         "country_key", "year", "max_value", "position"
     )
 
@@ -294,7 +296,7 @@ def minmax_report_lines(trades: DataFrame, output: str | None = None) -> DataFra
     """The all-country range report as its stored 'country<TAB>year<TAB>Min: x<TAB>Max: y' lines."""
     report = country_year_minmax_report(trades)
     line = F.concat_ws("\t", F.col("country"), F.col("year").cast("string"), minmax_label(report, "\t"))
-    result = with_global_position(report.select(*MINMAX_ORDER_COLS, line.alias("line")), MINMAX_ORDER).select(
+    result = with_global_position(report.select(*MINMAX_ORDER_COLS, line.alias("line")), minmax_order()).select(
         "position", "line"
     )
     if output:
@@ -309,7 +311,7 @@ def year_max_report_lines(trades: DataFrame, country: str = A.DEFAULT_COUNTRY, o
     """One country's sorted yearly maximum report as its stored 'max<TAB>year' lines."""
     report = country_year_max_sorted_report(trades, country)
     line = F.concat_ws("\t", format_double(F.col("max_value")), F.col("year"))
-    result = with_global_position(report.select("max_value", "year", line.alias("line")), MAX_ORDER).select(
+    result = with_global_position(report.select("max_value", "year", line.alias("line")), max_order()).select(
         "position", "line"
     )
     if output:

@@ -7,6 +7,7 @@ It is read from the session, never invented here.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,18 @@ RECOMMENDED_CONF = {
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job state, from the session."""
+    """The shared folder for checkpoints and job state, from the session.
+
+    On a cluster the folder must be named in `spark.checkpoint.dir`. Only a
+    local-mode session, where driver and executors share one machine, gets a
+    fresh temporary folder when the setting is absent.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="mercator-")
+        spark.conf.set(CHECKPOINT_CONF, path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
