@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 # at most this many of them (two rows per group); above it a shuffle join.
 MAX_BROADCAST_TARGETS = 2_000_000
 
+# Largest group handled inside one task (exact median aggregate, or the
+# clipping loop in pandas). Larger groups take the distributed paths.
+SMALL_GROUP_LIMIT = 1_000_000
+
 
 def finite_or_nan_free(value: Column, finite_only: bool) -> Column:
     if finite_only:
@@ -23,16 +27,44 @@ def finite_or_nan_free(value: Column, finite_only: bool) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
-def exact_median_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def split_by_group_size(df: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of groups with at most `limit` rows, and rows of the larger groups.
+
+    There are at most (rows / limit) large groups, so their key list has a
+    proven size bound and is broadcast to route the rows without a shuffle.
+    The second frame is None when no group is large.
+    """
+    large = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size")).filter(F.col("__size") > limit).select(*keys)
+    ).cache()
+    if large.isEmpty():
+        large.unpersist()
+        return df, None
+    large_keys = F.broadcast(large)
+    return df.join(large_keys, keys, "left_anti"), df.join(large_keys, keys, "left_semi")
+
+
+def exact_median_by(df: DataFrame, keys: list[str], value: str, small_group_limit: int = SMALL_GROUP_LIMIT) -> DataFrame:
     """Exact median of `value` per key, NaN ignored: (keys..., n_values, median_value).
 
     Groups whose values are all NaN get n_values 0 and a NULL median. The
-    median of an even count is the mean of the two middle values.
+    median of an even count is the mean of the two middle values. Groups of
+    at most `small_group_limit` values use Spark's exact `median` aggregate
+    (bounded memory per group); larger groups are ranked by a range sort.
     """
     groups = df.groupBy(*keys).agg(
         F.count(F.when(~F.isnan(value), F.col(value))).alias("n_values")
     )
     vals = df.select(*keys, F.col(value).alias("__v")).filter(finite_or_nan_free(F.col("__v"), False))
+    small, large = split_by_group_size(vals, keys, small_group_limit)
+    middles = small.groupBy(*keys).agg(F.median("__v").alias("median_value"))
+    if large is not None:
+        middles = middles.unionByName(_ranked_median(large, keys))
+    return groups.join(middles, keys, "left").select(*keys, "n_values", "median_value")
+
+
+def _ranked_median(vals: DataFrame, keys: list[str]) -> DataFrame:
+    """Median per key of column `__v` through a global range sort (for hot groups)."""
     # Range sort on (keys, value): partitions hold contiguous runs, a hot key
     # spans several partitions. The checkpoint fixes partition contents so the
     # block counts and the row numbers below describe the same rows.
@@ -61,11 +93,9 @@ def exact_median_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         .filter((F.col("__r") > F.col("__before")) & (F.col("__r") <= F.col("__before") + F.col("__cnt")))
         .select((F.col("__first") + F.col("__r") - F.col("__before") - 1).alias("__mid"))
     )
-    n_targets = targets.count()
-    if n_targets <= MAX_BROADCAST_TARGETS:
+    if targets.count() <= MAX_BROADCAST_TARGETS:
         targets = F.broadcast(targets)
-    middles = numbered.join(targets, "__mid").groupBy(*keys).agg(F.avg("__v").alias("median_value"))
-    return groups.join(middles, keys, "left").select(*keys, "n_values", "median_value")
+    return numbered.join(targets, "__mid").groupBy(*keys).agg(F.avg("__v").alias("median_value"))
 
 
 def approx_median_by(df: DataFrame, keys: list[str], value: str, accuracy: int = 10_000) -> DataFrame:
@@ -94,7 +124,8 @@ def approx_quantiles_by(
     return agg.select(*keys, "n_values", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def clipped_mean_by(df: DataFrame, keys: list[str], value: str, k: float = 3.0) -> DataFrame:
+def clipped_mean_by(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
+                    small_group_limit: int = SMALL_GROUP_LIMIT) -> DataFrame:
     """Mean per key after repeatedly removing values more than k population sd from the mean.
 
     Each pass computes mean and population sd of the kept values and removes
@@ -102,26 +133,86 @@ def clipped_mean_by(df: DataFrame, keys: list[str], value: str, k: float = 3.0)
     Only finite values take part. Returns (keys..., n_values, n_kept,
     clipped_mean, passes).
 
+    Groups of at most `small_group_limit` values are hashed into buckets and
+    each bucket runs all passes of all its groups in one vectorised pandas
+    call; larger groups run pass by pass as distributed aggregates.
+    """
+    vals = df.select(*keys, F.col(value).alias("v")).filter(finite_or_nan_free(F.col("v"), True))
+    small, large = split_by_group_size(vals, keys, small_group_limit)
+    n_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucketed = small.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
+    key_fields = small.select(*keys).schema.fields
+    out_schema = ", ".join(
+        [f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields]
+        + ["n_values bigint", "n_kept bigint", "clipped_mean double", "passes int"]
+    )
+
+    def per_bucket(pdf):
+        # All small groups of one hash bucket at once; every pass is a few
+        # vectorised bincounts over the bucket. Defined inline so Python
+        # workers need only numpy and pandas.
+        import numpy as np
+        import pandas as pd
+
+        gid = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+        v = pdf["v"].to_numpy(dtype="float64")
+        n = int(gid.max()) + 1
+        alive = np.ones(len(v), dtype=bool)
+        active = np.ones(n, dtype=bool)
+        passes = np.zeros(n, dtype="int32")
+        n_kept = np.zeros(n, dtype="int64")
+        mean_kept = np.zeros(n, dtype="float64")
+        n_values = np.bincount(gid, minlength=n)
+        while active.any():
+            rows = alive & active[gid]
+            g = gid[rows]
+            cnt = np.bincount(g, minlength=n)
+            safe = np.maximum(cnt, 1)
+            mean = np.bincount(g, weights=v[rows], minlength=n) / safe
+            dev = v[rows] - mean[g]
+            sd = np.sqrt(np.bincount(g, weights=dev * dev, minlength=n) / safe)
+            passes[active] += 1
+            out = np.zeros(len(v), dtype=bool)
+            out[rows] = np.abs(dev) > k * sd[g]
+            removed = np.bincount(gid[out], minlength=n)
+            converged = active & (removed == 0)
+            n_kept[converged] = cnt[converged]
+            mean_kept[converged] = mean[converged]
+            alive &= ~out
+            active &= ~converged
+        first = np.unique(gid, return_index=True)[1]
+        result = pdf.iloc[first][keys].reset_index(drop=True)
+        order = gid[first]
+        result["n_values"] = n_values[order]
+        result["n_kept"] = n_kept[order]
+        result["clipped_mean"] = mean_kept[order]
+        result["passes"] = passes[order]
+        return pd.DataFrame(result)
+
+    in_tasks = bucketed.groupBy("__bucket").applyInPandas(per_bucket, out_schema)
+    if large is None:
+        return in_tasks
+    return in_tasks.unionByName(_clipped_mean_distributed(large, keys, k))
+
+
+def _clipped_mean_distributed(vals: DataFrame, keys: list[str], k: float) -> DataFrame:
+    """Clipping pass by pass with Spark aggregates, for groups too large for one task.
+
     The kept set after a pass is the set of values within the bounds of every
     pass so far, so the per-key state is the list of (mean, sd) pairs; each
     pass is one aggregate over the values joined to the still-running keys.
     """
-    vals = (
-        df.select(*keys, F.col(value).alias("v"))
-        .filter(finite_or_nan_free(F.col("v"), True))
-        .checkpoint(eager=True)
-    )
+    vals = vals.checkpoint(eager=True)
     pair = "struct<m:double,s:double>"
-    state = vals.groupBy(*keys).agg(F.count("v").alias("n_values")).withColumns(
+    active = vals.groupBy(*keys).agg(F.count("v").alias("n_values")).withColumns(
         {
             "bounds": F.array().cast(f"array<{pair}>"),
             "n_prev": F.lit(None).cast("long"),
             "m_prev": F.lit(None).cast("double"),
         }
-    )
+    ).checkpoint(eager=True)
     done_parts: list[DataFrame] = []
     passes = 0
-    active = state.checkpoint(eager=True)
     while True:
         kept = vals.join(active.select(*keys, "bounds"), keys).filter(
             F.forall("bounds", lambda b: F.abs(F.col("v") - b["m"]) <= F.lit(k) * b["s"])
@@ -129,20 +220,21 @@ def clipped_mean_by(df: DataFrame, keys: list[str], value: str, k: float = 3.0)
         stats = kept.groupBy(*keys).agg(
             F.count("v").alias("n_kept"), F.avg("v").alias("m"), F.stddev_pop("v").alias("s")
         )
-        step = active.join(stats, keys, "left").checkpoint(eager=True)
         # A key converges when this pass kept as many values as the previous
         # pass: the previous pass removed nothing, and it is the last pass.
         converged = F.col("n_prev").isNotNull() & (F.coalesce("n_kept", F.lit(0)) == F.col("n_prev"))
-        finished = step.filter(converged).select(
-            *keys,
-            "n_values",
-            F.col("n_prev").alias("n_kept"),
-            F.col("m_prev").alias("clipped_mean"),
-            F.lit(passes).cast("int").alias("passes"),
+        step = active.join(stats, keys, "left").withColumn("__done", converged).checkpoint(eager=True)
+        done_parts.append(
+            step.filter("__done").select(
+                *keys,
+                "n_values",
+                F.col("n_prev").alias("n_kept"),
+                F.col("m_prev").alias("clipped_mean"),
+                F.lit(passes).cast("int").alias("passes"),
+            )
         )
-        done_parts.append(finished.checkpoint(eager=True))
         passes += 1
-        active = step.filter(~converged).select(
+        active = step.filter(~F.col("__done")).select(
             *keys,
             "n_values",
             F.array_append("bounds", F.struct(F.col("m").alias("m"), F.col("s").alias("s")).cast(pair)).alias(
@@ -150,7 +242,7 @@ def clipped_mean_by(df: DataFrame, keys: list[str], value: str, k: float = 3.0)
             ),
             F.col("n_kept").alias("n_prev"),
             F.col("m").alias("m_prev"),
-        ).checkpoint(eager=True)
+        )
         if active.isEmpty():
             break
     result = done_parts[0]
