@@ -24,28 +24,29 @@ from mercator.sources.tables import report_lines, report_requests, trade_files,
 from mercator.sources.trade_text import parse_trade_lines
 
 
-def trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed trade lines: line_id, file_id, line_no, line, n_fields and ten text fields."""
-    return parse_trade_lines(trade_lines(spark, tables_dir))
+def trades(spark: SparkSession, tables_dir: str, typed: bool = True) -> DataFrame:
+    """Parsed trade lines: line_id, file_id, line_no, line, n_fields, ten text fields and,
+    when `typed`, trade_value and year_int."""
+    return parse_trade_lines(trade_lines(spark, tables_dir), typed=typed)
 
 
 # ---------------------------------------------------------------- the nine reports
 
 
 def country_count_report(spark, tables_dir, country=A.DEFAULT_COUNTRY, output=None):
-    return R.country_count_report(trades(spark, tables_dir), country, output)
+    return R.country_count_report(trades(spark, tables_dir, typed=False), country, output)
 
 
 def year_count_report(spark, tables_dir, output=None):
-    return R.year_count_report(trades(spark, tables_dir), output)
+    return R.year_count_report(trades(spark, tables_dir, typed=False), output)
 
 
 def category_count_report(spark, tables_dir, output=None):
-    return R.category_count_report(trades(spark, tables_dir), output)
+    return R.category_count_report(trades(spark, tables_dir, typed=False), output)
 
 
 def flow_count_report(spark, tables_dir, output=None):
-    return R.flow_count_report(trades(spark, tables_dir), output)
+    return R.flow_count_report(trades(spark, tables_dir, typed=False), output)
 
 
 def country_year_mean_report(spark, tables_dir, country=A.DEFAULT_COUNTRY, output=None):
@@ -72,7 +73,7 @@ def country_year_minmax_report(spark, tables_dir, output=None):
 
 
 def trade_text_ingest(spark, tables_dir, output=None):
-    return TB.ingest(trades(spark, tables_dir), trade_files(spark, tables_dir), output)
+    return TB.ingest(trades(spark, tables_dir, typed=False), trade_files(spark, tables_dir), output)
 
 
 def header_line_removal(spark, tables_dir, match="contains"):
@@ -80,15 +81,15 @@ def header_line_removal(spark, tables_dir, match="contains"):
 
 
 def short_record_removal(spark, tables_dir, min_fields=A.MIN_FIELDS):
-    return TB.short_record_removal(trades(spark, tables_dir), min_fields)
+    return TB.short_record_removal(trades(spark, tables_dir, typed=False), min_fields)
 
 
 def empty_field_removal(spark, tables_dir, required=(0, 1, 5)):
-    return TB.empty_field_removal(trades(spark, tables_dir), required)
+    return TB.empty_field_removal(trades(spark, tables_dir, typed=False), required)
 
 
 def label_normalization(spark, tables_dir, strip_quotes=False):
-    return TB.label_normalization(trades(spark, tables_dir), strip_quotes)
+    return TB.label_normalization(trades(spark, tables_dir, typed=False), strip_quotes)
 
 
 def value_coercion(spark, tables_dir):
@@ -100,22 +101,22 @@ def year_coercion(spark, tables_dir):
 
 
 def country_filter(spark, tables_dir, country=A.DEFAULT_COUNTRY):
-    return TB.country_filter(trades(spark, tables_dir), country)
+    return TB.country_filter(trades(spark, tables_dir, typed=False), country)
 
 
 def country_year_filter(spark, tables_dir, country=A.DEFAULT_COUNTRY, year=A.DEFAULT_YEAR):
-    return TB.country_year_filter(trades(spark, tables_dir), country, year)
+    return TB.country_year_filter(trades(spark, tables_dir, typed=False), country, year)
 
 
 def country_flow_filter(spark, tables_dir, country=A.DEFAULT_COUNTRY, flow=A.DEFAULT_FLOW):
-    return TB.country_flow_filter(trades(spark, tables_dir), country, flow)
+    return TB.country_flow_filter(trades(spark, tables_dir, typed=False), country, flow)
 
 
 # ---------------------------------------------------------------- all-country tables
 
 
 def country_counts_all(spark, tables_dir):
-    return TB.country_counts_all(trades(spark, tables_dir))
+    return TB.country_counts_all(trades(spark, tables_dir, typed=False))
 
 
 def country_year_means_all(spark, tables_dir):
@@ -131,15 +132,15 @@ def country_year_max_ranked(spark, tables_dir):
 
 
 def year_category_counts(spark, tables_dir):
-    return TB.year_category_counts(trades(spark, tables_dir))
+    return TB.year_category_counts(trades(spark, tables_dir, typed=False))
 
 
 def country_year_flow_counts(spark, tables_dir):
-    return TB.country_year_flow_counts(trades(spark, tables_dir))
+    return TB.country_year_flow_counts(trades(spark, tables_dir, typed=False))
 
 
 def top_countries_by_count(spark, tables_dir, k=10):
-    return TB.top_countries_by_count(trades(spark, tables_dir), k)
+    return TB.top_countries_by_count(trades(spark, tables_dir, typed=False), k)
 
 
 def trade_balance_by_country_year(spark, tables_dir):
@@ -151,11 +152,11 @@ def duplicate_trade_lines(spark, tables_dir):
 
 
 def country_spelling_variants(spark, tables_dir):
-    return TB.country_spelling_variants(trades(spark, tables_dir))
+    return TB.country_spelling_variants(trades(spark, tables_dir, typed=False))
 
 
 def deduplicated_year_counts(spark, tables_dir):
-    return TB.deduplicated_year_counts(trades(spark, tables_dir))
+    return TB.deduplicated_year_counts(trades(spark, tables_dir, typed=False))
 
 
 def country_year_value_summary(spark, tables_dir):
@@ -185,7 +186,7 @@ def year_max_report_lines(spark, tables_dir, country=A.DEFAULT_COUNTRY, output=N
 
 
 def requested_country_counts(spark, tables_dir):
-    return Q.requested_country_counts(trades(spark, tables_dir), report_requests(spark, tables_dir))
+    return Q.requested_country_counts(trades(spark, tables_dir, typed=False), report_requests(spark, tables_dir))
 
 
 def requested_year_means(spark, tables_dir):
@@ -221,7 +222,7 @@ def approx_year_value_quantiles(spark, tables_dir):
 
 
 def approx_distinct_codes_by_country(spark, tables_dir):
-    return ST.approx_distinct_codes_by_country(trades(spark, tables_dir))
+    return ST.approx_distinct_codes_by_country(trades(spark, tables_dir, typed=False))
 
 
 def value_outlier_clipping(spark, tables_dir):

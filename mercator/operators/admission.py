@@ -2,8 +2,10 @@
 
 The reports disagree about which lines are valid (header by containment or by
 prefix, required fields, trimming, case, number syntax), so each report keeps
-its own rule. All predicates run over the output of `parse_trade_lines` and
-are plain Column expressions, so Catalyst pushes them into the scan stage.
+its own rule. All predicates run over the output of `parse_trade_lines`
+(typed, for the rules that look at the value or the integer year) and are
+plain Column expressions inside the scan's code-generated stage; the header
+test reaches the Parquet reader as a pushed filter.
 """
 
 from __future__ import annotations
@@ -11,14 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mercator.functions.text import (
-    is_header,
-    lower_eq,
-    parse_number,
-    parse_year,
-    strip_quotes,
-    trim_label,
-)
+from mercator.functions.text import is_header, lower_eq, strip_quotes, trim_label
 
 DEFAULT_COUNTRY = "Brazil"
 DEFAULT_YEAR = "2016"
@@ -27,13 +22,13 @@ MIN_FIELDS = 10
 
 
 def value() -> Column:
-    """Trade value as a double, NULL when field 5 is not a number."""
-    return parse_number(F.col("trade_usd"))
+    """Trade value as a double, NULL when field 5 is not a number (typed parse)."""
+    return F.col("trade_value")
 
 
 def year_int() -> Column:
-    """Year as an int, NULL when field 1 is not a sign plus ASCII digits in range."""
-    return parse_year(F.col("year"))
+    """Year as an int, NULL when field 1 is not a sign plus ASCII digits in range (typed parse)."""
+    return F.col("year_int")
 
 
 def not_empty(*cols: str) -> Column:

@@ -34,9 +34,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def balance_partitions(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than cores.
+
+    A large file written as one row group is read by one task; parsing it
+    would then run on one core. Round-robin repartitioning costs one shuffle
+    of the raw rows and is skipped whenever the scan is already wide, as it
+    is for inputs of many files or row groups.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def trade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per physical line of a delivered trade file."""
-    return read_table(spark, tables_dir, TRADE_LINES)
+    return balance_partitions(read_table(spark, tables_dir, TRADE_LINES))
 
 
 def trade_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """Every job that has reference SQL returns the same rows as DuckDB over the same tables."""
 
 import math
-from collections import Counter
-
 import duckdb
 import pytest
 
@@ -18,17 +16,34 @@ TABLES = ["trade_lines", "trade_files", "report_lines", "report_requests"]
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return str(v)
-        return float(f"{v:.9g}")
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
+def _key(row):
+    """Sort key: every value except finite doubles, which are compared with a tolerance."""
+    return tuple(
+        ("~", "") if isinstance(v, float) and math.isfinite(v) else (type(v).__name__, str(v)) for v in row
+    )
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return a == b or math.isclose(a, b, rel_tol=1e-9)
+    return a == b
+
+
+def assert_same_rows(got, expected):
+    got = sorted((tuple(map(_norm, r)) for r in got), key=_key)
+    expected = sorted((tuple(map(_norm, r)) for r in expected), key=_key)
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert len(g) == len(e) and all(_same(x, y) for x, y in zip(g, e)), (g, e)
+
+
 @pytest.fixture(scope="module")
 def duck(data_dir):
     con = duckdb.connect()
@@ -40,6 +55,5 @@ def duck(data_dir):
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_job_matches_reference_sql(spark, duck, data_dir, name):
-    got = Counter(tuple(map(_norm, r)) for r in getattr(jobs, name)(spark, f"{data_dir}/sf0.01").collect())
-    expected = Counter(tuple(map(_norm, r)) for r in duck.execute(QUERIES[name]).fetchall())
-    assert got == expected
+    got = getattr(jobs, name)(spark, f"{data_dir}/sf0.01").collect()
+    assert_same_rows(got, duck.execute(QUERIES[name]).fetchall())
