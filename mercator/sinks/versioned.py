@@ -6,7 +6,8 @@ version counts once its write committed (`_SUCCESS`); a failed attempt is
 left in place and ignored. Readers take, per key, the row of the highest
 committed version. Updates numbered by the caller (a stream's batch id) are
 skipped when that number is already committed, so a replayed batch adds
-nothing.
+nothing. `compact` writes the current rows as a base version; readers start
+from the newest committed base, so the history read stays short.
 """
 
 from __future__ import annotations
@@ -40,6 +41,13 @@ class VersionedTable:
                 found[seq] = folder
         return found
 
+    def _live(self) -> dict[int, str]:
+        """Committed versions from the newest committed base on."""
+        committed = self.committed()
+        bases = [seq for seq, folder in committed.items() if folder.rsplit("/", 1)[1].split("-")[2] == "base"]
+        start = max(bases, default=0)
+        return {seq: folder for seq, folder in committed.items() if seq >= start}
+
     def next_seq(self) -> int:
         return max((seq for seq, _ in self._versions()), default=0) + 1
 
@@ -52,9 +60,16 @@ class VersionedTable:
         rows.write.mode("errorifexists").parquet(f"{self.path}/v-{seq:012d}-{uuid.uuid4().hex[:8]}")
         return True
 
+    def compact(self, schema: str, seq: int | None = None) -> None:
+        """Write the current rows as a base version; older versions are no longer read."""
+        current = self.read(schema)
+        if seq is None:
+            seq = self.next_seq()
+        current.write.mode("errorifexists").parquet(f"{self.path}/v-{seq:012d}-base-{uuid.uuid4().hex[:8]}")
+
     def read_all(self, schema: str) -> DataFrame:
         """Every committed row with its version number in `__seq`."""
-        committed = self.committed()
+        committed = self._live()
         if not committed:
             return self.spark.createDataFrame([], f"{schema}, __seq long")
         paths = [committed[s] for s in sorted(committed)]

@@ -23,8 +23,12 @@ from mercator.sources.tables import TRADE_LINES_SCHEMA
 from mercator.sources.trade_text import parse_trade_lines
 
 
-def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming frame of delivered trade lines, oldest landed files first."""
+FILES_PER_BATCH = 100
+
+
+def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Streaming frame of delivered trade lines, oldest landed files first, at most
+    `files_per_batch` files per micro-batch."""
     return (
         spark.readStream.schema(TRADE_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -72,7 +76,7 @@ class CountStream:
     def updates(self, lines: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def start(self, landing: str, once: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    def start(self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         lines = parse_trade_lines(delivered_lines(self.spark, landing, files_per_batch))
         return _start(self.updates(lines), self.table, f"{self.state_dir}/checkpoint", type(self).__name__, once)
 
@@ -182,7 +186,7 @@ class QuarantineStream:
         self.quarantine.append(quarantine_of(routed), seq=batch_id + 1)
         routed.unpersist()
 
-    def start(self, landing: str, once: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    def start(self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         writer = (
             delivered_lines(self.spark, landing, files_per_batch)
             .writeStream.option("checkpointLocation", f"{self.state_dir}/checkpoint")

@@ -96,3 +96,15 @@ def test_uncommitted_versions_are_ignored(spark, scratch):
     os.remove(f"{scratch}/t/v-000000000002-failed/_SUCCESS")
     assert [tuple(r) for r in table.read("k string, n long").collect()] == [("a", 1)]
     assert table.next_seq() == 3
+
+
+def test_compaction_keeps_current_rows_and_drops_history_from_reads(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/c", ["k"])
+    schema = "k string, n long"
+    table.append(spark.createDataFrame([("a", 1), ("b", 2)], schema))
+    table.append(spark.createDataFrame([("a", 5)], schema))
+    table.compact(schema)
+    assert sorted(map(tuple, table.read(schema).collect())) == [("a", 5), ("b", 2)]
+    assert len(table._live()) == 1
+    table.append(spark.createDataFrame([("c", 7)], schema))
+    assert sorted(map(tuple, table.read(schema).collect())) == [("a", 5), ("b", 2), ("c", 7)]
