@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercator.session import work_dir
+
 
 def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Add `out_col` = max of `value_col` over rows with a strictly smaller `order_col`.
 
     `order_col` must be unique (aggregate ties first). NULL when no earlier row.
     """
+    work_dir(df.sparkSession)
     ordered = df.repartitionByRange(order_col).sortWithinPartitions(order_col).checkpoint(eager=True)
     tagged = ordered.withColumn("__pid", F.spark_partition_id())
     # One row per partition: the largest value of all earlier partitions.

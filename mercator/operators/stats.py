@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercator.session import work_dir
+
 # Groups whose middle rows are fetched with a broadcast join when there are
 # at most this many of them (two rows per group); above it a shuffle join.
 MAX_BROADCAST_TARGETS = 2_000_000
@@ -68,6 +70,7 @@ def _ranked_median(vals: DataFrame, keys: list[str]) -> DataFrame:
     # Range sort on (keys, value): partitions hold contiguous runs, a hot key
     # spans several partitions. The checkpoint fixes partition contents so the
     # block counts and the row numbers below describe the same rows.
+    work_dir(vals.sparkSession)
     ordered = vals.repartitionByRange(*keys, "__v").sortWithinPartitions(*keys, "__v").checkpoint(eager=True)
     numbered = ordered.withColumns(
         {"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()}
@@ -202,6 +205,7 @@ def _clipped_mean_distributed(vals: DataFrame, keys: list[str], k: float) -> Dat
     pass so far, so the per-key state is the list of (mean, sd) pairs; each
     pass is one aggregate over the values joined to the still-running keys.
     """
+    work_dir(vals.sparkSession)
     vals = vals.checkpoint(eager=True)
     pair = "struct<m:double,s:double>"
     active = vals.groupBy(*keys).agg(F.count("v").alias("n_values")).withColumns(
