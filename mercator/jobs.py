@@ -163,6 +163,14 @@ def country_year_value_summary(spark, tables_dir):
     return TB.country_year_value_summary(trades(spark, tables_dir))
 
 
+def country_year_flow_value_summary(spark, tables_dir):
+    return TB.country_year_flow_value_summary(trades(spark, tables_dir))
+
+
+def file_year_mix(spark, tables_dir):
+    return TB.file_year_mix(trades(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- stored reports and rendering
 
 

@@ -369,3 +369,18 @@ def _audit_columns() -> str:
 
 
 LINE_ADMISSION_AUDIT = _with(f"SELECT line_id, {_audit_columns()} FROM trades")
+
+COUNTRY_YEAR_FLOW_VALUE_SUMMARY = _with(
+    f"SELECT {jlower(jtrim('country'))} AS country_key, {jlower(jtrim('flow'))} AS flow_key, year,"
+    f" count(v)::BIGINT AS n_values, sum(v) AS total_value, avg(v) AS avg_value,"
+    f" min({_nan_null('v')}) AS min_value, max({_nan_null('v')}) AS max_value"
+    f" FROM trades WHERE {VALUE_BASE} AND flow <> '' GROUP BY 1, 2, 3"
+)
+
+FILE_YEAR_MIX = _with(
+    f", y AS (SELECT file_id, year_int AS year, count(*) AS n FROM trades WHERE {MINMAX_BASE} GROUP BY 1, 2),"
+    f" r AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY n DESC, year) AS rk,"
+    f" sum(n) OVER (PARTITION BY file_id) AS n_used, count(*) OVER (PARTITION BY file_id) AS n_years FROM y)"
+    f" SELECT file_id, n_used::BIGINT AS n_used, n_years::INTEGER AS n_years, year AS main_year,"
+    f" n / n_used AS main_share FROM r WHERE rk = 1"
+)

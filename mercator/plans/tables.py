@@ -262,6 +262,49 @@ def country_year_value_summary(trades: DataFrame) -> DataFrame:
     return value_summary_by(minmax_admitted(trades), "country", "year")
 
 
+def country_year_flow_value_summary(trades: DataFrame) -> DataFrame:
+    """Count, total, mean, min and max value per (trimmed lower country, trimmed lower flow, raw year).
+
+    Admission is that of the flow mean report: no header token, ten fields,
+    country, year, flow and value non-empty, value a number.
+    """
+    admitted = trades.filter(A.value_base("country", "year", "flow", "trade_usd")).select(
+        A.trimmed_key("country").alias("country_key"),
+        A.trimmed_key("flow").alias("flow_key"),
+        "year",
+        A.value().alias("trade_value"),
+    )
+    return value_summary_by(admitted, "country_key", "flow_key", "year")
+
+
+def file_year_mix(trades: DataFrame) -> DataFrame:
+    """Per delivered file: usable lines, its most frequent integer year and that year's share.
+
+    A file mostly holds one year; a low share points at a mixed or mislabeled
+    delivery. Usable means admitted by the all-country range rule; ties go to
+    the smaller year. The window runs over (file, year) counts, one small
+    group per file.
+    """
+    per_year = (
+        trades.filter(A.admits_country_year_minmax())
+        .groupBy("file_id", A.year_int().alias("year"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    ranked = position_within(per_year, ["file_id"], [F.col("n").desc(), F.col("year").asc()], "__rank")
+    totals = per_year.groupBy("file_id").agg(F.sum("n").alias("n_used"), F.count(F.lit(1)).alias("n_years"))
+    return (
+        ranked.filter(F.col("__rank") == 1)
+        .join(totals, "file_id")
+        .select(
+            "file_id",
+            F.col("n_used").cast("long").alias("n_used"),
+            F.col("n_years").cast("int").alias("n_years"),
+            F.col("year").alias("main_year"),
+            (F.col("n") / F.col("n_used")).alias("main_share"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- stored reports
 
 

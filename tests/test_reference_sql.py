@@ -44,16 +44,22 @@ def assert_same_rows(got, expected):
         assert len(g) == len(e) and all(_same(x, y) for x, y in zip(g, e)), (g, e)
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+# The regular tables and a small copy with nulls, repeated rows and repeated keys.
+TABLE_SETS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=TABLE_SETS)
+def tables(request, data_dir):
+    folder = f"{data_dir}/{request.param}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/sf0.01/{t}.parquet'")
-    return con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return folder, con
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_reference_sql(spark, duck, data_dir, name):
-    got = getattr(jobs, name)(spark, f"{data_dir}/sf0.01").collect()
+def test_job_matches_reference_sql(spark, tables, name):
+    folder, duck = tables
+    got = getattr(jobs, name)(spark, folder).collect()
     assert_same_rows(got, duck.execute(QUERIES[name]).fetchall())
