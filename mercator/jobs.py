@@ -26,8 +26,12 @@ from mercator.sources.trade_text import parse_trade_lines
 
 def trades(spark: SparkSession, tables_dir: str, typed: bool = True) -> DataFrame:
     """Parsed trade lines: line_id, file_id, line_no, line, n_fields, ten text fields and,
-    when `typed`, trade_value and year_int."""
-    return parse_trade_lines(trade_lines(spark, tables_dir), typed=typed)
+    when `typed`, trade_value and year_int.
+
+    The typed parse (number and year grammar) is the heavy per-line work, so
+    only then is a scan narrower than the cluster spread before parsing.
+    """
+    return parse_trade_lines(trade_lines(spark, tables_dir, balance=typed), typed=typed)
 
 
 # ---------------------------------------------------------------- the nine reports
@@ -77,7 +81,7 @@ def trade_text_ingest(spark, tables_dir, output=None):
 
 
 def header_line_removal(spark, tables_dir, match="contains"):
-    return TB.header_line_removal(trade_lines(spark, tables_dir), match)
+    return TB.header_line_removal(trade_lines(spark, tables_dir, balance=False), match)
 
 
 def short_record_removal(spark, tables_dir, min_fields=A.MIN_FIELDS):

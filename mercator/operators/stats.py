@@ -29,16 +29,19 @@ def finite_or_nan_free(value: Column, finite_only: bool) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
-def split_by_group_size(df: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+def split_by_group_size(
+    df: DataFrame, keys: list[str], limit: int, sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Rows of groups with at most `limit` rows, and rows of the larger groups.
 
-    There are at most (rows / limit) large groups, so their key list has a
-    proven size bound and is broadcast to route the rows without a shuffle.
-    The second frame is None when no group is large.
+    `sizes` may hold (keys..., __size) already. There are at most
+    (rows / limit) large groups, so their key list has a proven size bound and
+    is broadcast to route the rows without a shuffle. The second frame is None
+    when no group is large.
     """
-    large = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size")).filter(F.col("__size") > limit).select(*keys)
-    ).cache()
+    if sizes is None:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
+    large = sizes.filter(F.col("__size") > limit).select(*keys).cache()
     if large.isEmpty():
         large.unpersist()
         return df, None
@@ -56,9 +59,11 @@ def exact_median_by(df: DataFrame, keys: list[str], value: str, small_group_limi
     """
     groups = df.groupBy(*keys).agg(
         F.count(F.when(~F.isnan(value), F.col(value))).alias("n_values")
-    )
+    ).cache()
     vals = df.select(*keys, F.col(value).alias("__v")).filter(finite_or_nan_free(F.col("__v"), False))
-    small, large = split_by_group_size(vals, keys, small_group_limit)
+    small, large = split_by_group_size(
+        vals, keys, small_group_limit, groups.withColumnRenamed("n_values", "__size")
+    )
     middles = small.groupBy(*keys).agg(F.median("__v").alias("median_value"))
     if large is not None:
         middles = middles.unionByName(_ranked_median(large, keys))

@@ -48,9 +48,10 @@ def balance_partitions(df: DataFrame) -> DataFrame:
     return df
 
 
-def trade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per physical line of a delivered trade file."""
-    return balance_partitions(read_table(spark, tables_dir, TRADE_LINES))
+def trade_lines(spark: SparkSession, tables_dir: str, balance: bool = True) -> DataFrame:
+    """One row per physical line of a delivered trade file (spread when `balance`)."""
+    lines = read_table(spark, tables_dir, TRADE_LINES)
+    return balance_partitions(lines) if balance else lines
 
 
 def trade_files(spark: SparkSession, tables_dir: str) -> DataFrame:
