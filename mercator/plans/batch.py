@@ -14,6 +14,7 @@ keeps the folders that exist and computes only the missing reports.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -154,11 +155,18 @@ def run_report_batch(
     kept = [r for r in reports if r not in missing]
     if missing:
         aggregates = report_aggregates(trades, missing, country, year, flow).cache()
+        aggregates.count()
         run_id = uuid.uuid4().hex[:12]
-        for report in missing:
+
+        def finish(report: str) -> None:
             staged = f"{root}/_staging/{report}-{run_id}"
             write_report(aggregates, report, staged)
             publish(spark, staged, f"{root}/{report}")
+
+        # The report writes are independent small jobs over the cached
+        # aggregate; submitting them together keeps the executors busy.
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            list(pool.map(finish, missing))
         aggregates.unpersist()
     return BatchRun(list(missing), kept, read_reports(spark, root, reports))
 
