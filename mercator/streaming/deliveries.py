@@ -138,8 +138,10 @@ class MinMaxStream(CountStream):
 class ArrivalDayStream(CountStream):
     """Lines and usable records per (UTC arrival date, file); days are rolled up on read.
 
-    Lines are joined to the file manifest (a static table) for their arrival
-    time; files of unknown arrival are left out.
+    The streaming state keeps counts per file. After each micro-batch only the
+    files it touched are joined to the file manifest (a static table) for
+    their arrival date, so the join grows with the batch, not with the
+    manifest. Files of unknown arrival are left out.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, files: DataFrame):
@@ -149,11 +151,25 @@ class ArrivalDayStream(CountStream):
 
     def updates(self, lines: DataFrame) -> DataFrame:
         used = A.admits_country_year_minmax().cast("long")
-        return (
-            lines.join(self.files, "file_id")
-            .groupBy(F.to_date("arrived_at").alias("arrival_date"), "file_id")
-            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(used).alias("n_used"))
+        return lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"), F.sum(used).alias("n_used"))
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        dated = self.files.join(F.broadcast(batch), "file_id").select(
+            F.to_date("arrived_at").alias("arrival_date"), "file_id", "n_lines", "n_used"
         )
+        self.table.append(dated, seq=batch_id + 1)
+
+    def start(self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+        lines = parse_trade_lines(delivered_lines(self.spark, landing, files_per_batch))
+        writer = (
+            self.updates(lines)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
+            .foreachBatch(self._write)
+            .queryName("ArrivalDayStream")
+        )
+        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
+        return writer.start()
 
     def result(self) -> DataFrame:
         return (
