@@ -182,7 +182,7 @@ COUNTRY_YEAR_MAX_RANKED = _with(
     f" FROM trades WHERE {VALUE_BASE} GROUP BY 1, 2)"
     f" SELECT country_key, year, max_value, (row_number() OVER (PARTITION BY country_key"
     f" ORDER BY max_value DESC NULLS LAST, year))::INTEGER AS position FROM m"
-).replace("WITH \ntrades_split", "WITH trades_split", 1)
+)
 
 YEAR_CATEGORY_COUNTS = _with(
     f"SELECT year, category, count(*)::BIGINT AS n_transactions FROM trades"

@@ -21,7 +21,7 @@ def parse_report_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     typed = lines.withColumn("__parts", parts).select(
         *[c for c in lines.columns if c != line_col],
-        F.col("__parts")[0].alias("year"),
+        F.get(F.col("__parts"), F.lit(0)).alias("year"),
         parse_number(F.get(F.col("__parts"), F.lit(1))).alias("max_value"),
         F.size("__parts").alias("__n"),
     )

@@ -1,6 +1,5 @@
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from mercator.plans import batch as BT
 from mercator.plans import incremental as INC
