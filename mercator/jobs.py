@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercator.operators import admission as A
 from mercator.plans import batch as BT
 from mercator.plans import incremental as INC
+from mercator.plans import ingest as IN
 from mercator.plans import quality as QL
 from mercator.plans import reports as R
 from mercator.plans import requests as Q
@@ -80,6 +81,12 @@ def trade_text_ingest(spark, tables_dir, output=None):
     return TB.ingest(trades(spark, tables_dir, typed=False), trade_files(spark, tables_dir), output)
 
 
+def store_typed_trades(spark, tables_dir, output):
+    """Parse the delivered lines once into a typed Parquet table at `output` for repeated reports."""
+    IN.store_trades(trades(spark, tables_dir), trade_files(spark, tables_dir), output)
+    return IN.stored_trades(spark, output)
+
+
 def header_line_removal(spark, tables_dir, match="contains"):
     return TB.header_line_removal(trade_lines(spark, tables_dir, balance=False), match)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mercator.functions.text import is_header, lower_eq, strip_quotes, trim_label
+from mercator.functions.text import lower_eq, strip_quotes, trim_label
 
 DEFAULT_COUNTRY = "Brazil"
 DEFAULT_YEAR = "2016"
@@ -31,6 +31,16 @@ def year_int() -> Column:
     return F.col("year_int")
 
 
+def no_header_token() -> Column:
+    """The line does not contain the header token anywhere."""
+    return ~F.col("header_anywhere")
+
+
+def no_header_prefix() -> Column:
+    """The line does not start with the header token."""
+    return ~F.col("header_prefix")
+
+
 def not_empty(*cols: str) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -54,7 +64,7 @@ def trimmed_key(col: str) -> Column:
 
 def country_count_base() -> Column:
     """Lines the one-country count looks at: no header token, non-empty first field."""
-    return ~is_header("line") & not_empty("country")
+    return no_header_token() & not_empty("country")
 
 
 def admits_country_count(country: str = DEFAULT_COUNTRY) -> Column:
@@ -63,7 +73,7 @@ def admits_country_count(country: str = DEFAULT_COUNTRY) -> Column:
 
 def admits_key_count(key: str) -> Column:
     """Per-key count rule (year, category or flow): ten fields and a non-empty key."""
-    return ~is_header("line") & long_enough() & not_empty(key)
+    return no_header_token() & long_enough() & not_empty(key)
 
 
 def admits_year_count() -> Column:
@@ -81,7 +91,7 @@ def admits_flow_count() -> Column:
 def value_base(*required: str) -> Column:
     """No header token, ten fields, required fields non-empty, field 5 a number."""
     return (
-        ~is_header("line")
+        no_header_token()
         & long_enough()
         & not_empty(*required)
         & value().isNotNull()
@@ -121,7 +131,7 @@ def admits_country_year_max(country: str = DEFAULT_COUNTRY) -> Column:
 def admits_country_year_minmax() -> Column:
     """All-country range rule: header by prefix, ten fields, integer year, numeric value."""
     return (
-        ~is_header("line", "starts")
+        no_header_prefix()
         & long_enough()
         & year_int().isNotNull()
         & value().isNotNull()
@@ -131,7 +141,7 @@ def admits_country_year_minmax() -> Column:
 def minmax_rejection_reason() -> Column:
     """First rule of the all-country range report that a line fails, NULL if none."""
     return (
-        F.when(is_header("line", "starts"), F.lit("header"))
+        F.when(F.col("header_prefix"), F.lit("header"))
         .when(~long_enough(), F.lit("short"))
         .when(year_int().isNull(), F.lit("bad_year"))
         .when(value().isNull(), F.lit("bad_value"))

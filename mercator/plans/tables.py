@@ -152,7 +152,7 @@ def country_year_max_ranked(trades: DataFrame) -> DataFrame:
 def year_category_counts(trades: DataFrame) -> DataFrame:
     """Records per (raw year, raw category)."""
     admitted = trades.filter(
-        ~is_header("line") & A.long_enough() & A.not_empty("year", "category")
+        A.no_header_token() & A.long_enough() & A.not_empty("year", "category")
     )
     return count_by(admitted, "year", "category")
 
@@ -160,7 +160,7 @@ def year_category_counts(trades: DataFrame) -> DataFrame:
 def country_year_flow_counts(trades: DataFrame) -> DataFrame:
     """Records per (trimmed lower country, raw year, trimmed lower flow)."""
     admitted = trades.filter(
-        ~is_header("line") & A.long_enough() & A.not_empty("country", "year", "flow")
+        A.no_header_token() & A.long_enough() & A.not_empty("country", "year", "flow")
     )
     return count_by(
         admitted,

@@ -16,13 +16,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercator.functions.text import FIELD_NAMES, field_at, field_count, parse_number, parse_year, split_fields
+from mercator.functions.text import (
+    FIELD_NAMES,
+    field_at,
+    field_count,
+    is_header,
+    parse_number,
+    parse_year,
+    split_fields,
+)
 
 
 def parse_trade_lines(lines: DataFrame, line_col: str = "line", typed: bool = True) -> DataFrame:
-    """Add `n_fields` and the ten positional text fields to a frame of lines.
+    """Add header flags, `n_fields` and the ten positional text fields to a frame of lines.
 
-    With `typed`, also `trade_value` (field 5 as a double, NULL unless it is a
+    `header_anywhere` / `header_prefix` tell whether the header token occurs
+    in the line or starts it; filters on them reach the file scan. With
+    `typed`, also `trade_value` (field 5 as a double, NULL unless it is a
     number in JVM syntax) and `year_int` (field 1 as an int, NULL unless a
     sign plus ASCII digits in range), each parsed once per line. Other
     columns are kept. Absent fields are ''. Nothing is dropped.
@@ -36,7 +46,12 @@ def parse_trade_lines(lines: DataFrame, line_col: str = "line", typed: bool = Tr
             parse_year(field_at(parts, 1)).alias("year_int"),
         ]
     split = lines.withColumn(parts, split_fields(line_col))
-    return split.select(*lines.columns, F.inline(F.array(F.struct(*fields))))
+    return split.select(
+        *lines.columns,
+        is_header(line_col, "contains").alias("header_anywhere"),
+        is_header(line_col, "starts").alias("header_prefix"),
+        F.inline(F.array(F.struct(*fields))),
+    )
 
 
 def scan_trade_text(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:

@@ -66,3 +66,17 @@ def test_stored_yearly_table_read_back_sorts_the_same(spark, scratch):
     write_report_tsv(yearly, f"{scratch}/yearly", ["year", "max_value"], order_by=["year"])
     again = yearly_max_sorted(scan_report_tsv(spark, f"{scratch}/yearly"))
     assert [tuple(r) for r in again.collect()] == EXPECTED["country_year_max_sorted_report"]
+
+
+def test_reports_over_the_stored_typed_table_equal_reports_over_text(spark, scratch):
+    from mercator.plans.ingest import store_trades, stored_trades
+
+    trades = parse_trade_lines(lines_frame(spark, DIRTY_LINES))
+    files = spark.createDataFrame([(1, None)], "file_id long, arrived_at timestamp")
+    store_trades(trades, files, f"{scratch}/typed")
+    stored = stored_trades(spark, f"{scratch}/typed")
+    for report in (R.year_count_report, R.country_count_report, R.country_year_minmax_report,
+                   R.country_flow_year_mean_report, R.country_year_max_sorted_report):
+        assert [tuple(r) for r in report(stored).collect()] == [tuple(r) for r in report(trades).collect()]
+    plan = R.year_count_report(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<header_anywhere:boolean,n_fields:int,year:string>" in plan
