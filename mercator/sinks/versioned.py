@@ -6,8 +6,12 @@ version counts once its write committed (`_SUCCESS`); a failed attempt is
 left in place and ignored. Readers take, per key, the row of the highest
 committed version. Updates numbered by the caller (a stream's batch id) are
 skipped when that number is already committed, so a replayed batch adds
-nothing. `compact` writes the current rows as a base version; readers start
-from the newest committed base, so the history read stays short.
+nothing.
+
+`compact` writes the current rows as a base version `v-<seq>-base-<id>`
+holding everything up to version `seq`; readers start from the newest base,
+so the history read stays short, and an update numbered at or below a base
+is known to be folded in already.
 """
 
 from __future__ import annotations
@@ -26,53 +30,72 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.keys = keys
 
-    def _versions(self) -> list[tuple[int, str]]:
+    def _folders(self) -> list[tuple[int, bool, str]]:
+        """(seq, is_base, folder) of every version folder, committed or not."""
         out = []
         for name in list_children(self.spark, self.path):
             if name.startswith("v-"):
-                out.append((int(name.split("-")[1]), f"{self.path}/{name}"))
+                parts = name.split("-")
+                out.append((int(parts[1]), parts[2] == "base", f"{self.path}/{name}"))
         return out
 
-    def committed(self) -> dict[int, str]:
-        """Committed version number -> folder (one folder per number)."""
+    def _committed(self, base: bool) -> dict[int, str]:
         found: dict[int, str] = {}
-        for seq, folder in self._versions():
-            if seq not in found and is_committed(self.spark, folder):
+        for seq, is_base, folder in self._folders():
+            if is_base == base and seq not in found and is_committed(self.spark, folder):
                 found[seq] = folder
         return found
 
+    def committed(self) -> dict[int, str]:
+        """Committed update number -> folder (one folder per number), bases excluded."""
+        return self._committed(base=False)
+
+    def latest_base(self) -> tuple[int, str | None]:
+        bases = self._committed(base=True)
+        if not bases:
+            return 0, None
+        seq = max(bases)
+        return seq, bases[seq]
+
     def _live(self) -> dict[int, str]:
-        """Committed versions from the newest committed base on."""
-        committed = self.committed()
-        bases = [seq for seq, folder in committed.items() if folder.rsplit("/", 1)[1].split("-")[2] == "base"]
-        start = max(bases, default=0)
-        return {seq: folder for seq, folder in committed.items() if seq >= start}
+        """Folders a reader needs: the newest base and the updates after it."""
+        base_seq, base_folder = self.latest_base()
+        live = {seq: folder for seq, folder in self.committed().items() if seq > base_seq}
+        if base_folder:
+            live[base_seq] = base_folder
+        return live
 
     def next_seq(self) -> int:
-        return max((seq for seq, _ in self._versions()), default=0) + 1
+        return max((seq for seq, _, _ in self._folders()), default=0) + 1
 
     def append(self, rows: DataFrame, seq: int | None = None) -> bool:
-        """Write `rows` as a new version; False when `seq` is already committed."""
+        """Write `rows` as a new version; False when `seq` is already committed or folded in."""
         if seq is None:
             seq = self.next_seq()
-        elif seq in self.committed():
+        elif seq in self.committed() or seq <= self.latest_base()[0]:
             return False
         rows.write.mode("errorifexists").parquet(f"{self.path}/v-{seq:012d}-{uuid.uuid4().hex[:8]}")
         return True
 
-    def compact(self, schema: str, seq: int | None = None) -> None:
+    def live_versions(self) -> int:
+        return len(self._live())
+
+    def compact(self, schema: str) -> None:
         """Write the current rows as a base version; older versions are no longer read."""
-        current = self.read(schema)
-        if seq is None:
-            seq = self.next_seq()
-        current.write.mode("errorifexists").parquet(f"{self.path}/v-{seq:012d}-base-{uuid.uuid4().hex[:8]}")
+        live = self._live()
+        if not live:
+            return
+        upto = max(live)
+        self.read(schema).write.mode("errorifexists").parquet(
+            f"{self.path}/v-{upto:012d}-base-{uuid.uuid4().hex[:8]}"
+        )
 
     def read_all(self, schema: str) -> DataFrame:
-        """Every committed row with its version number in `__seq`."""
-        committed = self._live()
-        if not committed:
+        """Every live committed row with its version number in `__seq`."""
+        live = self._live()
+        if not live:
             return self.spark.createDataFrame([], f"{schema}, __seq long")
-        paths = [committed[s] for s in sorted(committed)]
+        paths = [live[s] for s in sorted(live)]
         rows = self.spark.read.schema(schema).parquet(*paths)
         seq = F.regexp_extract(F.col("_metadata.file_path"), r"/v-([0-9]+)-[^/]*/", 1).cast("long")
         return rows.withColumn("__seq", seq)

@@ -36,18 +36,31 @@ def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int = FI
     )
 
 
-def _upsert_into(table: VersionedTable):
+# A result table is compacted into one base version once this many versions
+# would have to be read.
+COMPACT_AFTER = 64
+
+
+def commit_batch(table: VersionedTable, rows: DataFrame, batch_id: int, schema: str) -> None:
+    """Upsert one micro-batch's rows under its batch id, compacting the table now and then."""
+    if table.append(rows, seq=batch_id + 1) and table.live_versions() > COMPACT_AFTER:
+        table.compact(schema)
+
+
+def _upsert_into(table: VersionedTable, schema: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, seq=batch_id + 1)
+        commit_batch(table, batch, batch_id, schema)
 
     return write
 
 
-def _start(updates: DataFrame, table: VersionedTable, checkpoint: str, name: str, once: bool) -> StreamingQuery:
+def _start(
+    updates: DataFrame, table: VersionedTable, schema: str, checkpoint: str, name: str, once: bool
+) -> StreamingQuery:
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_into(table))
+        .foreachBatch(_upsert_into(table, schema))
         .queryName(name)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
@@ -78,7 +91,9 @@ class CountStream:
 
     def start(self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         lines = parse_trade_lines(delivered_lines(self.spark, landing, files_per_batch))
-        return _start(self.updates(lines), self.table, f"{self.state_dir}/checkpoint", type(self).__name__, once)
+        return _start(
+            self.updates(lines), self.table, self.schema, f"{self.state_dir}/checkpoint", type(self).__name__, once
+        )
 
     def result(self) -> DataFrame:
         return self.table.read(self.schema)
@@ -157,7 +172,7 @@ class ArrivalDayStream(CountStream):
         dated = self.files.join(F.broadcast(batch), "file_id").select(
             F.to_date("arrived_at").alias("arrival_date"), "file_id", "n_lines", "n_used"
         )
-        self.table.append(dated, seq=batch_id + 1)
+        commit_batch(self.table, dated, batch_id, self.schema)
 
     def start(self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         lines = parse_trade_lines(delivered_lines(self.spark, landing, files_per_batch))
@@ -198,8 +213,8 @@ class QuarantineStream:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         routed = route_lines(parse_trade_lines(batch)).persist()
-        self.clean.append(clean_of(routed), seq=batch_id + 1)
-        self.quarantine.append(quarantine_of(routed), seq=batch_id + 1)
+        commit_batch(self.clean, clean_of(routed), batch_id, CLEAN_SCHEMA)
+        commit_batch(self.quarantine, quarantine_of(routed), batch_id, QUARANTINE_SCHEMA)
         routed.unpersist()
 
     def start(self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
@@ -213,7 +228,7 @@ class QuarantineStream:
         return writer.start()
 
     def result(self) -> DataFrame:
-        return self.quarantine.read_all(QUARANTINE_SCHEMA).drop("__seq")
+        return self.quarantine.read(QUARANTINE_SCHEMA)
 
     def clean_rows(self) -> DataFrame:
-        return self.clean.read_all(CLEAN_SCHEMA).drop("__seq")
+        return self.clean.read(CLEAN_SCHEMA)

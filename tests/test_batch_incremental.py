@@ -104,6 +104,9 @@ def test_compaction_keeps_current_rows_and_drops_history_from_reads(spark, scrat
     table.append(spark.createDataFrame([("a", 5)], schema))
     table.compact(schema)
     assert sorted(map(tuple, table.read(schema).collect())) == [("a", 5), ("b", 2)]
-    assert len(table._live()) == 1
-    table.append(spark.createDataFrame([("c", 7)], schema))
+    assert table.live_versions() == 1
+    # A replayed update already folded into the base adds nothing; a new one lands.
+    assert not table.append(spark.createDataFrame([("a", 99)], schema), seq=2)
+    assert table.append(spark.createDataFrame([("c", 7)], schema), seq=3)
     assert sorted(map(tuple, table.read(schema).collect())) == [("a", 5), ("b", 2), ("c", 7)]
+    assert table.live_versions() == 2

@@ -74,3 +74,13 @@ def test_arrival_day_counts(spark, scratch):
     rows = job.result().collect()
     assert len(rows) == 1
     assert (rows[0].n_files, rows[0].n_lines) == (2, len(DIRTY_LINES))
+
+
+def test_stream_result_survives_compaction_between_batches(spark, scratch, monkeypatch):
+    from mercator.streaming import deliveries
+
+    monkeypatch.setattr(deliveries, "COMPACT_AFTER", 1)
+    job = _run(spark, scratch, YearCountStream(spark, f"{scratch}/state"))
+    expected = R.year_count_report(parse_trade_lines(_all_lines(spark)))
+    assert sorted(map(tuple, job.result().collect())) == sorted(map(tuple, expected.collect()))
+    assert job.table.latest_base()[0] > 0
