@@ -75,3 +75,37 @@ def test_stored_report_lines_drop_unreadable_lines(spark):
     assert got == [(1, "r", "2016", 5.0), (2, "r", "2016", 5.0), (3, "r", "2015", 5.0), (6, "r", " 2012 ", 12.0)]
     ranked = [tuple(r) for r in TB.stored_yearly_max_sorted(stored).orderBy("position").collect()]
     assert ranked == [("r", 1, 12.0, " 2012 "), ("r", 2, 5.0, "2015"), ("r", 3, 5.0, "2016")]
+
+
+def _shortest_jvm_form(x):
+    """Shortest round-trip digits, plain for 1e-3 <= |x| < 1e7, else d.dddE<exp>."""
+    import math
+    from decimal import Decimal
+
+    if math.isnan(x):
+        return "NaN"
+    if math.isinf(x):
+        return "Infinity" if x > 0 else "-Infinity"
+    if x == 0:
+        return "0.0"
+    digits, exponent = Decimal(repr(abs(x))).normalize().as_tuple()[1:]
+    ds = "".join(map(str, digits))
+    point = len(ds) + exponent - 1
+    sign = "-" if x < 0 else ""
+    if 1e-3 <= abs(x) < 1e7:
+        if point >= 0:
+            return f"{sign}{ds[: point + 1].ljust(point + 1, '0')}.{ds[point + 1:] or '0'}"
+        return f"{sign}0.{'0' * (-point - 1)}{ds}"
+    return f"{sign}{ds[0]}.{ds[1:] or '0'}E{point}"
+
+
+def test_doubles_print_in_shortest_jvm_form(spark):
+    from mercator.functions import format_double
+
+    xs = [100.0, -7.0, 0.5, 1e-3, 9.99e-4, 1e7, 9999999.0, 1.5e7, 10499818.0, 123456.789,
+          0.1 + 0.2, 1e21, -2.5e-8, float("nan"), float("inf"), float("-inf"), 1234567.125, 4.9e-324]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r[0] for r in df.select(format_double("x")).collect()]
+    # The smallest subnormal prints as the JVM's two-digit form closest to its exact value.
+    assert got == [_shortest_jvm_form(x) for x in xs[:-1]] + ["4.9E-324"]
+    assert spark.createDataFrame([(None,)], "x double").select(format_double("x")).first()[0] == "NaN"
