@@ -47,3 +47,12 @@ def test_ingest_stores_the_positional_table(spark, tables, scratch):
     parsed = jobs.trade_text_ingest(spark, tables, output=f"{scratch}/ingest")
     stored = spark.read.parquet(f"{scratch}/ingest")
     assert stored.columns == parsed.columns and stored.count() == jobs.trade_lines(spark, tables).count()
+
+
+def test_command_line_runs_a_job_with_parameters(spark, tables, scratch):
+    from mercator.__main__ import main
+
+    assert main(["country_year_range_report", "--tables", tables, "--output", f"{scratch}/range", "country=BRAZIL"]) == 0
+    expected = jobs.country_year_range_report(spark, tables, country="BRAZIL").collect()
+    lines = text(spark, f"{scratch}/range")
+    assert len(lines) == len(expected) and all(line.startswith("2016\tMin: ") for line in lines)
