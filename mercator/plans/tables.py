@@ -339,24 +339,19 @@ def minmax_report_lines(trades: DataFrame, output: str | None = None) -> DataFra
     """The all-country range report as its stored 'country<TAB>year<TAB>Min: x<TAB>Max: y' lines."""
     report = country_year_minmax_report(trades)
     line = F.concat_ws("\t", F.col("country"), F.col("year").cast("string"), minmax_label(report, "\t"))
-    result = with_global_position(report.select(*MINMAX_ORDER_COLS, line.alias("line")), minmax_order()).select(
-        "position", "line"
-    )
+    numbered = with_global_position(report.select("country", "year", line.alias("line")), minmax_order())
+    result = numbered.select("position", "line")
     if output:
         write_lines(result.orderBy("position").select("line"), output)
     return result
 
 
-MINMAX_ORDER_COLS = ["country", "year"]
-
-
 def year_max_report_lines(trades: DataFrame, country: str = A.DEFAULT_COUNTRY, output: str | None = None) -> DataFrame:
     """One country's sorted yearly maximum report as its stored 'max<TAB>year' lines."""
     report = country_year_max_sorted_report(trades, country)
     line = F.concat_ws("\t", format_double(F.col("max_value")), F.col("year"))
-    result = with_global_position(report.select("max_value", "year", line.alias("line")), max_order()).select(
-        "position", "line"
-    )
+    numbered = with_global_position(report.select("max_value", "year", line.alias("line")), max_order())
+    result = numbered.select("position", "line")
     if output:
         write_lines(result.orderBy("position").select("line"), output)
     return result
