@@ -2,7 +2,9 @@
 
 Reports are written as headerless, unquoted text folders. A sorted report is
 written from a globally sorted frame, so its part files are in key order.
-Writing fails when the folder already exists unless another mode is given.
+`single_file` (for small reports) merges the sorted partitions in order into
+one part file without another shuffle. Writing fails when the folder
+already exists unless another mode is given.
 """
 
 from __future__ import annotations
@@ -34,9 +36,12 @@ def minmax_label(df: DataFrame, sep: str) -> Column:
     )
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write a one-column frame of text lines as a text folder."""
-    lines.toDF("value").write.mode(mode).text(path)
+    out = lines.toDF("value")
+    if single_file:
+        out = out.coalesce(1)
+    out.write.mode(mode).text(path)
 
 
 def write_report_tsv(
@@ -45,11 +50,12 @@ def write_report_tsv(
     cols: list[str] | None = None,
     order_by: list[str | Column] | None = None,
     mode: str = "errorifexists",
+    single_file: bool = False,
 ) -> None:
     """Write `cols` as 'a<TAB>b' lines, in `order_by` order when given."""
     cols = cols or df.columns
     ordered = df.orderBy(*order_by) if order_by else df
-    write_lines(ordered.select(tsv_line(df, cols)), path, mode)
+    write_lines(ordered.select(tsv_line(df, cols)), path, mode, single_file)
 
 
 def write_minmax_report(
@@ -59,8 +65,9 @@ def write_minmax_report(
     sep: str,
     order_by: list[str | Column] | None = None,
     mode: str = "errorifexists",
+    single_file: bool = False,
 ) -> None:
     """Write 'key<TAB>...<TAB>Min: x<sep>Max: y' lines."""
     ordered = df.orderBy(*order_by) if order_by else df
     line = F.concat_ws("\t", *[text_of(df, k) for k in keys], minmax_label(df, sep))
-    write_lines(ordered.select(line), path, mode)
+    write_lines(ordered.select(line), path, mode, single_file)
