@@ -18,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from mercator import jobs
+from mercator.session import apply_recommended_conf
 
 
 def available_jobs() -> dict:
@@ -59,6 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["output"] = args.output
 
     spark = SparkSession.builder.appName(f"mercator-{args.job}").getOrCreate()
+    apply_recommended_conf(spark)
     result = fn(spark, args.tables, **kwargs)
     if args.save:
         result.write.mode("errorifexists").parquet(args.save)
