@@ -26,14 +26,24 @@ from mercator.sources.trade_text import parse_trade_lines
 FILES_PER_BATCH = 100
 
 
-def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def delivered_lines(
+    spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH, fmt: str = "parquet"
+) -> DataFrame:
     """Streaming frame of delivered trade lines, oldest landed files first, at most
-    `files_per_batch` files per micro-batch."""
-    return (
-        spark.readStream.schema(TRADE_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    `files_per_batch` files per micro-batch.
+
+    `fmt="parquet"`: landed files hold rows of the `trade_lines` schema.
+    `fmt="text"`: landed files are the delivered text itself; each row is
+    one line with its file's path (no line ids).
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if fmt == "parquet":
+        return reader.schema(TRADE_LINES_SCHEMA).parquet(landing)
+    if fmt == "text":
+        return reader.text(landing).select(
+            F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")
+        )
+    raise ValueError(f"fmt must be 'parquet' or 'text', not {fmt!r}")
 
 
 # A result table is compacted into one base version once this many versions
@@ -89,8 +99,10 @@ class CountStream:
     def updates(self, lines: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def start(self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        lines = parse_trade_lines(delivered_lines(self.spark, landing, files_per_batch))
+    def start(
+        self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH, fmt: str = "parquet"
+    ) -> StreamingQuery:
+        lines = parse_trade_lines(delivered_lines(self.spark, landing, files_per_batch, fmt))
         return _start(
             self.updates(lines), self.table, self.schema, f"{self.state_dir}/checkpoint", type(self).__name__, once
         )

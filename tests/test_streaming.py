@@ -84,3 +84,17 @@ def test_stream_result_survives_compaction_between_batches(spark, scratch, monke
     expected = R.year_count_report(parse_trade_lines(_all_lines(spark)))
     assert sorted(map(tuple, job.result().collect())) == sorted(map(tuple, expected.collect()))
     assert job.table.latest_base()[0] > 0
+
+
+def test_count_stream_over_delivered_text_files(spark, scratch):
+    landing = f"{scratch}/text-landing"
+    job = YearCountStream(spark, f"{scratch}/state")
+    import os
+
+    os.makedirs(landing)
+    for fid, lines in FILES:
+        with open(f"{landing}/delivery-{fid}.csv", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+        job.start(landing, fmt="text").awaitTermination()
+    expected = R.year_count_report(parse_trade_lines(_all_lines(spark)))
+    assert sorted(map(tuple, job.result().collect())) == sorted(map(tuple, expected.collect()))
