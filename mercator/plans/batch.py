@@ -41,10 +41,12 @@ REPORTS = (
 
 
 def _entry(report: str, rule: Column, key: Column, year: Column | None = None, value: Column | None = None) -> Column:
+    # Reports are tagged by their position in REPORTS: a small int hashes
+    # faster than the name in the shared aggregate.
     return F.when(
         rule,
         F.struct(
-            F.lit(report).alias("report"),
+            F.lit(REPORTS.index(report)).alias("report_id"),
             key.alias("key"),
             (year if year is not None else F.lit(None).cast("int")).alias("year_int"),
             (value if value is not None else F.lit(None).cast("double")).alias("v"),
@@ -83,13 +85,17 @@ def report_aggregates(
         ),
     }
     chosen = F.array(*[entries[r] for r in reports])
-    exploded = trades.select(F.explode(F.filter(chosen, lambda e: e.isNotNull())).alias("e")).select("e.*")
-    return exploded.groupBy("report", "key", "year_int").agg(
+    # Explode every slot and drop the empty ones afterwards: a higher-order
+    # filter inside the generator would take it out of code generation.
+    exploded = trades.select(F.explode(chosen).alias("e")).filter(F.col("e").isNotNull()).select("e.*")
+    aggregated = exploded.groupBy("report_id", "key", "year_int").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("v").alias("avg_value"),
         F.min(non_nan("v")).alias("min_value"),
         F.max(non_nan("v")).alias("max_value"),
     )
+    names = F.element_at(F.array(*[F.lit(r) for r in REPORTS]), F.col("report_id") + 1)
+    return aggregated.select(names.alias("report"), "key", "year_int", "n", "avg_value", "min_value", "max_value")
 
 
 def shape_report(aggregates: DataFrame, report: str) -> DataFrame:
