@@ -182,6 +182,14 @@ def file_year_mix(spark, tables_dir):
     return TB.file_year_mix(trades(spark, tables_dir))
 
 
+def country_year_value_change(spark, tables_dir):
+    return TB.country_year_value_change(trades(spark, tables_dir))
+
+
+def top_commodities_by_country(spark, tables_dir, k=5):
+    return TB.top_commodities_by_country(trades(spark, tables_dir), k)
+
+
 # ---------------------------------------------------------------- stored reports and rendering
 
 

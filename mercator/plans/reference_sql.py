@@ -384,3 +384,22 @@ FILE_YEAR_MIX = _with(
     f" SELECT file_id, n_used::BIGINT AS n_used, n_years::INTEGER AS n_years, year AS main_year,"
     f" n / n_used AS main_share FROM r WHERE rk = 1"
 )
+
+COUNTRY_YEAR_VALUE_CHANGE = _with(
+    f", t AS (SELECT country, year_int AS year, count(*)::BIGINT AS n_values, sum(v) AS total_value FROM trades"
+    f" WHERE {MINMAX_BASE} AND isfinite(v) GROUP BY 1, 2),"
+    f" p AS (SELECT *, lag(year) OVER (PARTITION BY country ORDER BY year) AS previous_year,"
+    f" lag(total_value) OVER (PARTITION BY country ORDER BY year) AS previous_total FROM t)"
+    f" SELECT country, year, n_values, total_value, previous_year, total_value - previous_total AS change,"
+    f" CASE WHEN previous_total <> 0 THEN (total_value - previous_total) / previous_total END AS relative_change"
+    f" FROM p"
+)
+
+TOP_COMMODITIES_BY_COUNTRY = _with(
+    f", t AS (SELECT {jlower(jtrim('country'))} AS country_key, comm_code, sum(v) AS total_value,"
+    f" count(*)::BIGINT AS n_values FROM trades WHERE {VALUE_BASE} AND comm_code <> '' AND isfinite(v)"
+    f" GROUP BY 1, 2),"
+    f" r AS (SELECT *, (row_number() OVER (PARTITION BY country_key ORDER BY total_value DESC, comm_code))::INTEGER"
+    f" AS rank FROM t)"
+    f" SELECT country_key, rank, comm_code, total_value, n_values FROM r WHERE rank <= 5"
+)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercator.functions.text import FIELD_NAMES, format_double, is_header, strip_quotes, trim_label
@@ -305,6 +305,53 @@ def file_year_mix(trades: DataFrame) -> DataFrame:
     )
 
 
+def country_year_value_change(trades: DataFrame) -> DataFrame:
+    """Total value per raw country and integer year, with the change from its previous year.
+
+    Lines are those of the all-country range rule, finite values only. The
+    previous year is the country's closest earlier year with data; the window
+    runs over the aggregated (country, year) rows, one small group per country.
+    """
+    finite = minmax_admitted(trades).filter(
+        ~F.isnan("trade_value") & (F.abs("trade_value") != F.lit(float("inf")))
+    )
+    totals = finite.groupBy("country", "year").agg(
+        F.count(F.lit(1)).alias("n_values"), F.sum("trade_value").alias("total_value")
+    )
+    by_year = Window.partitionBy("country").orderBy("year")
+    prev_total = F.lag("total_value").over(by_year)
+    with_prev = totals.withColumns({"previous_year": F.lag("year").over(by_year), "previous_total": prev_total})
+    change = F.col("total_value") - F.col("previous_total")
+    return with_prev.select(
+        "country",
+        "year",
+        "n_values",
+        "total_value",
+        "previous_year",
+        change.alias("change"),
+        F.when(F.col("previous_total") != 0, change / F.col("previous_total")).alias("relative_change"),
+    )
+
+
+def top_commodities_by_country(trades: DataFrame, k: int = 5) -> DataFrame:
+    """The k commodity codes with the largest total value per trimmed, lower-cased country.
+
+    Lines follow the one-country mean rules plus a non-empty code, finite
+    values only; ties go to the smaller code. The rank filter lets Spark keep
+    only the top k per country in each partition before the shuffle.
+    """
+    used = trades.filter(A.value_base("country", "year", "comm_code", "trade_usd")).filter(
+        ~F.isnan("trade_value") & (F.abs("trade_value") != F.lit(float("inf")))
+    )
+    totals = used.groupBy(A.trimmed_key("country").alias("country_key"), "comm_code").agg(
+        F.sum("trade_value").alias("total_value"), F.count(F.lit(1)).alias("n_values")
+    )
+    ranked = position_within(
+        totals, ["country_key"], [F.col("total_value").desc(), F.col("comm_code").asc()], name="rank"
+    )
+    return ranked.filter(F.col("rank") <= k).select("country_key", "rank", "comm_code", "total_value", "n_values")
+
+
 # ---------------------------------------------------------------- stored reports
 
 
