@@ -19,6 +19,7 @@ from mercator.functions.text import (
     split_fields,
     strip_quotes,
     trim_label,
+    utc_date,
 )
 
 __all__ = [
@@ -40,4 +41,5 @@ __all__ = [
     "split_fields",
     "strip_quotes",
     "trim_label",
+    "utc_date",
 ]

@@ -126,3 +126,9 @@ def lower_eq(c: Column | str, value: str | Column) -> Column:
     """Case-insensitive equality by lower-casing both sides."""
     other = F.lower(value if isinstance(value, Column) else F.lit(value))
     return F.lower(_col(c)) == other
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int")
+    return F.date_from_unix_date(days)

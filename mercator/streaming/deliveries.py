@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mercator.functions.text import utc_date
 from mercator.operators import admission as A
 from mercator.plans.quality import clean_of, quarantine_of, route_lines
 from mercator.sinks.versioned import VersionedTable
@@ -182,7 +183,7 @@ class ArrivalDayStream(CountStream):
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         dated = self.files.join(F.broadcast(batch), "file_id").select(
-            F.to_date("arrived_at").alias("arrival_date"), "file_id", "n_lines", "n_used"
+            utc_date("arrived_at").alias("arrival_date"), "file_id", "n_lines", "n_used"
         )
         commit_batch(self.table, dated, batch_id, self.schema)
 

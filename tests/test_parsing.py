@@ -109,3 +109,19 @@ def test_doubles_print_in_shortest_jvm_form(spark):
     # The smallest subnormal prints as the JVM's two-digit form closest to its exact value.
     assert got == [_shortest_jvm_form(x) for x in xs[:-1]] + ["4.9E-324"]
     assert spark.createDataFrame([(None,)], "x double").select(format_double("x")).first()[0] == "NaN"
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    from datetime import datetime, timezone
+
+    from mercator.functions import utc_date
+
+    instant = datetime(2018, 1, 1, 23, 30, tzinfo=timezone.utc)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        df = spark.createDataFrame([(instant,)], "ts timestamp")
+        assert str(df.select(utc_date("ts")).first()[0]) == "2018-01-01"
+        assert str(df.select(F.to_date("ts")).first()[0]) == "2018-01-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
