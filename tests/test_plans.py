@@ -30,3 +30,26 @@ def test_global_position_equals_row_number(spark):
     got = with_global_position(df, [F.col("v").desc()]).orderBy("position").collect()
     assert [r.position for r in got] == list(range(1, 5001))
     assert [r.v for r in got] == sorted((r.v for r in got), reverse=True)
+
+
+def test_a_hot_country_is_combined_before_the_shuffle(spark):
+    import re
+
+    from mercator.plans import reports as R
+    from mercator.sources import parse_trade_lines
+    from tests.fixtures import lines_frame, record
+
+    # Made-up input: one country holds about a third of 30,000 lines.
+    lines = [record(country="Brazil" if i % 3 == 0 else f"C{i % 50}", year=str(1990 + i % 7), value=str(i))
+             for i in range(30000)]
+    df = R.country_year_minmax_report(parse_trade_lines(lines_frame(spark, lines).repartition(6)))
+    rows = df.collect()
+    assert sum(1 for r in rows if r.country == "Brazil") == 7
+    final = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    shuffled = [float(x) for x in re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=[^,]+, rowCount=([0-9.E+]+)", final)]
+    # Three shuffles: the input's own repartition (all 30,000 lines), the hash
+    # shuffle into the final aggregate and the range shuffle of the report.
+    # Only partial aggregates cross the hash shuffle: at most partitions x groups.
+    input_rows, partial_rows, report_rows = sorted(shuffled, reverse=True)
+    assert input_rows == 30000 and report_rows == len(rows)
+    assert partial_rows <= 6 * len(rows)
