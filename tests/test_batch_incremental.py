@@ -110,3 +110,20 @@ def test_compaction_keeps_current_rows_and_drops_history_from_reads(spark, scrat
     assert table.append(spark.createDataFrame([("c", 7)], schema), seq=3)
     assert sorted(map(tuple, table.read(schema).collect())) == [("a", 5), ("b", 2), ("c", 7)]
     assert table.live_versions() == 2
+
+
+def test_batch_after_a_crash_mid_write_ignores_the_broken_attempt(spark, scratch):
+    import os
+
+    trades = parse_trade_lines(lines_frame(spark, DIRTY_LINES))
+    root = f"{scratch}/crashed"
+    # Made-up leftovers of a run that stopped while writing one report.
+    broken = f"{root}/_staging/year_count_report-0badc0ffee00"
+    os.makedirs(broken)
+    with open(f"{broken}/part-00000.txt", "w") as f:
+        f.write("2016\t1\n")
+    run = BT.run_report_batch(trades, root, ("year_count_report",))
+    assert run.written == ["year_count_report"]
+    lines = [r.value for r in spark.read.text(f"{root}/year_count_report").collect()]
+    assert lines == [" 2016\t1", "02016\t1", "2014\t1", "2015\t3", "2016\t10"]
+    assert os.path.exists(f"{broken}/part-00000.txt")
