@@ -1,10 +1,14 @@
 """Per-group statistics that do not collect a group into one task.
 
 A single country can hold a large share of all lines, so exact order
-statistics cannot rely on a window or a collected list per group. The exact
-median ranks values with a global range sort instead: the sort splits a hot
-group over many partitions, per-partition counts give every block its rank
-offset, and only the one or two middle rows per group are picked out.
+statistics cannot rely on a window or a collected list per group. Groups are
+first split by size: groups up to a bound are handled whole (Spark's exact
+`median`, or clipping passes in pandas per hash bucket), and the few groups
+above it take distributed paths. The exact median then ranks values with a
+global range sort: the sort splits a hot group over many partitions,
+per-partition counts give every block its rank offset, and only the one or
+two middle rows per group are picked out. Clipping runs pass by pass as
+Spark aggregates over the values joined to the still-running groups.
 """
 
 from __future__ import annotations
