@@ -1,13 +1,15 @@
 """Streaming jobs over delivered trade files as they land.
 
-Delivered files land as Parquet files of trade lines (the `trade_lines`
-schema) under a landing folder; the file source picks them up in arrival
-order, a few files per micro-batch. Aggregating jobs keep their running
+Delivered files land under a landing folder, either as Parquet files of
+trade lines (the `trade_lines` schema) or as the delivered text itself; the
+file source picks them up in arrival order, a bounded number of files per
+micro-batch. Aggregating jobs keep their running
 state in the checkpoint (Structured Streaming state store) and, after each
 micro-batch, upsert the keys that changed into a result table. The result
 tables are versioned by batch id, so a batch replayed after a restart is
 recognised and skipped: every line counts once across stops and restarts.
-No watermark is set, so a late file still updates its old keys.
+They compact themselves into one base version now and then. No watermark is
+set, so a late file still updates its old keys.
 """
 
 from __future__ import annotations
