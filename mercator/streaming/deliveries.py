@@ -67,8 +67,20 @@ def _upsert_into(table: VersionedTable, schema: str):
     return write
 
 
+def _trigger(writer, once: bool, every_seconds: int):
+    if once:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{every_seconds} seconds")
+
+
 def _start(
-    updates: DataFrame, table: VersionedTable, schema: str, checkpoint: str, name: str, once: bool
+    updates: DataFrame,
+    table: VersionedTable,
+    schema: str,
+    checkpoint: str,
+    name: str,
+    once: bool,
+    every_seconds: int = 30,
 ) -> StreamingQuery:
     writer = (
         updates.writeStream.outputMode("update")
@@ -76,8 +88,7 @@ def _start(
         .foreachBatch(_upsert_into(table, schema))
         .queryName(name)
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _trigger(writer, once, every_seconds).start()
 
 
 YEAR_COUNT_SCHEMA = "year string, n_transactions long"
@@ -103,11 +114,22 @@ class CountStream:
         raise NotImplementedError
 
     def start(
-        self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH, fmt: str = "parquet"
+        self,
+        landing: str,
+        once: bool = True,
+        files_per_batch: int = FILES_PER_BATCH,
+        fmt: str = "parquet",
+        every_seconds: int = 30,
     ) -> StreamingQuery:
         lines = parse_trade_lines(delivered_lines(self.spark, landing, files_per_batch, fmt))
         return _start(
-            self.updates(lines), self.table, self.schema, f"{self.state_dir}/checkpoint", type(self).__name__, once
+            self.updates(lines),
+            self.table,
+            self.schema,
+            f"{self.state_dir}/checkpoint",
+            type(self).__name__,
+            once,
+            every_seconds,
         )
 
     def result(self) -> DataFrame:
@@ -189,7 +211,9 @@ class ArrivalDayStream(CountStream):
         )
         commit_batch(self.table, dated, batch_id, self.schema)
 
-    def start(self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    def start(
+        self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH, every_seconds: int = 30
+    ) -> StreamingQuery:
         lines = parse_trade_lines(delivered_lines(self.spark, landing, files_per_batch))
         writer = (
             self.updates(lines)
@@ -198,8 +222,7 @@ class ArrivalDayStream(CountStream):
             .foreachBatch(self._write)
             .queryName("ArrivalDayStream")
         )
-        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        return _trigger(writer, once, every_seconds).start()
 
     def result(self) -> DataFrame:
         return (
@@ -232,15 +255,16 @@ class QuarantineStream:
         commit_batch(self.quarantine, quarantine_of(routed), batch_id, QUARANTINE_SCHEMA)
         routed.unpersist()
 
-    def start(self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    def start(
+        self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH, every_seconds: int = 30
+    ) -> StreamingQuery:
         writer = (
             delivered_lines(self.spark, landing, files_per_batch)
             .writeStream.option("checkpointLocation", f"{self.state_dir}/checkpoint")
             .foreachBatch(self._write)
             .queryName("QuarantineStream")
         )
-        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        return _trigger(writer, once, every_seconds).start()
 
     def result(self) -> DataFrame:
         return self.quarantine.read(QUARANTINE_SCHEMA)

@@ -98,3 +98,19 @@ def test_count_stream_over_delivered_text_files(spark, scratch):
         job.start(landing, fmt="text").awaitTermination()
     expected = R.year_count_report(parse_trade_lines(_all_lines(spark)))
     assert sorted(map(tuple, job.result().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_command_line_stream_runs_once_and_resumes(spark, scratch):
+    from mercator.streaming.__main__ import main
+
+    landing = f"{scratch}/cli-landing"
+    for fid, lines in FILES[:2]:
+        lines_frame(spark, lines, file_id=fid, first_id=fid * 1000).coalesce(1).write.parquet(f"{landing}/{fid:04d}")
+    args = ["flow_count", "--landing", f"{landing}/*/*.parquet", "--state", f"{scratch}/cli-state", "--once"]
+    assert main(args) == 0
+    fid, lines = FILES[2]
+    lines_frame(spark, lines, file_id=fid, first_id=fid * 1000).coalesce(1).write.parquet(f"{landing}/{fid:04d}")
+    assert main(args) == 0
+    result = FlowCountStream(spark, f"{scratch}/cli-state").result()
+    expected = R.flow_count_report(parse_trade_lines(_all_lines(spark)))
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
