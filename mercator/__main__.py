@@ -3,6 +3,7 @@
     python -m mercator year_count_report --tables /data/trade --output /reports/years
     python -m mercator country_year_range_report --tables /data/trade country=Chile year=2015
     python -m mercator all_reports_batch --tables /data/trade output_root=/reports/run-1
+    python -m mercator incremental_minmax_merge --tables /data/trade store_dir=/work/ranges cutoff=2018-07-01T00:00
 
 Extra `name=value` arguments become keyword arguments of the job. Jobs that
 take an `output` write there; otherwise the first rows are shown, or the
@@ -14,6 +15,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -48,7 +50,10 @@ def main(argv: list[str] | None = None) -> int:
         if key not in accepted:
             parser.error(f"{args.job} has no parameter {key!r}")
         default = accepted[key].default
-        if isinstance(default, bool):
+        if isinstance(default, datetime):
+            moment = datetime.fromisoformat(value)
+            kwargs[key] = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+        elif isinstance(default, bool):
             kwargs[key] = value.lower() in ("1", "true", "yes")
         elif isinstance(default, int):
             kwargs[key] = int(value)

@@ -56,3 +56,13 @@ def test_command_line_runs_a_job_with_parameters(spark, tables, scratch):
     expected = jobs.country_year_range_report(spark, tables, country="BRAZIL").collect()
     lines = text(spark, f"{scratch}/range")
     assert len(lines) == len(expected) and all(line.startswith("2016\tMin: ") for line in lines)
+
+
+def test_command_line_reads_a_cutoff_time(spark, tables, scratch):
+    from mercator.__main__ import main
+
+    args = ["incremental_year_count_merge", "--tables", tables, f"store_dir={scratch}/store",
+            "cutoff=2018-01-01T00:00", "--save", f"{scratch}/counts"]
+    assert main(args) == 0
+    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/counts").collect()))
+    assert got == sorted(map(tuple, jobs.year_count_report(spark, tables).collect()))
