@@ -10,9 +10,10 @@ from mercator.plans.tables import minmax_admitted
 from tests.test_parsing import _shortest_jvm_form
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return f"{data_dir}/sf0.01"
+# The regular tables and a small copy with nulls, repeated rows and repeated keys.
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    return f"{data_dir}/{request.param}"
 
 
 @pytest.fixture(scope="module")
