@@ -215,6 +215,11 @@ def file_year_mix(spark, tables_dir):
     return TB.file_year_mix(trades(spark, tables_dir))
 
 
+def file_arrival_lag(spark, tables_dir):
+    """Per delivered file of known arrival: days from the end of the year it mostly holds to its arrival."""
+    return TB.file_arrival_lag(trades(spark, tables_dir), trade_files(spark, tables_dir))
+
+
 def country_year_value_change(spark, tables_dir):
     """Total value per raw country and integer year, with the change from its previous year."""
     return TB.country_year_value_change(trades(spark, tables_dir))

@@ -403,3 +403,13 @@ TOP_COMMODITIES_BY_COUNTRY = _with(
     f" AS rank FROM t)"
     f" SELECT country_key, rank, comm_code, total_value, n_values FROM r WHERE rank <= 5"
 )
+
+FILE_ARRIVAL_LAG = _with(
+    f", y AS (SELECT file_id, year_int AS year, count(*) AS n FROM trades WHERE {MINMAX_BASE} GROUP BY 1, 2),"
+    f" r AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY n DESC, year) AS rk FROM y),"
+    f" f AS (SELECT DISTINCT file_id, arrived_at FROM trade_files WHERE arrived_at IS NOT NULL)"
+    f" SELECT r.file_id, f.arrived_at, r.year AS main_year,"
+    f" (CASE WHEN r.year BETWEEN 1 AND 9999 THEN"
+    f" datediff('day', make_date(r.year, 12, 31), (f.arrived_at AT TIME ZONE 'UTC')::DATE) END)::INTEGER AS lag_days"
+    f" FROM r JOIN f USING (file_id) WHERE r.rk = 1"
+)

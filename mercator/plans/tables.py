@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercator.functions.text import FIELD_NAMES, format_double, is_header, strip_quotes, trim_label
+from mercator.functions.text import FIELD_NAMES, format_double, is_header, strip_quotes, trim_label, utc_date
 from mercator.operators import admission as A
 from mercator.operators.aggregates import count_by, max_by_key, value_summary_by
 from mercator.operators.filters import filter_country, filter_country_flow, filter_country_year
@@ -352,6 +352,29 @@ def top_commodities_by_country(trades: DataFrame, k: int = 5) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("country_key", "rank", "comm_code", "total_value", "n_values")
 
 
+def file_arrival_lag(trades: DataFrame, files: DataFrame) -> DataFrame:
+    """Per delivered file of known arrival: days from the end of the year it mostly holds to its arrival.
+
+    The main year is that of `file_year_mix`; the lag counts days from
+    31 December of that year to the file's UTC arrival date (negative when a
+    file arrives before its year is over). Years outside 1..9999 have no
+    calendar date and give a NULL lag.
+    """
+    known = files.filter(F.col("arrived_at").isNotNull()).select("file_id", "arrived_at")
+    year = F.col("main_year")
+    year_end = F.when(year.between(1, 9999), F.make_date(year, F.lit(12), F.lit(31)))
+    return (
+        file_year_mix(trades)
+        .join(known, "file_id")
+        .select(
+            "file_id",
+            "arrived_at",
+            "main_year",
+            F.datediff(utc_date("arrived_at"), year_end).alias("lag_days"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- stored reports
 
 
