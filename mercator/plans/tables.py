@@ -211,30 +211,16 @@ def trade_balance_by_country_year(trades: DataFrame) -> DataFrame:
 _CONTENT_PATTERN = r"[^;\x00-\x20]"
 
 
-# Candidate fingerprints of repeated lines broadcast to filter the lines when
-# there are at most this many of them; above it the lines group directly.
-MAX_BROADCAST_CANDIDATES = 5_000_000
-
-
-def duplicate_trade_lines(lines: DataFrame, max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
+def duplicate_trade_lines(lines: DataFrame) -> DataFrame:
     """Record texts delivered more than once, byte for byte, across all files.
 
-    A first pass counts a 12-byte fingerprint (64-bit hash and length) per
-    line, so only fingerprints cross the shuffle. When the fingerprints seen
-    twice or more are few enough to broadcast, only lines carrying one of them
-    are grouped by their exact text; otherwise all lines are. Hash collisions
-    only add candidates, so the result is exact either way. The text grouping
-    is one distinct aggregate: Spark shuffles on (line, file_id) first, so a
-    line repeated very often is pre-combined before its final group.
+    One distinct aggregate: Spark shuffles on (line, file_id) first, so even
+    a line repeated very often is pre-combined before its final group. A
+    fingerprint pre-pass does not pay here: with a few percent of lines
+    repeating, the candidate set grows with the data and could not be
+    broadcast, so it would only add a scan.
     """
-    records = lines.filter(~is_header("line") & F.col("line").rlike(_CONTENT_PATTERN)).withColumns(
-        {"__h": F.xxhash64("line"), "__len": F.length("line")}
-    )
-    candidates = (
-        records.groupBy("__h", "__len").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") >= 2).select("__h", "__len")
-    )
-    if candidates.count() <= max_broadcast:
-        records = records.join(F.broadcast(candidates), ["__h", "__len"], "left_semi")
+    records = lines.filter(~is_header("line") & F.col("line").rlike(_CONTENT_PATTERN))
     return (
         records.groupBy("line")
         .agg(

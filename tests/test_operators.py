@@ -82,7 +82,7 @@ def test_reports_over_the_stored_typed_table_equal_reports_over_text(spark, scra
     assert "ReadSchema: struct<header_anywhere:boolean,n_fields:int,year:string>" in plan
 
 
-def test_duplicate_lines_are_exact_with_and_without_the_candidate_filter(spark):
+def test_duplicate_lines_are_exact(spark):
     from mercator.plans.tables import duplicate_trade_lines
 
     # Made-up deliveries: repeats across and within files, near copies that differ
@@ -90,6 +90,4 @@ def test_duplicate_lines_are_exact_with_and_without_the_candidate_filter(spark):
     lines = ["A;1", "A;1", "a;1", "A;1 ", "B;2", "B;2", ";;;", ";;;", "country_or_area;x", "country_or_area;x", "C;3"]
     df = lines_frame(spark, lines, file_id=1).unionByName(lines_frame(spark, ["A;1", "C;3"], file_id=2, first_id=100))
     expected = [("A;1", 3, 2, 1), ("B;2", 2, 1, 5), ("C;3", 2, 2, 11)]
-    for bound in (5_000_000, 0):
-        got = sorted(map(tuple, duplicate_trade_lines(df, max_broadcast=bound).collect()))
-        assert got == expected
+    assert sorted(map(tuple, duplicate_trade_lines(df).collect())) == expected
