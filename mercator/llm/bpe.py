@@ -45,7 +45,7 @@ NOT_QUITE_SPACES = "\x1c\x1d\x1e\x1f"
 SCAN_BYTES = 128
 
 # Words, and runs, that a task remembers before it starts afresh (about 200 bytes each).
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def _byte_letters() -> dict[str, int]:

@@ -8,28 +8,26 @@ from pyspark.sql import functions as F
 from mercator.llm.stored import stored
 
 
-def connect(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """id and component (the smallest id it is linked to, over any number of links) of every vertex.
+def connect(links: DataFrame) -> DataFrame:
+    """id and least (the smallest id it is linked to, over any number of links) of every id in `links` (a, b) but the least ones.
 
     Each round hangs every vertex's larger neighbours, and then its smaller
     ones, on the smallest neighbour it knows. That only ever moves links, so
     their number stays bounded by the input's, and a vertex with very many
     links is reduced before the shuffle. The rounds grow with the logarithm of
-    the graph's size.
+    the graph's size. Links end at a smallest id once no id is both hung and
+    hung upon.
     """
-    links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "graph")
-    before = None
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     while True:
+        # Done when every id hangs on one other, on which nothing but such ids hang.
+        hung = links.groupBy("a").agg(F.count("*").alias("n"))
+        unfinished = links.join(hung.withColumnRenamed("a", "b").select("b"), "b", "left_semi").select("a").union(hung.where("n > 1").select("a"))
+        if unfinished.isEmpty():
+            return links.select(F.col("a").alias("id"), F.col("b").alias("least"))
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        links = _hang(both, both.where("b > a"))
+        links = stored(_hang(both, both.where("b > a")), "graph")
         links = stored(_hang(links, links), "graph")
-        state = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    return vertices.join(links.select(F.col("a").alias("id"), F.col("b").alias("component")), "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component")
-    )
 
 
 def _hang(neighbours: DataFrame, moved: DataFrame) -> DataFrame:

@@ -9,11 +9,13 @@ level, while unlike documents part. Small nodes are compared exhaustively.
 Trees are repeated until a pair just similar enough meets in one of them with
 probability `recall`; every link is confirmed on the full sets.
 
-A large group of like documents never parts, however deep the tree. At a large
-node each document is first compared with the node's smallest id alone, which
-joins most of such a group; only nodes that still hold documents of different
-components are branched further, and what is left at the greatest depth is
-compared in full across components. No node is capped or sampled.
+A large group of like documents never parts, however deep the tree. So each
+document is first compared with one other, the smallest id it met, which joins
+most of such a group, and then those left over with one member of the oldest
+component at each of their nodes. From there on only documents of different
+components are compared. Large nodes that still hold several are branched
+further, and what is left at the greatest depth is compared in full across
+components. No node is capped or sampled.
 
 Rows: documents without words (null or empty text) have an empty set and no
 links. Documents with equal sets are linked. Rows that share a doc_id count as
@@ -44,7 +46,7 @@ RECALL = 0.999
 COORDINATES = 128
 # A node of up to this many documents is compared exhaustively.
 SMALL_NODE = 16
-FIRST_DEPTH, DEEPER, GREATEST_DEPTH = 4, 4, 16
+FIRST_DEPTH, DEEPER, GREATEST_DEPTH = 4, 6, 16
 
 _ODD = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -126,8 +128,8 @@ def branch(nodes: DataFrame, levels: int, similarity: float) -> DataFrame:
     return map_batches(nodes.select("node", "id", "signature"), grow, {"node": T.LongType(), "id": T.LongType()}, keep=False)
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """id and all shingles of the documents whose id is in `wanted` (id)."""
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         flat, sizes = [np.zeros(0, np.int64)], [0]
@@ -137,63 +139,88 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(flat)))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["id", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    full = map_batches(texts, sets, {"id": T.LongType(), "shingles": T.ArrayType(T.LongType())}, keep=False)
-    full = stored(full, "shingles")
-    one, other = (full.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+    texts = docs.select("doc_id", "text").join(wanted.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left_semi")
+    return map_batches(texts, sets, {"id": T.LongType(), "shingles": T.ArrayType(T.LongType())}, keep=False).dropDuplicates(["id"])
+
+
+def join_components(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """`labels` (id, component) after linking those of `pairs` (a, b, ca, cb) whose full sets are similar enough."""
+    one, other = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     similar = 100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)
-    return pairs.join(one, "a").join(other, "b").where(similar).select("a", "b")
+    linked = pairs.hint("merge").join(one, "a").hint("merge").join(other, "b").where(similar)
+    return relabel(labels, linked.select(F.col("ca").alias("a"), F.col("cb").alias("b")))
+
 
+def relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """`labels` with the components that `links` (a, b) connects made one."""
+    links = stored(links.distinct(), "links")
+    if links.isEmpty():
+        return labels
+    joined = connect(links).withColumnRenamed("id", "component")
+    new = labels.join(joined, "component", "left").select("id", F.coalesce("least", "component").alias("component"))
+    return stored(new, "components")
 
-def _pairs(nodes: DataFrame, labels: DataFrame, last: bool) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare, and the large nodes that hold several components."""
+
+def _mixed(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents at nodes that hold several components, with the node's size and a member of its oldest one."""
     placed = nodes.join(labels, "id")
-    sizes = placed.groupBy("node").agg(
-        F.count("*").alias("n"), F.min("id").alias("least"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    mixed = placed.join(sizes.where("n > 1 and low != high"), "node")
-    mixed = stored(mixed.select("node", "id", "component", "n", "least"), "nodes")
-    small = mixed if last else mixed.where(F.col("n") <= SMALL_NODE)
-    a, b = (small.select("node", F.col("id").alias(c), F.col("component").alias(f"c{c}")) for c in "ab")
-    exhaustive = a.join(b, "node").where("a < b and ca != cb").select("a", "b")
-    large = mixed.where(F.col("n") > SMALL_NODE)
-    stars = large.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b"))
-    return exhaustive.union(stars).distinct(), large.select("node", "id")
+    member = F.struct("component", F.xxhash64("node", "id").alias("order"), "id")
+    sizes = placed.groupBy("node").agg(F.count("*").alias("n"), F.min(member).alias("old"), F.max("component").alias("newest"))
+    sizes = sizes.where("old.component != newest").drop("newest")
+    return stored(placed.join(sizes, "node"), "nodes")
+
+
+def _with_old(mixed: DataFrame) -> DataFrame:
+    """Each document with the old member of its nodes, unless both are of one component."""
+    apart = mixed.where("component != old.component")
+    return apart.select(F.col("old.id").alias("a"), F.col("id").alias("b"), F.col("old.component").alias("ca"), F.col("component").alias("cb"))
 
 
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, recall: float = RECALL
 ) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id linked to it, over any number of links) of every row."""
-    similarity = percent / 100
-    sets = stored(summarise_sets(docs, shingle_words), "sets")
-    same = [F.col(c) for c in ("key1", "key2", "n_shingles")]
-    named = sets.where("n_shingles > 0 and doc_id is not null")
+    similarity, same = percent / 100, ["key1", "key2", "n_shingles"]
+    summaries = stored(summarise_sets(docs, shingle_words), "sets")
+    named = summaries.where("n_shingles > 0 and doc_id is not null")
     least = stored(named.groupBy(*same).agg(F.min("doc_id").alias("id")), "representatives")
     # One document stands for all that have the same set.
-    chosen = named.join(least, ["key1", "key2", "n_shingles"]).where("doc_id = id").select("id", "signature").dropDuplicates(["id"])
+    chosen = named.join(least, same).where("doc_id = id").select("id", "signature").dropDuplicates(["id"])
     chosen = stored(chosen, "signatures")
     roots = F.array(*(F.lit(k).cast("long") for k in range(trees_needed(similarity, FIRST_DEPTH, recall))))
     nodes = branch(chosen.withColumn("node", F.explode(roots)), FIRST_DEPTH, similarity)
-    nodes = stored(nodes, "paths")
-    # A doc_id given to several texts joins their sets.
-    edges = named.join(least, ["key1", "key2", "n_shingles"]).where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
-    edges = edges.join(chosen.select(F.col("id").alias("b")), "b", "left_semi").select("a", "b")
+
     labels = chosen.select("id", F.col("id").alias("component"))
+    # A doc_id given to several texts joins their sets.
+    reused = named.join(least, same).where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
+    reused = reused.join(chosen.select(F.col("id").alias("b")), "b", "left_semi")
+    if not reused.isEmpty():
+        labels = relabel(labels, reused)
+
+    mixed = _mixed(stored(nodes, "paths"), labels)
+    sets = stored(full_sets(docs, mixed.select("id").distinct(), shingle_words), "shingles")
+    first = _with_old(mixed).groupBy("b").agg(F.min(F.struct("a", "ca", "cb")).alias("other")).select("other.*", "b")
+    labels = join_components(labels, first, sets, percent)
     depth = FIRST_DEPTH
     while True:
-        last = depth >= GREATEST_DEPTH
-        pairs, large = _pairs(nodes, labels, last)
-        edges = stored(edges.union(confirm(stored(pairs, "pairs"), docs, shingle_words, percent)), "links")
-        labels = stored(connect(chosen.select("id"), edges), "components")
-        if last or large.isEmpty():
+        mixed = _mixed(mixed.select("node", "id"), labels)
+        if mixed.isEmpty():
+            break
+        joined = join_components(labels, _with_old(mixed).dropDuplicates(["a", "b"]), sets, percent)
+        if joined is not labels:
+            labels, mixed = joined, _mixed(mixed.select("node", "id"), joined)
+        small = mixed if depth >= GREATEST_DEPTH else mixed.where(F.col("n") <= SMALL_NODE)
+        a, b = (small.select("node", F.col("id").alias(c), F.col("component").alias(f"c{c}")) for c in "ab")
+        pairs = a.join(b, "node").where("a < b and ca != cb").drop("node").distinct()
+        labels = join_components(labels, pairs, sets, percent)
+        large = mixed.where(F.col("n") > SMALL_NODE).select("node", "id")
+        if depth >= GREATEST_DEPTH or large.isEmpty():
             break
-        nodes = stored(branch(large.join(chosen, "id"), DEEPER, similarity), "paths")
+        mixed = stored(branch(large.join(chosen, "id"), DEEPER, similarity), "paths")
         depth += DEEPER
     by_set = least.join(labels, "id").drop("id")
-    found = sets.select("doc_id", *same).join(by_set, ["key1", "key2", "n_shingles"], "left")
+    found = summaries.select("doc_id", *same).join(by_set, same, "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
