@@ -3,12 +3,13 @@
 Each job takes a SparkSession and the folder holding the stored tables
 (`trade_lines.parquet`, `trade_files.parquet`, `report_lines.parquet`,
 `report_requests.parquet`) and returns the job's DataFrame. Jobs that write
-reports take an optional output folder.
+reports take an optional output folder; without it they write to a fresh folder under the work folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercator.operators import admission as A
 from mercator.plans import batch as BT
@@ -40,47 +41,47 @@ def trades(spark: SparkSession, tables_dir: str, typed: bool = True) -> DataFram
 
 def country_count_report(spark, tables_dir, country=A.DEFAULT_COUNTRY, output=None):
     """Records of one country: quotes removed, trimmed, compared ignoring case."""
-    return R.country_count_report(trades(spark, tables_dir, typed=False), country, output)
+    return R.country_count_report(trades(spark, tables_dir, typed=False), country, output or scratch_dir(spark, "country_count_report"))
 
 
 def year_count_report(spark, tables_dir, output=None):
     """Records per raw year text ('2016', ' 2016' and '02016' are separate rows)."""
-    return R.year_count_report(trades(spark, tables_dir, typed=False), output)
+    return R.year_count_report(trades(spark, tables_dir, typed=False), output or scratch_dir(spark, "year_count_report"))
 
 
 def category_count_report(spark, tables_dir, output=None):
     """Records per raw category text."""
-    return R.category_count_report(trades(spark, tables_dir, typed=False), output)
+    return R.category_count_report(trades(spark, tables_dir, typed=False), output or scratch_dir(spark, "category_count_report"))
 
 
 def flow_count_report(spark, tables_dir, output=None):
     """Records per raw flow text ('Export' and 'export' are separate rows)."""
-    return R.flow_count_report(trades(spark, tables_dir, typed=False), output)
+    return R.flow_count_report(trades(spark, tables_dir, typed=False), output or scratch_dir(spark, "flow_count_report"))
 
 
 def country_year_mean_report(spark, tables_dir, country=A.DEFAULT_COUNTRY, output=None):
     """Mean value per raw year for one country (untrimmed, case-insensitive), all flows."""
-    return R.country_year_mean_report(trades(spark, tables_dir), country, output)
+    return R.country_year_mean_report(trades(spark, tables_dir), country, output or scratch_dir(spark, "country_year_mean_report"))
 
 
 def country_year_range_report(spark, tables_dir, country=A.DEFAULT_COUNTRY, year=A.DEFAULT_YEAR, output=None):
     """Smallest and largest value of one country in one year text; at most one row."""
-    return R.country_year_range_report(trades(spark, tables_dir), country, year, output)
+    return R.country_year_range_report(trades(spark, tables_dir), country, year, output or scratch_dir(spark, "country_year_range_report"))
 
 
 def country_flow_year_mean_report(spark, tables_dir, country=A.DEFAULT_COUNTRY, flow=A.DEFAULT_FLOW, output=None):
     """Mean value per raw year for one country and one flow, labels trimmed."""
-    return R.country_flow_year_mean_report(trades(spark, tables_dir), country, flow, output)
+    return R.country_flow_year_mean_report(trades(spark, tables_dir), country, flow, output or scratch_dir(spark, "country_flow_year_mean_report"))
 
 
 def country_year_max_sorted_report(spark, tables_dir, country=A.DEFAULT_COUNTRY, output=None, yearly_output=None):
     """Largest value per raw year for one country, highest first, then year text."""
-    return R.country_year_max_sorted_report(trades(spark, tables_dir), country, output, yearly_output)
+    return R.country_year_max_sorted_report(trades(spark, tables_dir), country, output or scratch_dir(spark, "max_sorted"), yearly_output or scratch_dir(spark, "max_yearly"))
 
 
 def country_year_minmax_report(spark, tables_dir, output=None):
     """Range per raw country (case-sensitive, may be empty) and integer year."""
-    return R.country_year_minmax_report(trades(spark, tables_dir), output)
+    return R.country_year_minmax_report(trades(spark, tables_dir), output or scratch_dir(spark, "country_year_minmax_report"))
 
 
 # ---------------------------------------------------------------- cleaning views
@@ -88,7 +89,7 @@ def country_year_minmax_report(spark, tables_dir, output=None):
 
 def trade_text_ingest(spark, tables_dir, output=None):
     """Every line with its ten positional fields, field count and file arrival time."""
-    return TB.ingest(trades(spark, tables_dir, typed=False), trade_files(spark, tables_dir), output)
+    return TB.ingest(trades(spark, tables_dir, typed=False), trade_files(spark, tables_dir), output or scratch_dir(spark, "trade_text_ingest"))
 
 
 def store_typed_trades(spark, tables_dir, output):
@@ -240,17 +241,17 @@ def stored_yearly_max_scan(spark, tables_dir):
 
 def stored_yearly_max_sorted(spark, tables_dir, output=None):
     """Each stored report's distinct (max, year) pairs, highest first (NaN last), positioned."""
-    return TB.stored_yearly_max_sorted(report_lines(spark, tables_dir), output)
+    return TB.stored_yearly_max_sorted(report_lines(spark, tables_dir), output or scratch_dir(spark, "stored_yearly_max_sorted"))
 
 
 def minmax_report_lines(spark, tables_dir, output=None):
     """The all-country range report as its stored 'country<TAB>year<TAB>Min: x<TAB>Max: y' lines."""
-    return TB.minmax_report_lines(trades(spark, tables_dir), output)
+    return TB.minmax_report_lines(trades(spark, tables_dir), output or scratch_dir(spark, "minmax_report_lines"))
 
 
 def year_max_report_lines(spark, tables_dir, country=A.DEFAULT_COUNTRY, output=None):
     """One country's sorted yearly maximum report as its stored 'max<TAB>year' lines."""
-    return TB.year_max_report_lines(trades(spark, tables_dir), country, output)
+    return TB.year_max_report_lines(trades(spark, tables_dir), country, output or scratch_dir(spark, "year_max_report_lines"))
 
 
 # ---------------------------------------------------------------- requests
@@ -326,7 +327,7 @@ def line_admission_audit(spark, tables_dir):
 
 def rejected_line_quarantine(spark, tables_dir, quarantine_output=None, clean_output=None):
     """Rejected lines with the first failing rule; passing lines form the typed clean table."""
-    return QL.rejected_line_quarantine(trades(spark, tables_dir), quarantine_output, clean_output)
+    return QL.rejected_line_quarantine(trades(spark, tables_dir), quarantine_output or scratch_dir(spark, "quarantine"), clean_output or scratch_dir(spark, "clean"))
 
 
 def file_quality_summary(spark, tables_dir):
@@ -360,7 +361,8 @@ def incremental_minmax_merge(spark, tables_dir, cutoff=INC.DEFAULT_CUTOFF, store
     store = VersionedTable(spark, store_dir or scratch_dir(spark, "minmax-store"), INC.MINMAX_KEYS)
     if not store.committed():
         INC.build_minmax_store(store, lines, cutoff)
-    INC.merge_minmax(store, lines.filter(~INC.arrived_by(cutoff)))
+    # Files of unknown arrival may be new too; merging a range twice changes nothing.
+    INC.merge_minmax(store, lines.filter(~INC.arrived_by(cutoff) | F.col("arrived_at").isNull()))
     return store.read(INC.MINMAX_SCHEMA)
 
 
@@ -370,5 +372,6 @@ def incremental_year_count_merge(spark, tables_dir, cutoff=INC.DEFAULT_CUTOFF, s
     store = VersionedTable(spark, store_dir or scratch_dir(spark, "year-count-store"), INC.COUNT_STATE_KEYS)
     if not store.committed():
         INC.build_year_count_store(store, lines, cutoff)
-    INC.merge_year_counts(store, lines.filter(~INC.arrived_by(cutoff)))
+    # The store knows the files it includes, so a late or undated file is never missed.
+    INC.merge_year_counts(store, lines)
     return INC.stored_year_counts(store)

@@ -231,7 +231,10 @@ def _clipped_mean_distributed(vals: DataFrame, keys: list[str], k: float) -> Dat
             F.forall("bounds", lambda b: F.abs(F.col("v") - b["m"]) <= F.lit(k) * b["s"])
         )
         stats = kept.groupBy(*keys).agg(
-            F.count("v").alias("n_kept"), F.avg("v").alias("m"), F.stddev_pop("v").alias("s")
+            F.count("v").alias("n_kept"),
+            # The mean of equal values can be rounded off them, which would remove them all.
+            F.when(F.min("v") == F.max("v"), F.min("v")).otherwise(F.avg("v")).alias("m"),
+            F.stddev_pop("v").alias("s"),
         )
         # A key converges when this pass kept as many values as the previous
         # pass: the previous pass removed nothing, and it is the last pass.
@@ -253,7 +256,7 @@ def _clipped_mean_distributed(vals: DataFrame, keys: list[str], k: float) -> Dat
             F.array_append("bounds", F.struct(F.col("m").alias("m"), F.col("s").alias("s")).cast(pair)).alias(
                 "bounds"
             ),
-            F.col("n_kept").alias("n_prev"),
+            F.coalesce("n_kept", F.lit(0)).alias("n_prev"),
             F.col("m").alias("m_prev"),
         )
         if active.isEmpty():

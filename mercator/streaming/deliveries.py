@@ -28,6 +28,11 @@ from mercator.sources.trade_text import parse_trade_lines
 
 FILES_PER_BATCH = 100
 
+# Spark skips files this much older than the newest one seen, so it must exceed
+# any delay. Names of files seen stay in the driver's memory for as long; archive
+# landed files, or land fewer and larger ones, where there are very many.
+OLDEST_FILE = "36500d"
+
 
 def delivered_lines(
     spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH, fmt: str = "parquet"
@@ -39,7 +44,7 @@ def delivered_lines(
     `fmt="text"`: landed files are the delivered text itself; each row is
     one line with its file's path (no line ids).
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=OLDEST_FILE)
     if fmt == "parquet":
         return reader.schema(TRADE_LINES_SCHEMA).parquet(landing)
     if fmt == "text":
@@ -95,7 +100,7 @@ YEAR_COUNT_SCHEMA = "year string, n_transactions long"
 FLOW_COUNT_SCHEMA = "flow string, n_transactions long"
 COUNTRY_COUNT_SCHEMA = "country string, n_transactions long"
 MINMAX_SCHEMA = "country string, year int, min_value double, max_value double"
-ARRIVAL_SCHEMA = "arrival_date date, file_id long, n_lines long, n_used long"
+ARRIVAL_SCHEMA = "file_id long, n_lines long, n_used long"
 QUARANTINE_SCHEMA = "line_id long, file_id long, reason string, line string"
 CLEAN_SCHEMA = "line_id long, country string, year int, trade_value double"
 
@@ -188,51 +193,29 @@ class MinMaxStream(CountStream):
 
 
 class ArrivalDayStream(CountStream):
-    """Lines and usable records per (UTC arrival date, file); days are rolled up on read.
+    """Lines and usable records per UTC arrival date.
 
-    The streaming state keeps counts per file. After each micro-batch only the
-    files it touched are joined to the file manifest (a static table) for
-    their arrival date, so the join grows with the batch, not with the
-    manifest. Files of unknown arrival are left out.
+    Counts are kept per file. The manifest gives their dates only when the
+    result is read, so a file registered after its lines arrived still counts
+    on its own date. Files of unknown arrival are left out.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, files: DataFrame):
         super().__init__(spark, state_dir, "file_id", ARRIVAL_SCHEMA)
-        self.table = VersionedTable(spark, f"{self.state_dir}/result", ["arrival_date", "file_id"])
-        self.files = files.filter(F.col("arrived_at").isNotNull()).select("file_id", "arrived_at")
+        self.files = files
 
     def updates(self, lines: DataFrame) -> DataFrame:
         used = A.admits_country_year_minmax().cast("long")
         return lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"), F.sum(used).alias("n_used"))
 
-    def _write(self, batch: DataFrame, batch_id: int) -> None:
-        dated = self.files.join(F.broadcast(batch), "file_id").select(
-            utc_date("arrived_at").alias("arrival_date"), "file_id", "n_lines", "n_used"
-        )
-        commit_batch(self.table, dated, batch_id, self.schema)
-
-    def start(
-        self, landing: str, once: bool = True, files_per_batch: int = FILES_PER_BATCH, every_seconds: int = 30
-    ) -> StreamingQuery:
-        lines = parse_trade_lines(delivered_lines(self.spark, landing, files_per_batch))
-        writer = (
-            self.updates(lines)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
-            .foreachBatch(self._write)
-            .queryName("ArrivalDayStream")
-        )
-        return _trigger(writer, once, every_seconds).start()
-
-    def result(self) -> DataFrame:
-        return (
-            self.table.read(self.schema)
-            .groupBy("arrival_date")
-            .agg(
-                F.count(F.lit(1)).alias("n_files"),
-                F.sum("n_lines").cast("long").alias("n_lines"),
-                F.sum("n_used").cast("long").alias("n_used"),
-            )
+    def result(self, files: DataFrame | None = None) -> DataFrame:
+        """Counts per day, dated by `files` (the manifest as it is now) or the one given at the start."""
+        known = (self.files if files is None else files).where("arrived_at is not null")
+        dated = self.table.read(self.schema).join(known.select("file_id", "arrived_at").distinct(), "file_id")
+        return dated.groupBy(utc_date("arrived_at").alias("arrival_date")).agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.sum("n_lines").cast("long").alias("n_lines"),
+            F.sum("n_used").cast("long").alias("n_used"),
         )
 
 

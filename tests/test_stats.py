@@ -86,3 +86,9 @@ def test_linear_trend_matches_least_squares(spark):
     slope, intercept = np.polyfit([r[1] for r in rows[:6]], [r[2] for r in rows[:6]], 1)
     assert math.isclose(got[0].slope, slope, rel_tol=1e-9)
     assert math.isclose(got[0].forecast, intercept + slope * 2017, rel_tol=1e-9)
+
+
+def test_clipping_of_equal_values_ends(spark):
+    rows = spark.createDataFrame([("x", 2000, 0.1)] * 10, "country string, year int, trade_value double")
+    got = ST.clipped_mean_by(rows, ["country", "year"], "trade_value", 3.0, 5).collect()
+    assert [(r.n_values, r.n_kept, r.clipped_mean) for r in got] == [(10, 10, 0.1)]

@@ -114,3 +114,28 @@ def test_command_line_stream_runs_once_and_resumes(spark, scratch):
     result = FlowCountStream(spark, f"{scratch}/cli-state").result()
     expected = R.flow_count_report(parse_trade_lines(_all_lines(spark)))
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_files_much_older_than_the_newest_still_count(spark, scratch):
+    import os
+    import time
+
+    landing = f"{scratch}/old-landing"
+    os.makedirs(landing)
+    job = YearCountStream(spark, f"{scratch}/state")
+    for days, (fid, lines) in zip((0, 1, 30), FILES):
+        path = f"{landing}/delivery-{fid}.csv"
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+        os.utime(path, (time.time() - days * 86400,) * 2)
+        job.start(landing, fmt="text").awaitTermination()
+    expected = R.year_count_report(parse_trade_lines(_all_lines(spark)))
+    assert sorted(map(tuple, job.result().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_a_file_registered_after_its_lines_arrived_counts_on_its_day(spark, scratch):
+    schema = "file_id long, arrived_at timestamp"
+    day = datetime(2018, 1, 1, 5, tzinfo=timezone.utc)
+    job = _run(spark, scratch, ArrivalDayStream(spark, f"{scratch}/state", spark.createDataFrame([(1, day)], schema)))
+    assert job.result().first().n_files == 1
+    assert job.result(spark.createDataFrame([(1, day), (2, day)], schema)).first().n_files == 2
