@@ -119,9 +119,11 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the documents (doc_id, text) that `labels` (doc_id, toxic) covers."""
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    labelled = docs.select("doc_id", "text").join(known.hint("merge"), "doc_id").select("text", "toxic")
     documents = count_documents(labelled)
-    sample = labelled.limit(CALIBRATION_ROWS).collect()
+    # At most CALIBRATION_ROWS labels, so they can be sent to the texts.
+    few = F.broadcast(known.limit(CALIBRATION_ROWS))
+    sample = docs.select("doc_id", "text").join(few, "doc_id").limit(CALIBRATION_ROWS).collect()
     x, y = [np.zeros((0, 2))], np.array([r.toxic for r in sample])
     for c in (0, 1):
         unseen = documents.copy()
