@@ -359,7 +359,7 @@ def incremental_minmax_merge(spark, tables_dir, cutoff=INC.DEFAULT_CUTOFF, store
     """Build the stored range table up to `cutoff` (if new) and merge the files that came after."""
     lines = INC.with_arrival(trades(spark, tables_dir), trade_files(spark, tables_dir))
     store = VersionedTable(spark, store_dir or scratch_dir(spark, "minmax-store"), INC.MINMAX_KEYS)
-    if not store.committed():
+    if not store.live_versions():
         INC.build_minmax_store(store, lines, cutoff)
     # Files of unknown arrival may be new too; merging a range twice changes nothing.
     INC.merge_minmax(store, lines.filter(~INC.arrived_by(cutoff) | F.col("arrived_at").isNull()))
@@ -370,7 +370,7 @@ def incremental_year_count_merge(spark, tables_dir, cutoff=INC.DEFAULT_CUTOFF, s
     """Build stored per-year counts up to `cutoff` (if new) and add files not yet included."""
     lines = INC.with_arrival(trades(spark, tables_dir), trade_files(spark, tables_dir))
     store = VersionedTable(spark, store_dir or scratch_dir(spark, "year-count-store"), INC.COUNT_STATE_KEYS)
-    if not store.committed():
+    if not store.live_versions():
         INC.build_year_count_store(store, lines, cutoff)
     # The store knows the files it includes, so a late or undated file is never missed.
     INC.merge_year_counts(store, lines)

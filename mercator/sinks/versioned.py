@@ -39,32 +39,37 @@ class VersionedTable:
                 out.append((int(parts[1]), parts[2] == "base", f"{self.path}/{name}"))
         return out
 
-    def _committed(self, base: bool) -> dict[int, str]:
+    def _committed_after(self, seq: int) -> dict[int, str]:
         found: dict[int, str] = {}
-        for seq, is_base, folder in self._folders():
-            if is_base == base and seq not in found and is_committed(self.spark, folder):
-                found[seq] = folder
+        for number, is_base, folder in self._folders():
+            if not is_base and number > seq and number not in found and is_committed(self.spark, folder):
+                found[number] = folder
         return found
 
     def committed(self) -> dict[int, str]:
         """Committed update number -> folder (one folder per number), bases excluded."""
-        return self._committed(base=False)
+        return self._committed_after(0)
 
     def latest_base(self) -> tuple[int, str | None]:
-        bases = self._committed(base=True)
-        if not bases:
-            return 0, None
-        seq = max(bases)
-        return seq, bases[seq]
+        """Number and folder of the newest base; older ones are not looked at."""
+        for seq, is_base, folder in sorted(self._folders(), reverse=True):
+            if is_base and is_committed(self.spark, folder):
+                return seq, folder
+        return 0, None
 
     def _live(self) -> dict[int, str]:
         """Folders a reader needs: the newest base and the updates after it."""
         base_seq, base_folder = self.latest_base()
-        live = {seq: folder for seq, folder in self.committed().items() if seq > base_seq}
+        live = self._committed_after(base_seq)
         if base_folder:
             live[base_seq] = base_folder
         return live
 
+    def _holds(self, seq: int) -> bool:
+        """Whether update `seq` is committed or folded into a base."""
+        written = (folder for number, is_base, folder in self._folders() if number == seq and not is_base)
+        return any(is_committed(self.spark, folder) for folder in written) or seq <= self.latest_base()[0]
+
     def next_seq(self) -> int:
         return max((seq for seq, _, _ in self._folders()), default=0) + 1
 
@@ -72,7 +77,7 @@ class VersionedTable:
         """Write `rows` as a new version; False when `seq` is already committed or folded in."""
         if seq is None:
             seq = self.next_seq()
-        elif seq in self.committed() or seq <= self.latest_base()[0]:
+        elif self._holds(seq):
             return False
         rows.write.mode("errorifexists").parquet(f"{self.path}/v-{seq:012d}-{uuid.uuid4().hex[:8]}")
         return True
@@ -100,6 +105,10 @@ class VersionedTable:
         seq = F.regexp_extract(F.col("_metadata.file_path"), r"/v-([0-9]+)-[^/]*/", 1).cast("long")
         return rows.withColumn("__seq", seq)
 
+    def read_appended(self, schema: str) -> DataFrame:
+        """All rows as they were written, for a table whose updates only ever add rows."""
+        return self.read_all(schema).drop("__seq")
+
     def read(self, schema: str) -> DataFrame:
         """Current rows: per key, the row of the highest committed version."""
         rows = self.read_all(schema)

@@ -223,7 +223,8 @@ class QuarantineStream:
     """Routes each arriving line to the clean table or to quarantine with its first failing rule.
 
     Both tables are appended once per micro-batch, under the batch id, so a
-    batch replayed after a restart writes nothing twice.
+    batch replayed after a restart writes nothing twice. Rows written are never
+    changed, so the tables are read as they stand and never compacted.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -234,8 +235,8 @@ class QuarantineStream:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         routed = route_lines(parse_trade_lines(batch)).persist()
-        commit_batch(self.clean, clean_of(routed), batch_id, CLEAN_SCHEMA)
-        commit_batch(self.quarantine, quarantine_of(routed), batch_id, QUARANTINE_SCHEMA)
+        self.clean.append(clean_of(routed), seq=batch_id + 1)
+        self.quarantine.append(quarantine_of(routed), seq=batch_id + 1)
         routed.unpersist()
 
     def start(
@@ -250,7 +251,7 @@ class QuarantineStream:
         return _trigger(writer, once, every_seconds).start()
 
     def result(self) -> DataFrame:
-        return self.quarantine.read(QUARANTINE_SCHEMA)
+        return self.quarantine.read_appended(QUARANTINE_SCHEMA)
 
     def clean_rows(self) -> DataFrame:
-        return self.clean.read(CLEAN_SCHEMA)
+        return self.clean.read_appended(CLEAN_SCHEMA)

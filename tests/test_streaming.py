@@ -139,3 +139,29 @@ def test_a_file_registered_after_its_lines_arrived_counts_on_its_day(spark, scra
     job = _run(spark, scratch, ArrivalDayStream(spark, f"{scratch}/state", spark.createDataFrame([(1, day)], schema)))
     assert job.result().first().n_files == 1
     assert job.result(spark.createDataFrame([(1, day), (2, day)], schema)).first().n_files == 2
+
+
+def test_looks_at_few_versions_however_often_the_table_was_compacted(spark, scratch, monkeypatch):
+    from mercator.sinks import versioned
+    from mercator.streaming import deliveries
+
+    looked = []
+    real = versioned.is_committed
+    monkeypatch.setattr(versioned, "is_committed", lambda s, folder: looked.append(folder) or real(s, folder))
+    monkeypatch.setattr(deliveries, "COMPACT_AFTER", 2)
+    table, per_batch = versioned.VersionedTable(spark, f"{scratch}/counts", ["k"]), []
+    for batch in range(12):
+        looked.clear()
+        deliveries.commit_batch(table, spark.range(1).selectExpr("id AS k", f"{batch}L AS v"), batch, "k long, v long")
+        per_batch.append(len(looked))
+    assert max(per_batch[6:]) <= max(per_batch[:6])
+    assert [tuple(r) for r in table.read("k long, v long").collect()] == [(0, 11)]
+
+
+def test_quarantine_stream_never_rewrites_rows(spark, scratch, monkeypatch):
+    from mercator.streaming import deliveries
+
+    monkeypatch.setattr(deliveries, "COMPACT_AFTER", 1)
+    job = _run(spark, scratch, QuarantineStream(spark, f"{scratch}/state"))
+    assert job.clean.latest_base() == job.quarantine.latest_base() == (0, None)
+    assert job.clean_rows().count() + job.result().count() == _all_lines(spark).count()
