@@ -14,8 +14,10 @@ document is first compared with one other, the smallest id it met, which joins
 most of such a group, and then those left over with one member of the oldest
 component at each of their nodes. From there on only documents of different
 components are compared. Large nodes that still hold several are branched
-further, and what is left at the greatest depth is compared in full across
-components. No node is capped or sampled.
+further. What is left at the greatest depth are mostly documents nearly, but
+not quite, like a large group; there only pairs that share one of the rarest
+shingles of each early enough to be similar are compared, which loses none. No
+node is capped or sampled.
 
 Rows: documents without words (null or empty text) have an empty set and no
 links. Documents with equal sets are linked. Rows that share a doc_id count as
@@ -29,7 +31,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,7 +125,11 @@ def branch(nodes: DataFrame, levels: int, similarity: float) -> DataFrame:
             chosen = np.append(chosen, mix(chosen[second]))
             coordinate = (chosen % np.uint64(COORDINATES)).astype(np.int64)
             node = mix(node ^ mix(coordinate.astype(np.uint64) << np.uint64(16) | signatures[row, coordinate].astype(np.uint64)))
-        return pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), batch.column("id").take(pa.array(row))], ["node", "id"])
+        # Both ways down may have led to the same child.
+        order = np.lexsort((node, row))
+        node, row = node[order], row[order]
+        new = np.append(True, (np.diff(row) != 0) | (np.diff(node) != 0))[: len(row)]
+        return pa.RecordBatch.from_arrays([pa.array(node[new].view(np.int64)), batch.column("id").take(pa.array(row[new]))], ["node", "id"])
 
     return map_batches(nodes.select("node", "id", "signature"), grow, {"node": T.LongType(), "id": T.LongType()}, keep=False)
 
@@ -177,6 +183,25 @@ def _with_old(mixed: DataFrame) -> DataFrame:
     return apart.select(F.col("old.id").alias("a"), F.col("id").alias("b"), F.col("old.component").alias("ca"), F.col("component").alias("cb"))
 
 
+def _sharing_rare(large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, ca, cb) across components, among documents at `large` nodes, that can be similar enough.
+
+    With each set in one order, rarest shingles first, the first shingle that two sets share bounds what they
+    can share from there on. Only documents outside their node's oldest component look for others.
+    """
+    apart = F.max(F.col("component") != F.col("old.component")).alias("apart")
+    each = sets.join(large.groupBy("id", "component").agg(apart), "id")
+    each = stored(each.select("id", "component", "apart", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "rare")
+    held = each.groupBy("shingle").agg(F.count("*").alias("held"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("held", "shingle"))
+    ranked = each.join(held, "shingle").withColumn("left", F.col("n") - rank + 1)
+    early = ranked.where(f"held > 1 and 100 * left >= {percent} * n")
+    a = early.where("apart").select("shingle", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"), F.col("left").alias("la"))
+    b = early.select("shingle", F.col("id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"), F.col("left").alias("lb"))
+    enough = F.expr(f"{100 + percent} * least(la, lb) >= {percent} * (na + nb)")
+    return a.join(b, (a["shingle"] == b["shingle"]) & (F.col("ca") != F.col("cb")) & enough).select("a", "b", "ca", "cb").distinct()
+
+
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, recall: float = RECALL
 ) -> DataFrame:
@@ -210,14 +235,15 @@ def find_near_duplicates(
         joined = join_components(labels, _with_old(mixed).dropDuplicates(["a", "b"]), sets, percent)
         if joined is not labels:
             labels, mixed = joined, _mixed(mixed.select("node", "id"), joined)
-        small = mixed if depth >= GREATEST_DEPTH else mixed.where(F.col("n") <= SMALL_NODE)
+        small, large = mixed.where(F.col("n") <= SMALL_NODE), mixed.where(F.col("n") > SMALL_NODE)
         a, b = (small.select("node", F.col("id").alias(c), F.col("component").alias(f"c{c}")) for c in "ab")
         pairs = a.join(b, "node").where("a < b and ca != cb").drop("node").distinct()
+        if depth >= GREATEST_DEPTH:
+            pairs = pairs.union(_sharing_rare(large, sets, percent))
         labels = join_components(labels, pairs, sets, percent)
-        large = mixed.where(F.col("n") > SMALL_NODE).select("node", "id")
         if depth >= GREATEST_DEPTH or large.isEmpty():
             break
-        mixed = stored(branch(large.join(chosen, "id"), DEEPER, similarity), "paths")
+        mixed = stored(branch(large.select("node", "id").join(chosen, "id"), DEEPER, similarity), "paths")
         depth += DEEPER
     by_set = least.join(labels, "id").drop("id")
     found = summaries.select("doc_id", *same).join(by_set, same, "left")

@@ -94,6 +94,26 @@ def test_near_duplicates_share_the_smallest_id(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 5, 6, 7, 7, 8]
 
 
+def test_near_duplicates_in_a_large_group_equal_brute_force(spark, monkeypatch):
+    # Made up: one text with 0 to 12 of its words replaced, so many pairs are just above or below the threshold.
+    monkeypatch.setattr(near_duplicates, "GREATEST_DEPTH", near_duplicates.FIRST_DEPTH)
+    rng, rows = random.Random(5), []
+    for i in range(80):
+        words = _words(3, 100).split()
+        for k in rng.sample(range(100), i % 13):
+            words[k] = f"w{rng.randrange(40)}"
+        rows.append((i, " ".join(words)))
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in rows}
+    least = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            least[a] = min(least[a], least[b])
+    found = near_duplicates.find_near_duplicates(_docs(spark, rows), shingle_words=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == least
+    assert 1 < len(set(least.values())) < 80
+
+
 def test_secrets_are_placed_and_only_owned_ones_redacted(spark):
     # Made-up credentials: one copied by many owners, one that a single owner has.
     rows = [(i, f"é password = 'copied-example{i // 9}' end") for i in range(5)] + [(9, "api_key: owned-secret-1 x token=short")]
