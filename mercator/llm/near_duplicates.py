@@ -239,7 +239,7 @@ def find_near_duplicates(
         a, b = (small.select("node", F.col("id").alias(c), F.col("component").alias(f"c{c}")) for c in "ab")
         pairs = a.join(b, "node").where("a < b and ca != cb").drop("node").distinct()
         if depth >= GREATEST_DEPTH:
-            pairs = pairs.union(_sharing_rare(large, sets, percent))
+            pairs = pairs.unionByName(_sharing_rare(large, sets, percent))
         labels = join_components(labels, pairs, sets, percent)
         if depth >= GREATEST_DEPTH or large.isEmpty():
             break
