@@ -48,7 +48,7 @@ RECALL = 0.999
 COORDINATES = 128
 # A node of up to this many documents is compared exhaustively.
 SMALL_NODE = 16
-FIRST_DEPTH, DEEPER, GREATEST_DEPTH = 4, 6, 16
+FIRST_DEPTH, DEEPER, GREATEST_DEPTH = 4, 6, 10
 
 _ODD = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
