@@ -111,6 +111,12 @@ def summarise_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
+def at_roots(documents: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Each document at the root (node) of every tree; there are enough for pairs that are branched to the greatest depth."""
+    trees = trees_needed(similarity, GREATEST_DEPTH, recall)
+    return documents.withColumn("node", F.explode(F.array(*(F.lit(k).cast("long") for k in range(trees)))))
+
+
 def branch(nodes: DataFrame, levels: int, similarity: float) -> DataFrame:
     """Children, `levels` further down, of the nodes (node, id, signature) that documents are at."""
     extra = np.uint64(int((1 / similarity - 1) * 2**32))
@@ -213,8 +219,7 @@ def find_near_duplicates(
     # One document stands for all that have the same set.
     chosen = named.join(least, same).where("doc_id = id").select("id", "signature").dropDuplicates(["id"])
     chosen = stored(chosen, "signatures")
-    roots = F.array(*(F.lit(k).cast("long") for k in range(trees_needed(similarity, FIRST_DEPTH, recall))))
-    nodes = branch(chosen.withColumn("node", F.explode(roots)), FIRST_DEPTH, similarity)
+    nodes = branch(at_roots(chosen, similarity, recall), FIRST_DEPTH, similarity)
 
     labels = chosen.select("id", F.col("id").alias("component"))
     # A doc_id given to several texts joins their sets.

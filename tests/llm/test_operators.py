@@ -114,6 +114,17 @@ def test_near_duplicates_in_a_large_group_equal_brute_force(spark, monkeypatch):
     assert 1 < len(set(least.values())) < 80
 
 
+def test_pairs_at_the_threshold_still_meet_at_the_greatest_depth(spark):
+    # Made up: 2000 pairs that share 80 of 100 words, branched as if all their nodes were large.
+    texts = [" ".join([f"p{i // 2}x{k}" for k in range(80)] + [f"o{i}x{k}" for k in range(10)]) for i in range(4000)]
+    sets = near_duplicates.summarise_sets(_docs(spark, list(enumerate(texts))), 1).withColumnRenamed("doc_id", "id").cache()
+    nodes = near_duplicates.branch(near_duplicates.at_roots(sets, 0.8, 0.999), near_duplicates.FIRST_DEPTH, 0.8)
+    for _ in range(near_duplicates.FIRST_DEPTH, near_duplicates.GREATEST_DEPTH, near_duplicates.DEEPER):
+        nodes = near_duplicates.branch(nodes.join(sets, "id"), near_duplicates.DEEPER, 0.8)
+    met = nodes.groupBy("node", F.expr("id div 2").alias("pair")).count().where("count = 2")
+    assert met.select("pair").distinct().count() >= 0.995 * 2000
+
+
 def test_secrets_are_placed_and_only_owned_ones_redacted(spark):
     # Made-up credentials: one copied by many owners, one that a single owner has.
     rows = [(i, f"é password = 'copied-example{i // 9}' end") for i in range(5)] + [(9, "api_key: owned-secret-1 x token=short")]
