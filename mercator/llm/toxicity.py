@@ -11,16 +11,16 @@ more frequent in one class, falls back to the shared count entirely and says
 nothing. A text's evidence is the difference of its log-likelihoods under the
 two models, per word.
 
-Counts come from all labelled rows, as Spark aggregates. They are kept in a
-table of fixed size, into which words are hashed, so a model can be sent to
-every executor whatever the size of the corpus.
+Counts come from all labelled rows and are kept for every word, as a table that
+grows with the corpus. The `FREQUENT_WORDS` words used by most documents are
+sent to every executor and summed there. The others are joined to the distinct
+words of each text; since none of them is frequent, no task gets many of one.
 
 Evidence is turned into a probability by a logistic fit on at most
 `CALIBRATION_ROWS` labelled rows, each scored without its own counts.
 
 Rows: null and empty texts get the score of a text without evidence. Labels
-that are null are not used. Repeated rows count as often as they occur. If one
-class has no rows, every score is that class's share, kept inside 0 to 1.
+that are null are not used. Repeated rows count as often as they occur.
 """
 
 from __future__ import annotations
@@ -35,25 +35,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercator.llm.arrow_maps import map_batches, with_column
+from mercator.llm.stored import stored
 from mercator.llm.words import ALPHANUMERIC_LOWER, Words, word_blocks
 
-# Log2 of the number of cells that words are hashed into.
-CELL_BITS = 21
+# Words whose evidence is sent to every executor.
+FREQUENT_WORDS = 1 << 20
+# Words of documents that a task counts before it passes the counts on.
+COUNTED_WORDS = 1 << 21
 # Standard errors taken off the part of a count that the shared backoff doesn't explain.
 DISCOUNT = 4.0
 CALIBRATION_ROWS = 4000
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+def word_evidence(documents: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Log ratio of each word's probabilities, toxic over ordinary.
 
-
-def word_evidence(documents: np.ndarray) -> np.ndarray:
-    """Log ratio of each cell's probabilities, toxic over ordinary.
-
-    `documents` holds the documents using a word, in row 0 ordinary ones and in row 1 toxic ones.
+    `documents` holds the documents using a word, in row 0 ordinary ones and in row 1 toxic ones;
+    `sizes` holds the sums of both rows over all words.
     """
-    shared, sizes = documents.sum(axis=0), documents.sum(axis=1)
+    shared = documents.sum(axis=0)
     logs = []
     for count, size in zip(documents, sizes):
         backoff = shared * (size / max(1, sizes.sum()))
@@ -64,43 +64,135 @@ def word_evidence(documents: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class WordEvidence:
+    """Evidence of the frequent words, in order of their hashes, and a table (word, evidence) of others that have any."""
+
+    words: np.ndarray
     evidence: np.ndarray
-    weights: np.ndarray
+    others: DataFrame | None
 
-    def score(self, features: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(features @ self.weights, -30, 30)))
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """What words say, and the logistic weights of a text's evidence and a constant."""
+
+    words: WordEvidence
+    weights: np.ndarray
 
-def _features(evidence: np.ndarray, block: Words) -> np.ndarray:
-    """Evidence per hundred words of each text, and a constant."""
-    sums = np.append(0, np.cumsum(evidence[_cells(block.hashes)], dtype=float))
-    return np.stack([100 * np.diff(sums[block.first]) / np.maximum(block.counts, 1), np.ones(len(block.counts))], axis=1)
+
+def _distinct_words(block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash and number of uses of the distinct words of each text."""
+    text = block.text_of_word()
+    order = np.lexsort((block.hashes, text))
+    text, hashes = text[order], block.hashes[order]
+    first = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(hashes) != 0))[: len(text)])
+    return text[first], hashes[first].view(np.int64), np.diff(np.append(first, len(text)))
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    documents = np.zeros((2, 1 << CELL_BITS), np.int64)
+    words, classes, held = [], [], 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        if not held:
+            return
+        distinct, at = np.unique(np.concatenate(words), return_inverse=True)
+        toxic = np.bincount(at, np.concatenate(classes), len(distinct)).astype(np.int64)
+        columns = [distinct, np.bincount(at, minlength=len(distinct)) - toxic, toxic]
+        for start in range(0, len(distinct), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[start : start + 100_000]) for c in columns], ["word", "ordinary", "toxic"])
+
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
         for row, block in word_blocks(batch.column("text"), ALPHANUMERIC_LOWER):
-            once = np.unique(block.text_of_word() << CELL_BITS | _cells(block.hashes))
-            np.add.at(documents, (toxic[row + (once >> CELL_BITS)], once & ((1 << CELL_BITS) - 1)), 1)
-    cell = np.flatnonzero(documents.any(axis=0))
-    for start in range(0, len(cell), 100_000):
-        part = cell[start : start + 100_000]
-        columns = [pa.array(part.astype(np.int32)), *(pa.array(x[part]) for x in documents)]
-        yield pa.RecordBatch.from_arrays(columns, ["cell", "ordinary", "toxic"])
-
-
-def count_documents(labelled: DataFrame) -> np.ndarray:
-    """Documents by class and word cell, over all rows of `labelled` (text, toxic 0 or 1)."""
-    partial = labelled.mapInArrow(_count_documents, "cell int, ordinary long, toxic long")
-    # One row per cell at most, so the table on the driver has a fixed size.
-    table = partial.groupBy("cell").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
-    documents = np.zeros((2, 1 << CELL_BITS), np.int64)
-    for row, name in zip(documents, ("ordinary", "toxic")):
-        row[table.column("cell").to_numpy()] = table.column(name).to_numpy()
-    return documents
+            text, hashes, _ = _distinct_words(block)
+            words.append(hashes)
+            classes.append(toxic[row + text])
+            held += len(hashes)
+            if held >= COUNTED_WORDS:
+                yield from counted()
+                words, classes, held = [], [], 0
+    yield from counted()
+
+
+def count_documents(labelled: DataFrame) -> DataFrame:
+    """Documents by class (ordinary, toxic) of every word, over all rows of `labelled` (text, toxic 0 or 1)."""
+    partial = labelled.mapInArrow(_count_documents, "word long, ordinary long, toxic long")
+    return partial.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def _weigh_words(counts: DataFrame) -> DataFrame:
+    """word, n (documents) and its evidence: for new texts, and for ordinary and toxic texts that were counted."""
+    total = counts.agg(F.sum("ordinary"), F.sum("toxic")).first()
+    sizes = np.array([n or 0 for n in total])
+
+    def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
+        documents = np.stack([batch.column(c).to_numpy() for c in ("ordinary", "toxic")])
+        columns = [documents.sum(axis=0), word_evidence(documents, sizes)]
+        for c in (0, 1):
+            unseen = documents.copy()
+            unseen[c] = np.maximum(unseen[c] - 1, 0)
+            columns.append(word_evidence(unseen, sizes))
+        return pa.RecordBatch.from_arrays([batch.column("word"), *map(pa.array, columns)], ["word", "n", "new", "seen0", "seen1"])
+
+    double = T.DoubleType()
+    return map_batches(counts, weigh, {"word": T.LongType(), "n": T.LongType(), "new": double, "seen0": double, "seen1": double}, keep=False)
+
+
+def _by_frequency(table: DataFrame) -> dict[str, WordEvidence]:
+    """The evidence in each column of `table`, with the frequent words apart."""
+    n, least = table.count(), 0
+    if n > FREQUENT_WORDS:
+        least = table.approxQuantile("n", [1 - FREQUENT_WORDS / n], FREQUENT_WORDS / n / 10)[0]
+    # Some FREQUENT_WORDS rows at most.
+    frequent = table.where(F.col("n") > least).toArrow().sort_by("word")
+    found = {}
+    for column in ("new", "seen0", "seen1"):
+        others = table.where((F.col("n") <= least) & (F.col(column) != 0)).select("word", F.col(column).alias("evidence"))
+        some = n > FREQUENT_WORDS and not others.isEmpty()
+        found[column] = WordEvidence(frequent["word"].to_numpy(), frequent[column].to_numpy(), others if some else None)
+    return found
+
+
+def _places(words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash stands in the ordered `words`, and whether it does."""
+    at = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
+    return at, words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
+
+
+def add_evidence(docs: DataFrame, known: WordEvidence, text: str = "text", name: str = "evidence") -> DataFrame:
+    """Add each text's evidence per hundred words."""
+    shared = docs.sparkSession.sparkContext.broadcast((known.words, known.evidence))
+
+    def add(batch: pa.RecordBatch) -> pa.RecordBatch:
+        (words, evidence), out = shared.value, np.zeros(batch.num_rows)
+        for row, block in word_blocks(batch.column(text), ALPHANUMERIC_LOWER):
+            of, hashes, uses = _distinct_words(block)
+            at, held = _places(words, hashes)
+            sums = np.bincount(of[held], evidence[at[held]] * uses[held], len(block.counts))
+            out[row : row + len(block.counts)] = 100 * sums / np.maximum(block.counts, 1)
+        return with_column(batch, name, pa.array(out))
+
+    def rest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
+        for row, block in word_blocks(batch.column("text"), ALPHANUMERIC_LOWER):
+            of, hashes, uses = _distinct_words(block)
+            new = ~_places(shared.value[0], hashes)[1]
+            for column, values in zip(columns, (row + of, hashes, 100 * uses / block.counts[of])):
+                column.append(values[new])
+        rows, hashes, share = map(np.concatenate, columns)
+        return pa.RecordBatch.from_arrays([batch.column("_text").take(pa.array(rows)), pa.array(hashes), pa.array(share)], ["_text", "word", "share"])
+
+    found = map_batches(docs, add, {name: T.DoubleType()})
+    if known.others is None:
+        return found
+    # Equal texts have equal evidence, so a digest of the text stands for its rows.
+    digest = F.md5(F.col(text))
+    texts = docs.select(digest.alias("_text"), F.col(text).alias("text"))
+    each = map_batches(texts, rest, {"_text": T.StringType(), "word": T.LongType(), "share": T.DoubleType()}, keep=False)
+    each = each.join(known.others, "word").dropDuplicates(["_text", "word"])
+    more = stored(each.groupBy("_text").agg(F.sum(F.col("share") * F.col("evidence")).alias("_more")), "evidence")
+    joined = found.withColumn("_text", digest).join(more, "_text", "left")
+    return joined.withColumn(name, F.col(name) + F.coalesce("_more", F.lit(0.0))).drop("_text", "_more")
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -120,29 +212,20 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the documents (doc_id, text) that `labels` (doc_id, toxic) covers."""
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     labelled = docs.select("doc_id", "text").join(known.hint("merge"), "doc_id").select("text", "toxic")
-    documents = count_documents(labelled)
+    words = _by_frequency(stored(_weigh_words(stored(count_documents(labelled), "word_counts")), "word_evidence"))
     # At most CALIBRATION_ROWS labels, so they can be sent to the texts.
-    few = F.broadcast(known.limit(CALIBRATION_ROWS))
-    sample = docs.select("doc_id", "text").join(few, "doc_id").limit(CALIBRATION_ROWS).collect()
-    x, y = [np.zeros((0, 2))], np.array([r.toxic for r in sample])
+    few = stored(known.limit(CALIBRATION_ROWS), "calibration")
+    x, y = [], []
     for c in (0, 1):
-        unseen = documents.copy()
-        unseen[c] = np.maximum(unseen[c] - 1, 0)
-        evidence = word_evidence(unseen)
-        texts = pa.array([r.text for r in sample if r.toxic == c], pa.string())
-        x += [_features(evidence, block) for _, block in word_blocks(texts, ALPHANUMERIC_LOWER)]
-    weights = _fit_logistic(np.concatenate(x), np.sort(y))
-    return ToxicityModel(word_evidence(documents).astype(np.float32), weights)
+        texts = docs.select("doc_id", "text").join(F.broadcast(few.where(F.col("toxic") == c)), "doc_id").limit(CALIBRATION_ROWS)
+        x.append(add_evidence(texts, words[f"seen{c}"]).select("evidence").toArrow()["evidence"].to_numpy())
+        y.append(np.full(len(x[-1]), c))
+    x = np.concatenate(x)
+    return ToxicityModel(words["new"], _fit_logistic(np.stack([x, np.ones(len(x))], axis=1), np.concatenate(y)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `score`, the probability from 0 to 1 that a text is toxic."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = np.zeros(batch.num_rows)
-        for row, block in word_blocks(batch.column(text), ALPHANUMERIC_LOWER):
-            scores[row : row + len(block.counts)] = shared.value.score(_features(shared.value.evidence, block))
-        return with_column(batch, "score", pa.array(scores))
-
-    return map_batches(docs, score, {"score": T.DoubleType()})
+    slope, constant = map(float, model.weights)
+    found = add_evidence(docs.drop("score"), model.words, text, "score")
+    return found.withColumn("score", 1 / (1 + F.exp(-(F.col("score") * slope + constant))))

@@ -181,6 +181,24 @@ def test_toxic_words_are_learnt_from_labels(spark):
     assert 0 <= scored[900] < 0.5
 
 
+def _toxic_docs(spark):
+    # Made up: every fourth text has an insult.
+    return _docs(spark, [(i, _words(i, 50) + (" you vile fool" if i % 4 == 0 else "")) for i in range(400)])
+
+
+def test_toxicity_is_the_same_with_few_frequent_words(spark, monkeypatch):
+    docs = _toxic_docs(spark)
+    docs = docs.union(docs.where("doc_id < 8"))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    scores = []
+    for frequent in (toxicity.FREQUENT_WORDS, 2):
+        monkeypatch.setattr(toxicity, "FREQUENT_WORDS", frequent)
+        model = toxicity.train(docs, labels)
+        scores.append([r.score for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()])
+    assert model.words.others is not None and len(scores[0]) == 408
+    assert scores[1] == pytest.approx(scores[0])
+
+
 def test_main_text_leaves_out_page_furniture():
     page = (
         "<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1>"
