@@ -16,11 +16,14 @@ grows with the corpus. The `FREQUENT_WORDS` words used by most documents are
 sent to every executor and summed there. The others are joined to the distinct
 words of each text; since none of them is frequent, no task gets many of one.
 
-Evidence is turned into a probability by a logistic fit on at most
-`CALIBRATION_ROWS` labelled rows, each scored without its own counts.
+Evidence is turned into a probability by a logistic fit on some
+`CALIBRATION_ROWS` labelled documents, drawn from each class by a hash of their
+ids, weighted by the size of the class, and scored without their own counts.
 
 Rows: null and empty texts get the score of a text without evidence. Labels
-that are null are not used. Repeated rows count as often as they occur.
+that are null or of no document are not used. Repeated rows count as often as
+they occur. If a class has no documents, nothing tells toxic from ordinary
+texts, and every score is 0.
 """
 
 from __future__ import annotations
@@ -74,10 +77,10 @@ class WordEvidence:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What words say, and the logistic weights of a text's evidence and a constant."""
+    """What words say, and the logistic weights of a text's evidence and a constant; None if a class was missing."""
 
-    words: WordEvidence
-    weights: np.ndarray
+    words: WordEvidence | None
+    weights: np.ndarray | None
 
 
 def _distinct_words(block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,37 +198,53 @@ def add_evidence(docs: DataFrame, known: WordEvidence, text: str = "text", name:
     return joined.withColumn(name, F.col(name) + F.coalesce("_more", F.lit(0.0))).drop("_text", "_more")
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights by Newton steps, lightly held towards zero."""
+def _fit_logistic(x: np.ndarray, y: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Weights by Newton steps, lightly held towards zero; each case stands for so many `rows`."""
     w = np.zeros(x.shape[1])
     held = np.diag([1e-3] * x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + held, x.T @ (y - p) - held @ w)
+        step = np.linalg.solve(x.T @ (x * (rows * p * (1 - p))[:, None]) + held, x.T @ (rows * (y - p)) - held @ w)
         w += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
     return w
 
 
+def _calibrate(docs: DataFrame, present: DataFrame, sizes: dict[int, int], words: dict[str, WordEvidence]) -> np.ndarray:
+    """Logistic weights from documents drawn within each class of `present` (doc_id, toxic)."""
+    x, y, rows = [], [], []
+    for c, size in sizes.items():
+        share = min(1.0, CALIBRATION_ROWS / 2 / size)
+        drawn = present.where((F.col("toxic") == c) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < max(1, int(share * (1 << 30)))))
+        texts = docs.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id").distinct()), "doc_id")
+        # Repeated texts make one row, so few rows reach the driver.
+        found = add_evidence(texts, words[f"seen{c}"]).groupBy("evidence").count().toArrow()
+        count = found["count"].to_numpy()
+        x.append(found["evidence"].to_numpy())
+        y.append(np.full(len(count), c))
+        rows.append(count * (size / max(1, count.sum())))
+    x, rows = np.concatenate(x), np.concatenate(rows)
+    return _fit_logistic(np.stack([x, np.ones(len(x))], axis=1), np.concatenate(y), rows * min(1, CALIBRATION_ROWS / rows.sum()))
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the documents (doc_id, text) that `labels` (doc_id, toxic) covers."""
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    present = stored(docs.select("doc_id").join(known, "doc_id"), "labelled")
+    sizes = {r["toxic"]: r["count"] for r in present.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return ToxicityModel(None, None)
     labelled = docs.select("doc_id", "text").join(known.hint("merge"), "doc_id").select("text", "toxic")
-    words = _by_frequency(stored(_weigh_words(stored(count_documents(labelled), "word_counts")), "word_evidence"))
-    # At most CALIBRATION_ROWS labels, so they can be sent to the texts.
-    few = stored(known.limit(CALIBRATION_ROWS), "calibration")
-    x, y = [], []
-    for c in (0, 1):
-        texts = docs.select("doc_id", "text").join(F.broadcast(few.where(F.col("toxic") == c)), "doc_id").limit(CALIBRATION_ROWS)
-        x.append(add_evidence(texts, words[f"seen{c}"]).select("evidence").toArrow()["evidence"].to_numpy())
-        y.append(np.full(len(x[-1]), c))
-    x = np.concatenate(x)
-    return ToxicityModel(words["new"], _fit_logistic(np.stack([x, np.ones(len(x))], axis=1), np.concatenate(y)))
+    counts = stored(count_documents(labelled), "word_counts")
+    words = _by_frequency(stored(_weigh_words(counts), "word_evidence"))
+    return ToxicityModel(words["new"], _calibrate(docs, present, sizes, words))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `score`, the probability from 0 to 1 that a text is toxic."""
+    if model.words is None:
+        return docs.drop("score").withColumn("score", F.lit(0.0))
     slope, constant = map(float, model.weights)
     found = add_evidence(docs.drop("score"), model.words, text, "score")
     return found.withColumn("score", 1 / (1 + F.exp(-(F.col("score") * slope + constant))))

@@ -186,6 +186,22 @@ def _toxic_docs(spark):
     return _docs(spark, [(i, _words(i, 50) + (" you vile fool" if i % 4 == 0 else "")) for i in range(400)])
 
 
+def test_toxicity_does_not_depend_on_the_order_of_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CALIBRATION_ROWS", 60)
+    docs, rows = _toxic_docs(spark), sorted(((i, int(i % 4 == 0)) for i in range(300)), key=lambda r: -r[1])
+    for ordered in (rows, rows[::-1]):
+        labels = spark.createDataFrame(ordered, "doc_id long, toxic int").coalesce(1)
+        scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.train(docs, labels)).collect()}
+        assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
+
+
+def test_clean_documents_stay_without_labels_of_both_classes(spark):
+    docs = _toxic_docs(spark)
+    for rows in ([], [(1000, 1), (1001, 0)], [(0, 1), (4, 1)]):
+        labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+        assert toxicity.score_toxicity(docs, toxicity.train(docs, labels)).where("score < 0.5").count() == 400
+
+
 def test_toxicity_is_the_same_with_few_frequent_words(spark, monkeypatch):
     docs = _toxic_docs(spark)
     docs = docs.union(docs.where("doc_id < 8"))
