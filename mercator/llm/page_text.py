@@ -3,10 +3,13 @@
 Markup is stripped into lines, one per block element, leaving out elements
 that never hold an article (menus, forms, scripts, adverts, comments and so
 on). The lengths of the remaining lines are summed over a sliding window. Where
-the sum surges the main text begins, where it dives it ends, and all lines in
-between are kept. Text inside links does not count towards a line's length.
-If a page marks its article, lines elsewhere have no length, and any text
-inside is a surge.
+the sum surges the main text begins, where it dives to nothing it ends, and all
+lines in between are kept, short and linked ones too. Text inside links does
+not count towards a line's length. A page without a surge is one short text.
+
+If a page marks its article, that supports the lines inside: their links count
+as text, and any of them is a surge. Text next to the article belongs to it if
+it is long; short lines are left off the ends, as are stretches elsewhere.
 
 Rows: a null or empty page has an empty text. Repeated rows are treated alike;
 other columns pass through, and a column named like the output is replaced.
@@ -24,7 +27,7 @@ from pyspark.sql import types as T
 
 from mercator.llm.arrow_maps import map_batches, with_column
 
-# Lines in a window, and the characters that make a surge on a page without a marked article.
+# Lines in a window, and the characters that make a surge.
 WINDOW_LINES = 3
 SURGE_CHARS = 80
 
@@ -102,19 +105,31 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
+def _stretches(sizes: list[int], inside: list[bool]) -> list[tuple[int, int]]:
+    """First line and end of every stretch from a surge of the windows to the next dive."""
+    found, begin = [], None
+    for i in range(len(sizes)):
+        window = sum(sizes[i : i + WINDOW_LINES])
+        if begin is None and (inside[i] or window >= SURGE_CHARS):
+            begin = i
+        elif begin is not None and not window:
+            found.append((begin, i))
+            begin = None
+    return found if begin is None else [*found, (begin, len(sizes))]
+
+
 def main_text(page: str) -> str:
     lines = [(line, text) for line in page_lines(page) if (text := line.text)]
-    marked = any(line.in_article for line, _ in lines)
-    surge = 1 if marked else SURGE_CHARS
-    sizes = [int(line.in_article) * len(text) if marked else max(0, len(text) - line.linked) for line, text in lines]
-    dense = [False] * len(lines)
-    for i in range(len(lines)):
-        if sum(sizes[i : i + WINDOW_LINES]) >= surge:
-            for k in range(i, min(i + WINDOW_LINES, len(lines))):
-                dense[k] = dense[k] or sizes[k] > 0
-    if not any(dense):
-        dense = [size > 0 for size in sizes]
-    return " ".join(text for (_, text), kept in zip(lines, dense) if kept)
+    inside = [line.in_article for line, _ in lines]
+    sizes = [len(text) if line.in_article else max(0, len(text) - line.linked) for line, text in lines]
+    stretches = _stretches(sizes, inside)
+    if any(inside):
+        stretches = [(begin, end) for begin, end in stretches if any(inside[begin:end])]
+    kept, least = [], SURGE_CHARS if any(inside) else 1
+    for begin, end in stretches or [(0, len(lines))]:
+        ends = [i for i in range(begin, end) if inside[i] or sizes[i] >= least]
+        kept += [text for _, text in lines[ends[0] : ends[-1] + 1]] if ends else []
+    return " ".join(kept)
 
 
 def extract_main_text(pages: DataFrame, markup: str = "html", text: str = "text") -> DataFrame:

@@ -224,6 +224,17 @@ def test_main_text_leaves_out_page_furniture():
     assert page_text.main_text("") == "" and page_text.main_text("plain") == "plain"
 
 
+def test_main_text_keeps_short_and_linked_lines_between_long_ones():
+    long, verse = "A long line of the text. " * 5, [f"Verse {i}" for i in range(8)]
+    body = [long.strip(), *verse, "<a href=/x>A linked line</a>", long.strip()]
+    menu = "".join(f"<div><a href=/{i}>Menu {i}</a></div>" for i in range(6))
+    whole = " ".join(body).replace("<a href=/x>", "").replace("</a>", "")
+    text = "".join(f"<p>{line}</p>" for line in body)
+    assert page_text.main_text(f"<body>{menu}<div>{text}</div>{menu}</body>") == whole
+    assert page_text.main_text(f"<body>{menu}<p>Tagline</p><article>{text}</article><p>Imprint</p>{menu}</body>") == whole
+    assert page_text.main_text(f"<article>{text}</article>{menu}<article>Short</article>") == whole + " Short"
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     benchmark = spark.createDataFrame([], "item_id string, text string")
