@@ -1,6 +1,6 @@
 """Licence notices in texts by a positional index of rare words.
 
-Each template is a phrase that a notice must contain, word by word. Most of its
+Each template is a phrase of a usual notice, word by word; a licence has several. Most of its
 words are common, so texts are looked up by the template's rarest ones: the
 corpus gives every template word its inverse document frequency, and the two
 highest are the template's posting. A text's positions of both words are moved
@@ -37,7 +37,7 @@ class Template:
         return self.phrase.split()
 
 
-#: Phrases that a notice of each licence contains.
+#: Phrases of each licence's usual notices: file header, title, body or identifier. One is enough.
 TEMPLATES = [
     Template("mit", "under the mit license", base=True),
     Template("apache-2", "apache license version 2", base=True),
@@ -49,6 +49,16 @@ TEMPLATES = [
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     Template("cc-by-sa", "cc by sa"),
+    Template("gpl-3", "gnu general public license as published by the free software foundation either version 3"),
+    Template("gpl-2", "gnu general public license as published by the free software foundation either version 2"),
+    Template("gpl-3", "spdx license identifier gpl 3 0"),
+    Template("gpl-2", "spdx license identifier gpl 2 0"),
+    Template("mpl-2", "mozilla public license v 2 0"),
+    Template("mpl-2", "spdx license identifier mpl 2 0"),
+    Template("mit", "mit license copyright"),
+    Template("mit", "spdx license identifier mit"),
+    Template("apache-2", "spdx license identifier apache 2 0"),
+    Template("bsd", "spdx license identifier bsd"),
     Template("reserved", "all rights reserved"),
 ]
 

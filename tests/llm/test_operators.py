@@ -164,6 +164,14 @@ def test_license_phrases_by_word_position(spark):
     assert got == {1: (10, [(3, "mit"), (7, "cc-by-nc")]), 2: (0, []), 3: (4, [])}
 
 
+def test_usual_file_headers_are_labelled(spark):
+    gpl = "# the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or"
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */"
+    docs = _docs(spark, [(1, gpl), (2, mpl), (3, "// SPDX-License-Identifier: Apache-2.0"), (4, "MIT License\n\nCopyright (c) 2020")])
+    got = {r.doc_id: {p.label for p in r.licenses} for r in licenses.find_licenses(docs).collect()}
+    assert got == {1: {"gpl-3"}, 2: {"mpl-2"}, 3: {"apache-2"}, 4: {"mit"}}
+
+
 def test_quality_order_never_changes_the_verdict(spark):
     docs = _docs(spark, [*TEXTS, (20, "word&&& " * 30), (21, "A B C\n" * 30)])
     rules = quality.BASE_RULES + quality.STYLE_RULES
