@@ -17,6 +17,7 @@ from mercator.llm import (
     licenses,
     near_duplicates,
     page_text,
+    periodic_runs,
     quality,
     repeated_passages,
     secrets,
@@ -150,3 +151,21 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels(F.col("licenses")).alias("labels"),
         (F.size("licenses") > 0).cast("double").alias("score"),
     )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The most often repeated run of every document (doc_id, text), and digests of all runs and of the collapsed text."""
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    # Quotients of word counts below 2^26 are distinct as doubles if they are distinct at all.
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"], r["period"], r["length"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

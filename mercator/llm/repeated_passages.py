@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercator.llm.arrow_maps import map_batches, with_column
-from mercator.llm.words import SPACED, Words, mix, word_blocks
+from mercator.llm.words import SPACED, Words, joined, mix, word_blocks
 
 WINDOW = 20
 ANCHOR_WORDS = 8
@@ -170,20 +170,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, text: str =
             keep = np.cumsum(edges)[:-1] == 0
             n_words.append(words.counts)
             n_removed.append(words.counts - np.diff(np.append(0, np.cumsum(keep))[words.first]))
-            kept += _joined(words, keep)
+            kept += joined(words, keep)
         total, removed = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (n_words, n_removed))
         batch = with_column(with_column(batch, "n_words", pa.array(total)), "n_removed", pa.array(removed))
         return with_column(batch, "kept_text", pa.array(kept, pa.string()))
 
     return map_batches(joined, cut, {"n_words": T.LongType(), "n_removed": T.LongType(), "kept_text": T.StringType()}).drop("_starts")
 
-
-def _joined(words: Words, keep: np.ndarray) -> list[str]:
-    """Each text's kept words, one space between them."""
-    starts, sizes = words.starts[keep], (words.ends - words.starts)[keep] + 1
-    stops = np.cumsum(sizes)
-    data = np.append(words.data, np.uint8(0))[np.arange(sizes.sum()) + np.repeat(starts - stops + sizes, sizes)]
-    data[stops - 1] = ord(" ")
-    ends = np.append(0, stops)[np.append(0, np.cumsum(keep))[words.first]]
-    data = data.tobytes()
-    return [data[a : max(a, b - 1)].decode() for a, b in zip(ends.tolist(), ends[1:].tolist())]

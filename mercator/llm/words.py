@@ -143,3 +143,14 @@ def word_blocks(texts: pa.Array, alphabet: Alphabet) -> Iterator[tuple[int, Word
     """(first row, words) of consecutive blocks of an Arrow column of texts."""
     for row, data, offsets in text_blocks(texts):
         yield row, split(data, offsets, alphabet)
+
+
+def joined(words: Words, keep: np.ndarray) -> list[str]:
+    """Each text's words where `keep` is true, one space between them."""
+    starts, sizes = words.starts[keep], (words.ends - words.starts)[keep] + 1
+    stops = np.cumsum(sizes)
+    data = np.append(words.data, np.uint8(0))[np.arange(sizes.sum()) + np.repeat(starts - stops + sizes, sizes)]
+    data[stops - 1] = ord(" ")
+    ends = np.append(0, stops)[np.append(0, np.cumsum(keep))[words.first]]
+    data = data.tobytes()
+    return [data[a : max(a, b - 1)].decode() for a, b in zip(ends.tolist(), ends[1:].tolist())]
