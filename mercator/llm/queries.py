@@ -21,10 +21,12 @@ from mercator.llm import (
     quality,
     repeated_passages,
     secrets,
+    token_files,
     toxicity,
     url_filter,
 )
 from mercator.llm.stored import stored
+from mercator.session import scratch_dir
 from mercator.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -153,6 +155,14 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place, size and checksum in token files written from all documents."""
+    folder = scratch_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), read_vocabulary(), folder)
+    n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
 def periodic_run_digests(docs: DataFrame) -> DataFrame:
     """The most often repeated run of every document (doc_id, text), and digests of all runs and of the collapsed text."""
     found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))

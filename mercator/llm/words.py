@@ -116,11 +116,15 @@ def split(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> Words:
     before = np.concatenate([[False], inside[:-1]]) & ~bounds[:-1] if len(data) else inside
     after = np.concatenate([inside[1:], [False]]) & ~bounds[1:] if len(data) else inside
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    return Words(data, offsets, starts, ends, span_hashes(data, starts, ends, alphabet), np.searchsorted(starts, offsets))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, alphabet: Alphabet) -> np.ndarray:
+    """64-bit hashes of the bytes from each start to its end."""
     power, inverse = _powers_up_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(alphabet.value[data] * power[:-1], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
