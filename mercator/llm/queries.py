@@ -19,6 +19,7 @@ from mercator.llm import (
     page_text,
     periodic_runs,
     quality,
+    ranked_search,
     repeated_passages,
     secrets,
     token_files,
@@ -163,6 +164,11 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def periodic_run_digests(docs: DataFrame) -> DataFrame:
     """The most often repeated run of every document (doc_id, text), and digests of all runs and of the collapsed text."""
     found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
