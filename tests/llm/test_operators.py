@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,6 +137,35 @@ def test_secrets_are_placed_and_only_owned_ones_redacted(spark):
     assert after[0][0] == rows[0][1] and after[10] == (None, None)
 
 
+def test_only_the_found_places_are_redacted(spark):
+    # Made-up credentials, one of them across two blocks of a text, and an owner's value that also stands elsewhere.
+    rows = [
+        (1, "secret: information is power. More information about information."),
+        (2, "x" * 990 + " token = 'Abc123-" + "é" * 3 + "' and password=Abc123-xyz, Abc123-xyz again"),
+        (2, "y" * 985 + " token = '" + "ab12" * 10 + "'" + "z" * 3000 + " api_key=" + "0f" * 20),
+        (None, "secret: owned-1-value 𝒳 end"),
+    ]
+    docs = _docs(spark, rows).withColumn("cuts", F.lit("own")).withColumn("blocks", F.lit(5))
+    got = secrets.redact_secrets(docs)
+    assert got.columns == docs.columns
+    texts = {r.text for r in got.collect()}
+    assert texts == {
+        rows[0][1],
+        "x" * 990 + " token = 'Abc123-" + "é" * 3 + "' and password=[REDACTED], Abc123-xyz again",
+        "y" * 985 + " token = '[REDACTED]'" + "z" * 3000 + " api_key=[REDACTED]",
+        "secret: [REDACTED] 𝒳 end",
+    }
+
+
+def test_many_credentials_in_one_text_take_linear_time(spark):
+    # Made-up values: 100,000 of them.
+    text = " ".join(f"{i:032x}" for i in range(100_000))
+    started = time.monotonic()
+    got = secrets.redact_secrets(_docs(spark, [(1, text)])).first().text
+    assert got == " ".join(["[REDACTED]"] * 100_000)
+    assert time.monotonic() - started < 60
+
+
 def test_url_rules_and_listed_hosts(spark):
     urls = ["https://a.example.com/en/1", "https://B.com/x?y", "http://x.net/es/", "http://spam.org/a", "http://fine.org", None, "no address"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
