@@ -273,6 +273,39 @@ def test_main_text_keeps_short_and_linked_lines_between_long_ones():
     assert page_text.main_text(f"<article>{text}</article>{menu}<article>Short</article>") == whole + " Short"
 
 
+LONG_LINE = " ".join(["A long line of the text."] * 5)
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<div class='layout has-sidebar'><article><p>{LONG_LINE}</article></div>", LONG_LINE),
+        (f"<article><section id=cookies><h2 id=related-work>Related</h2><p>{LONG_LINE}</section></article>", f"Related {LONG_LINE}"),
+        (f"<div>Site</div><div>Tagline</div><div><h1>T</h1><p>{LONG_LINE}<p>a<p>b<p>c<p>d</div><div>Copyright</div>", f"T {LONG_LINE} a b c d"),
+        (f"<form><div class=sidebar-page><div class=sidebar>side</div><p>{LONG_LINE}</div></form>", LONG_LINE),
+        (f"<article><p>{LONG_LINE}</article><div id=comments><article>{LONG_LINE * 9}</article></div>", LONG_LINE),
+        ("<p>H<img>el<big>l</big>o 3 < 4 &lt;b&gt;<script>'</p>'</script>", "Hello 3 < 4 <b>"),
+        ("<p title='>never closed>Some text<p>more", "never closed>Some text more"),
+    ],
+)
+def test_main_text_of_usual_layouts(page, text):
+    assert page_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<div class=ad>x", "<p>x", "<", "</", "<div", "<b a='", "<b a='>", "<script>", "<!--", "</div>", "<a href=x>"])
+def test_unclosed_markup_takes_linear_time(part):
+    started = time.monotonic()
+    page_text.main_text(part * 100_000 + ">")
+    assert time.monotonic() - started < 20
+
+
+def test_main_text_of_null_and_repeated_pages(spark):
+    pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>x</p>"), (3, "<p>x</p>")], "text int, html string")
+    assert sorted(r.text for r in page_text.extract_main_text(pages.withColumnRenamed("text", "page_id")).collect()) == ["", "", "x", "x"]
+    assert page_text.extract_main_text(pages).columns == ["html", "text"]
+    assert page_text.extract_main_text(pages.limit(0)).collect() == []
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     benchmark = spark.createDataFrame([], "item_id string, text string")
