@@ -357,7 +357,7 @@ def resumable_report_batch(spark, tables_dir, output_root):
 
 def incremental_minmax_merge(spark, tables_dir, cutoff=INC.DEFAULT_CUTOFF, store_dir=None):
     """Build the stored range table up to `cutoff` (if new) and merge the files that came after."""
-    lines = INC.with_arrival(trades(spark, tables_dir), trade_files(spark, tables_dir))
+    lines = parse_trade_lines(INC.with_arrival(trade_lines(spark, tables_dir), trade_files(spark, tables_dir)))
     store = VersionedTable(spark, store_dir or scratch_dir(spark, "minmax-store"), INC.MINMAX_KEYS)
     if not store.live_versions():
         INC.build_minmax_store(store, lines, cutoff)
@@ -368,7 +368,7 @@ def incremental_minmax_merge(spark, tables_dir, cutoff=INC.DEFAULT_CUTOFF, store
 
 def incremental_year_count_merge(spark, tables_dir, cutoff=INC.DEFAULT_CUTOFF, store_dir=None):
     """Build stored per-year counts up to `cutoff` (if new) and add files not yet included."""
-    lines = INC.with_arrival(trades(spark, tables_dir), trade_files(spark, tables_dir))
+    lines = parse_trade_lines(INC.with_arrival(trade_lines(spark, tables_dir), trade_files(spark, tables_dir)))
     store = VersionedTable(spark, store_dir or scratch_dir(spark, "year-count-store"), INC.COUNT_STATE_KEYS)
     if not store.live_versions():
         INC.build_year_count_store(store, lines, cutoff)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercator.operators import admission as A
-from mercator.operators.aggregates import count_by, minmax_by
+from mercator.operators.aggregates import minmax_by
+from mercator.sinks.intermediate import computed_once
 from mercator.sinks.versioned import VersionedTable
 
 DEFAULT_CUTOFF = datetime(2018, 7, 1, tzinfo=timezone.utc)
@@ -63,49 +64,50 @@ def merge_minmax(store: VersionedTable, new_lines: DataFrame) -> bool:
         | ~F.col("min_value").eqNullSafe(F.col("__old_min"))
         | ~F.col("max_value").eqNullSafe(F.col("__old_max"))
     ).select(*MINMAX_KEYS, "min_value", "max_value")
+    changed = computed_once(changed, "changed-ranges")
     if changed.isEmpty():
         return False
     return store.append(changed)
 
 
-def _year_counts(lines: DataFrame) -> DataFrame:
-    return count_by(lines.filter(A.admits_year_count()), "year")
+def _file_year_counts(lines: DataFrame) -> DataFrame:
+    """Admitted lines of each file and year, and one row without year for a file's other lines."""
+    year = F.when(A.admits_year_count(), F.col("year")).alias("year")
+    return computed_once(lines.groupBy("file_id", year).agg(F.count(F.lit(1)).alias("n_transactions")), "file-years")
 
 
-def build_year_count_store(store: VersionedTable, lines: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> None:
-    """Store per-year counts of the lines that arrived by the cutoff, with the files they include."""
-    early = lines.filter(arrived_by(cutoff))
-    counts = _year_counts(early).select(
-        F.lit("count").alias("kind"), "year", F.lit(None).cast("long").alias("file_id"), "n_transactions"
-    )
-    included = early.select("file_id").distinct().select(
+def _state_rows(counts: DataFrame, counted: DataFrame) -> DataFrame:
+    """Rows of the stored state: `counts` per year, and the files that `counted` covers."""
+    per_year = counts.select(F.lit("count").alias("kind"), "year", F.lit(None).cast("long").alias("file_id"), "n_transactions")
+    files = counted.select("file_id").distinct().select(
         F.lit("file").alias("kind"), F.lit(None).cast("string").alias("year"), "file_id",
         F.lit(None).cast("long").alias("n_transactions"),
     )
-    store.append(counts.unionByName(included))
+    return per_year.unionByName(files)
+
+
+def _year_counts(counted: DataFrame) -> DataFrame:
+    return counted.filter(F.col("year").isNotNull()).groupBy("year").agg(F.sum("n_transactions").alias("n_transactions"))
+
+
+def build_year_count_store(store: VersionedTable, lines: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> None:
+    """Store per-year counts of the lines that arrived by the cutoff, with the files they include."""
+    counted = _file_year_counts(lines.filter(arrived_by(cutoff)))
+    store.append(_state_rows(_year_counts(counted), counted))
 
 
 def merge_year_counts(store: VersionedTable, new_lines: DataFrame) -> bool:
     """Add lines of files not yet included; the counts and the file list commit together."""
     state = store.read(COUNT_STATE_SCHEMA)
     included = state.filter(F.col("kind") == "file").select("file_id")
-    fresh = new_lines.join(included, "file_id", "left_anti")
-    added = _year_counts(fresh).alias("n")
-    current = state.filter(F.col("kind") == "count").select("year", "n_transactions").alias("o")
-    changed = added.join(current, "year", "left").select(
-        F.lit("count").alias("kind"),
-        "year",
-        F.lit(None).cast("long").alias("file_id"),
-        (F.col("n.n_transactions") + F.coalesce(F.col("o.n_transactions"), F.lit(0))).alias("n_transactions"),
-    )
-    new_files = fresh.select("file_id").distinct().select(
-        F.lit("file").alias("kind"), F.lit(None).cast("string").alias("year"), "file_id",
-        F.lit(None).cast("long").alias("n_transactions"),
-    )
-    update = changed.unionByName(new_files)
-    if update.isEmpty():
+    counted = _file_year_counts(new_lines.join(included, "file_id", "left_anti"))
+    if counted.isEmpty():
         return False
-    return store.append(update)
+    current = state.filter(F.col("kind") == "count").select("year", F.col("n_transactions").alias("known"))
+    changed = _year_counts(counted).join(current, "year", "left").select(
+        "year", (F.col("n_transactions") + F.coalesce("known", F.lit(0))).alias("n_transactions")
+    )
+    return store.append(_state_rows(changed, counted))
 
 
 def stored_year_counts(store: VersionedTable) -> DataFrame:

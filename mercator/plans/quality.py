@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mercator.operators import admission as A
 from mercator.operators.prefix import exclusive_running_max
+from mercator.sinks.intermediate import computed_once
 
 # The nine default reports, in report order, with their admission rules.
 AUDIT_COLUMNS = {
@@ -49,11 +50,16 @@ def rejected_line_quarantine(
 ) -> DataFrame:
     """Rejected lines with the first failing rule; passing lines form the typed clean table."""
     routed = route_lines(trades)
+    if quarantine_output or clean_output:
+        # Parsed once for both tables; a line is only kept where it is needed.
+        line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+        routed = computed_once(routed.select("line_id", "file_id", "reason", line, "country", "year_int", "trade_value"), "routed-lines")
     quarantine = quarantine_of(routed)
-    if quarantine_output:
-        quarantine.write.mode("errorifexists").parquet(quarantine_output)
     if clean_output:
         clean_of(routed).write.mode("errorifexists").parquet(clean_output)
+    if quarantine_output:
+        quarantine.write.mode("errorifexists").parquet(quarantine_output)
+        return trades.sparkSession.read.schema(quarantine.schema).parquet(quarantine_output)
     return quarantine
 
 
@@ -94,19 +100,16 @@ def late_line_counts(trades: DataFrame, files: DataFrame) -> DataFrame:
     instants, computed with a range-partitioned prefix scan.
     """
     known = files.filter(F.col("arrived_at").isNotNull()).select("file_id", "arrived_at")
-    with_lines = trades.groupBy("file_id").agg(F.count(F.lit(1)).alias("__lines")).join(known, "file_id")
-    per_year = (
-        trades.filter(A.admits_country_year_minmax())
-        .select("file_id", A.year_int().alias("year"))
-        .groupBy("file_id", "year")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .join(known, "file_id")
-    )
+    # One row for each file and usable year, and one for a file's other lines.
+    usable = F.when(A.admits_country_year_minmax(), A.year_int()).alias("year")
+    counted = computed_once(trades.groupBy("file_id", usable).agg(F.count(F.lit(1)).alias("c")), "file-years").join(known, "file_id")
+    with_lines = counted.select("file_id", "arrived_at").distinct()
+    per_year = counted.filter(F.col("year").isNotNull())
     per_instant = per_year.groupBy("arrived_at").agg(F.max("year").alias("instant_max"))
     seen = exclusive_running_max(per_instant, "arrived_at", "instant_max", "seen_max").select(
         "arrived_at", "seen_max"
     )
-    counted = (
+    late = (
         per_year.join(seen, "arrived_at")
         .groupBy("file_id")
         .agg(
@@ -114,7 +117,7 @@ def late_line_counts(trades: DataFrame, files: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("year") < F.col("seen_max"), F.col("c")).otherwise(0)).alias("n_late"),
         )
     )
-    return with_lines.join(counted, "file_id", "left").select(
+    return with_lines.join(late, "file_id", "left").select(
         "file_id",
         "arrived_at",
         F.coalesce("n_used", F.lit(0)).cast("long").alias("n_used"),

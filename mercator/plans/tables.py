@@ -28,13 +28,14 @@ def ingest(trades: DataFrame, files: DataFrame, output: str | None = None) -> Da
     """Every line with its ten positional fields, field count and file arrival time.
 
     `files` holds one row per file_id; a left join keeps lines of unknown
-    files. When `output` is given the typed table is stored as Parquet.
+    files. When `output` is given the typed table is stored as Parquet and read back.
     """
     result = trades.join(files.select("file_id", "arrived_at"), "file_id", "left").select(
         "line_id", "file_id", "arrived_at", "n_fields", *FIELD_NAMES
     )
     if output:
         result.write.mode("errorifexists").parquet(output)
+        return trades.sparkSession.read.schema(result.schema).parquet(output)
     return result
 
 
@@ -238,11 +239,9 @@ def country_spelling_variants(trades: DataFrame) -> DataFrame:
         A.country_count_key().alias("country_key"), F.col("country").alias("spelling")
     )
     spellings = count_by(keyed.filter(F.col("country_key") != ""), "country_key", "spelling")
-    n_spellings = spellings.groupBy("country_key").agg(F.count(F.lit(1)).alias("__k"))
-    return (
-        spellings.join(n_spellings.filter(F.col("__k") >= 2), "country_key")
-        .select("country_key", "spelling", F.col("n_transactions").alias("n_lines"))
-    )
+    # A country has few spellings, so its window is small.
+    known = F.count(F.lit(1)).over(Window.partitionBy("country_key"))
+    return spellings.select("country_key", "spelling", F.col("n_transactions").alias("n_lines"), known.alias("__k")).filter("__k >= 2").drop("__k")
 
 
 def deduplicated_year_counts(trades: DataFrame) -> DataFrame:

@@ -1,9 +1,17 @@
 """Physical plans: JVM-side expressions, partial aggregation, positions without one task."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercator import jobs
 from mercator.operators.ordering import with_global_position
+from mercator.plans import incremental as INC
+from mercator.plans import quality as Q
+from mercator.plans import reports as R
+from mercator.plans import tables as TB
+from mercator.sinks.versioned import VersionedTable
+from mercator.sources import parse_trade_lines
+from tests.fixtures import DIRTY_LINES, lines_frame
 
 
 def plan(df):
@@ -11,9 +19,9 @@ def plan(df):
 
 
 def test_reports_have_no_python_and_aggregate_before_the_shuffle(spark, data_dir):
-    tables = f"{data_dir}/sf0.001"
-    for job in (jobs.year_count_report, jobs.country_year_minmax_report, jobs.country_year_mean_report):
-        text = plan(job(spark, tables))
+    trades = jobs.trades(spark, f"{data_dir}/sf0.001")
+    for report in (R.year_count_report, R.country_year_minmax_report, R.country_year_mean_report):
+        text = plan(report(trades))
         assert "Python" not in text and "BatchEvalPython" not in text
         first_agg = text.rfind("HashAggregate")
         assert "partial_" in text[first_agg:]
@@ -35,9 +43,7 @@ def test_global_position_equals_row_number(spark):
 def test_a_hot_country_is_combined_before_the_shuffle(spark):
     import re
 
-    from mercator.plans import reports as R
-    from mercator.sources import parse_trade_lines
-    from tests.fixtures import lines_frame, record
+    from tests.fixtures import record
 
     # Made-up input: one country holds about a third of 30,000 lines.
     lines = [record(country="Brazil" if i % 3 == 0 else f"C{i % 50}", year=str(1990 + i % 7), value=str(i))
@@ -53,3 +59,50 @@ def test_a_hot_country_is_combined_before_the_shuffle(spark):
     input_rows, partial_rows, report_rows = sorted(shuffled, reverse=True)
     assert input_rows == 30000 and report_rows == len(rows)
     assert partial_rows <= 6 * len(rows)
+
+
+def _merged_counts(trades, files, folder):
+    store = VersionedTable(trades.sparkSession, f"{folder}/store", INC.COUNT_STATE_KEYS)
+    INC.merge_year_counts(store, trades)
+    return INC.stored_year_counts(store)
+
+
+def _merged_ranges(trades, files, folder):
+    store = VersionedTable(trades.sparkSession, f"{folder}/store", INC.MINMAX_KEYS)
+    INC.merge_minmax(store, trades)
+    return store.read(INC.MINMAX_SCHEMA)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda trades, files, out: R.country_count_report(trades, output=f"{out}/a"),
+        lambda trades, files, out: R.year_count_report(trades, output=f"{out}/a"),
+        lambda trades, files, out: R.category_count_report(trades, output=f"{out}/a"),
+        lambda trades, files, out: R.flow_count_report(trades, output=f"{out}/a"),
+        lambda trades, files, out: R.country_year_mean_report(trades, output=f"{out}/a"),
+        lambda trades, files, out: R.country_year_range_report(trades, output=f"{out}/a"),
+        lambda trades, files, out: R.country_flow_year_mean_report(trades, output=f"{out}/a"),
+        lambda trades, files, out: R.country_year_max_sorted_report(trades, output=f"{out}/a", yearly_output=f"{out}/b"),
+        lambda trades, files, out: R.country_year_minmax_report(trades, output=f"{out}/a"),
+        lambda trades, files, out: TB.ingest(trades, files, f"{out}/a"),
+        lambda trades, files, out: Q.rejected_line_quarantine(trades, f"{out}/a", f"{out}/b"),
+        lambda trades, files, out: Q.late_line_counts(trades, files),
+        lambda trades, files, out: TB.country_spelling_variants(trades),
+        _merged_counts,
+        _merged_ranges,
+    ],
+)
+def test_lines_are_read_once(spark, scratch, job):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = lines_frame(spark, DIRTY_LINES)
+    trades = parse_trade_lines(lines.mapInArrow(seen, lines.schema))
+    files = spark.sql("select 1L as file_id, timestamp'2018-01-01' as arrived_at")
+    assert job(trades, files, scratch).collect() is not None
+    assert read.value == len(DIRTY_LINES)
