@@ -1,8 +1,8 @@
 """Runnable jobs over a tables folder.
 
 Each job takes a SparkSession and the folder holding the stored tables
-(`trade_lines.parquet`, `trade_files.parquet`, `report_lines.parquet`,
-`report_requests.parquet`) and returns the job's DataFrame. Jobs that write
+(`trade_lines.parquet`, `trade_files.parquet`, `delivery_notes.parquet`, `report_lines.parquet`,
+`report_requests.parquet`), or the path of text files, and returns the job's DataFrame. Jobs that write
 reports take an optional output folder; without it they write to a fresh folder under the work folder.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercator.operators import admission as A
 from mercator.plans import batch as BT
+from mercator.plans import completeness, delivered, records, shares, unit_values
 from mercator.plans import incremental as INC
 from mercator.plans import ingest as IN
 from mercator.plans import quality as QL
@@ -22,7 +23,7 @@ from mercator.plans import statistics as ST
 from mercator.plans import tables as TB
 from mercator.session import scratch_dir, work_dir
 from mercator.sinks.versioned import VersionedTable
-from mercator.sources.tables import report_lines, report_requests, trade_files, trade_lines
+from mercator.sources.tables import delivery_notes, report_lines, report_requests, trade_files, trade_lines
 from mercator.sources.trade_text import parse_trade_lines
 
 
@@ -84,6 +85,22 @@ def country_year_minmax_report(spark, tables_dir, output=None):
     return R.country_year_minmax_report(trades(spark, tables_dir), output or scratch_dir(spark, "country_year_minmax_report"))
 
 
+# ---------------------------------------------------------------- text files
+
+
+def delivered_text_reports(
+    spark, text_path, output_root=None, reports=BT.REPORTS, country=A.DEFAULT_COUNTRY, year=A.DEFAULT_YEAR, flow=A.DEFAULT_FLOW
+):
+    """The nine reports, or some, straight from delivered text files, each written to its own folder."""
+    root = output_root or scratch_dir(spark, "text-reports")
+    return delivered.delivered_text_reports(spark, text_path, root, reports, country, year, flow)
+
+
+def sort_stored_maxima(spark, report_path, output=None):
+    """A stored folder of 'year<TAB>max' lines, highest first."""
+    return delivered.sort_stored_maxima(spark, report_path, output)
+
+
 # ---------------------------------------------------------------- cleaning views
 
 
@@ -231,6 +248,35 @@ def top_commodities_by_country(spark, tables_dir, k=5):
     return TB.top_commodities_by_country(trades(spark, tables_dir), k)
 
 
+def category_value_share(spark, tables_dir):
+    """Each category's value and share of the country's total per (trimmed lower country, raw year)."""
+    return shares.category_value_share(trades(spark, tables_dir))
+
+
+def revealed_comparative_advantage(spark, tables_dir):
+    """How specialised a country's exports are in each category, against all countries' in the same year."""
+    return shares.revealed_comparative_advantage(trades(spark, tables_dir))
+
+
+def unit_value_outliers(spark, tables_dir, factor=unit_values.DEFAULT_FACTOR):
+    """Lines whose price per kilogram is far from their commodity's median."""
+    return unit_values.unit_value_outliers(trades(spark, tables_dir), factor)
+
+
+def missing_weight_estimates(spark, tables_dir):
+    """Weights of lines delivered without one, from their commodity's median price per kilogram."""
+    return unit_values.missing_weight_estimates(trades(spark, tables_dir))
+
+
+def current_trade_records(spark, tables_dir, store_dir=None):
+    """The latest delivered version of every record; built as a table that later deliveries merge into."""
+    store = VersionedTable(spark, store_dir or scratch_dir(spark, "records-store"), records.RECORD_KEYS)
+    lines = INC.with_arrival(trade_lines(spark, tables_dir), trade_files(spark, tables_dir))
+    if not store.live_versions():
+        records.merge_records(store, parse_trade_lines(lines))
+    return records.current_records(store)
+
+
 # ---------------------------------------------------------------- stored reports and rendering
 
 
@@ -335,6 +381,13 @@ def file_quality_summary(spark, tables_dir):
     return QL.file_quality_summary(trades(spark, tables_dir), trade_files(spark, tables_dir))
 
 
+def delivery_completeness(spark, tables_dir):
+    """Per delivery: lines received, lines announced, and how many are missing."""
+    return completeness.delivery_completeness(
+        trade_lines(spark, tables_dir, balance=False), trade_files(spark, tables_dir), delivery_notes(spark, tables_dir)
+    )
+
+
 def late_line_counts(spark, tables_dir):
     """Per file with a known arrival: usable lines, and those older than years already delivered."""
     work_dir(spark)

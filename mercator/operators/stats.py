@@ -1,29 +1,28 @@
 """Per-group statistics that do not collect a group into one task.
 
 A single country can hold a large share of all lines, so exact order
-statistics cannot rely on a window or a collected list per group. Groups are
-first split by size: groups up to a bound are handled whole (Spark's exact
-`median`, or clipping passes in pandas per hash bucket), and the few groups
-above it take distributed paths. The exact median then ranks values with a
-global range sort: the sort splits a hot group over many partitions,
-per-partition counts give every block its rank offset, and only the one or
-two middle rows per group are picked out. Clipping runs pass by pass as
-Spark aggregates over the values joined to the still-running groups.
+statistics cannot rely on a window or a collected list per group. The exact
+median is selected by counting values in ever narrower ranges. Clipping handles
+groups up to a bound whole, in pandas per hash bucket, and larger ones pass by
+pass as Spark aggregates over the values joined to the still-running groups.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercator.session import work_dir
+from mercator.sinks.intermediate import computed_once
 
-# Groups whose middle rows are fetched with a broadcast join when there are
-# at most this many of them (two rows per group); above it a shuffle join.
-MAX_BROADCAST_TARGETS = 2_000_000
+# Ranges that the values of a group are counted in at once.
+MEDIAN_BINS = 1 << 14
 
-# Largest group handled inside one task (exact median aggregate, or the
-# clipping loop in pandas). Larger groups take the distributed paths.
+# Largest group whose clipping loop runs inside one task. Larger groups take
+# the distributed path.
 SMALL_GROUP_LIMIT = 1_000_000
 
 
@@ -53,61 +52,66 @@ def split_by_group_size(
     return df.join(large_keys, keys, "left_anti"), df.join(large_keys, keys, "left_semi")
 
 
-def exact_median_by(df: DataFrame, keys: list[str], value: str, small_group_limit: int = SMALL_GROUP_LIMIT) -> DataFrame:
+def exact_median_by(df: DataFrame, keys: list[str], value: str, bins: int = MEDIAN_BINS) -> DataFrame:
     """Exact median of `value` per key, NaN ignored: (keys..., n_values, median_value).
 
     Groups whose values are all NaN get n_values 0 and a NULL median. The
-    median of an even count is the mean of the two middle values. Groups of
-    at most `small_group_limit` values use Spark's exact `median` aggregate
-    (bounded memory per group); larger groups are ranked by a range sort.
-    """
-    groups = df.groupBy(*keys).agg(
-        F.count(F.when(~F.isnan(value), F.col(value))).alias("n_values")
-    ).cache()
-    vals = df.select(*keys, F.col(value).alias("__v")).filter(finite_or_nan_free(F.col("__v"), False))
-    small, large = split_by_group_size(
-        vals, keys, small_group_limit, groups.withColumnRenamed("n_values", "__size")
-    )
-    middles = small.groupBy(*keys).agg(F.median("__v").alias("median_value"))
-    if large is not None:
-        middles = middles.unionByName(_ranked_median(large, keys))
-    return groups.join(middles, keys, "left").select(*keys, "n_values", "median_value")
-
+    median of an even count is the mean of the two middle values.
 
-def _ranked_median(vals: DataFrame, keys: list[str]) -> DataFrame:
-    """Median per key of column `__v` through a global range sort (for hot groups)."""
-    # Range sort on (keys, value): partitions hold contiguous runs, a hot key
-    # spans several partitions. The checkpoint fixes partition contents so the
-    # block counts and the row numbers below describe the same rows.
-    work_dir(vals.sparkSession)
-    ordered = vals.repartitionByRange(*keys, "__v").sortWithinPartitions(*keys, "__v").checkpoint(eager=True)
-    numbered = ordered.withColumns(
-        {"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()}
-    )
-    # One row per (partition, key) block: at most partitions + keys rows.
-    blocks = numbered.groupBy("__pid", *keys).agg(
-        F.count(F.lit(1)).alias("__cnt"), F.min("__mid").alias("__first")
-    )
-    by_key = Window.partitionBy(*keys)
-    blocks = blocks.withColumns(
-        {
-            "__before": F.coalesce(
-                F.sum("__cnt").over(by_key.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-            "__n": F.sum("__cnt").over(by_key),
-        }
-    )
-    lo = F.floor((F.col("__n") + 1) / 2)
-    hi = F.floor(F.col("__n") / 2) + 1
-    targets = (
-        blocks.withColumn("__r", F.explode(F.array_distinct(F.array(lo, hi))))
-        .filter((F.col("__r") > F.col("__before")) & (F.col("__r") <= F.col("__before") + F.col("__cnt")))
-        .select((F.col("__first") + F.col("__r") - F.col("__before") - 1).alias("__mid"))
+    Values are counted by range, the range that holds the middle is cut into
+    `bins` again, and so on until its values are all equal. Each pass combines
+    the counts before the shuffle, so a group of any size costs no task more
+    than `bins` rows, and only values in the range that is left are read again.
+    """
+    v = F.col(value).cast("double")
+    # Orders of magnitude first; infinities are ranges of their own.
+    size = F.signum("__v") * F.log1p(F.abs("__v"))
+    first = F.when(F.abs("__v") == F.lit(float("inf")), F.signum("__v") * bins).otherwise(F.floor(size * (bins / 2 / 710)))
+    values = df.select(*keys, F.when(~F.isnan(v), v).alias("__v"))
+    counted = values.groupBy(*keys, first.cast("long").alias("__bin")).agg(*_counted())
+    totals = computed_once(counted, "value-ranges")
+    groups = totals.groupBy(*keys).agg(F.sum("__n").alias("n_values"))
+    low, high = F.expr("(n_values + 1) div 2"), F.expr("n_values div 2 + 1")
+    wanted = groups.filter("n_values > 0").select(*keys, low.alias("__low"), high.alias("__high"))
+    found = []
+    while True:
+        step = computed_once(_middle_ranges(totals, wanted, keys), "middle-ranges")
+        found.append(step.filter("__median is not null").select(*keys, F.col("__median").alias("median_value")))
+        wanted = step.filter("__median is null").drop("__median")
+        if wanted.isEmpty():
+            break
+        inside = [values[k].eqNullSafe(wanted[k]) for k in keys] + [F.col("__v").between(F.col("__from"), F.col("__to"))]
+        left = values.join(wanted, reduce(and_, inside)).select(*(values[k] for k in keys), "__v", "__from", "__to")
+        values = computed_once(left, "middle-values")
+        within = (F.col("__v") / 2 - F.col("__from") / 2) / (F.col("__to") / 2 - F.col("__from") / 2)
+        totals = values.groupBy(*keys, F.floor(within * bins).alias("__bin")).agg(*_counted())
+        values = values.select(*keys, "__v")
+        wanted = wanted.select(*keys, "__low", "__high")
+    medians = reduce(DataFrame.unionByName, found)
+    matched = reduce(and_, (groups[k].eqNullSafe(medians[k]) for k in keys))
+    return groups.join(medians, matched, "left").select(*(groups[k] for k in keys), "n_values", "median_value")
+
+
+def _counted() -> list[Column]:
+    return [F.count("__v").alias("__n"), F.min("__v").alias("__from"), F.max("__v").alias("__to")]
+
+
+def _middle_ranges(totals: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The median of each key, or the range (__from, __to) that holds both middle values and their ranks in it."""
+    before = F.sum("__n").over(Window.partitionBy(*keys).orderBy("__bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("__n")
+    placed = totals.filter("__n > 0").withColumn("__before", before)
+    matched = reduce(and_, (placed[k].eqNullSafe(wanted[k]) for k in keys))
+    near = placed.join(wanted, matched).select(*(placed[k] for k in keys), "__n", "__from", "__to", "__before", "__low", "__high")
+    near = near.filter("__before < __high and __before + __n >= __low")
+    merged = near.groupBy(*keys).agg(
+        F.count("*").alias("__ranges"), F.min("__from").alias("__from"), F.max("__to").alias("__to"),
+        F.min("__before").alias("__before"), F.first("__low").alias("__low"), F.first("__high").alias("__high"),
+        # Middle values in different ranges are the end of one and the start of the next.
+        F.min("__to").alias("__end"), F.max("__from").alias("__start"),
     )
-    if targets.count() <= MAX_BROADCAST_TARGETS:
-        targets = F.broadcast(targets)
-    return numbered.join(targets, "__mid").groupBy(*keys).agg(F.avg("__v").alias("median_value"))
+    median = F.when(F.col("__ranges") > 1, F.col("__end") / 2 + F.col("__start") / 2).when(F.col("__from") == F.col("__to"), F.col("__from"))
+    ranks = [(F.col(r) - F.col("__before")).alias(r) for r in ("__low", "__high")]
+    return merged.select(*keys, "__from", "__to", *ranks, median.alias("__median"))
 
 
 def approx_median_by(df: DataFrame, keys: list[str], value: str, accuracy: int = 10_000) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each constant states, in plain SQL, what the job of the same name returns.
 The tests run both and compare the rows. Views are named after the tables:
-`trade_lines`, `trade_files`, `report_lines`, `report_requests`.
+`trade_lines`, `trade_files`, `delivery_notes`, `report_lines`, `report_requests`.
 
 DuckDB differs from the JVM in a few string and number rules, which the
 prelude pins down: lower-casing of the dotted capital I keeps the dot (as the
@@ -413,3 +413,61 @@ FILE_ARRIVAL_LAG = _with(
     f" datediff('day', make_date(r.year, 12, 31), (f.arrived_at AT TIME ZONE 'UTC')::DATE) END)::INTEGER AS lag_days"
     f" FROM r JOIN f USING (file_id) WHERE r.rk = 1"
 )
+
+_RECORD = f"{NOT_HEADER} AND n_fields >= 10 AND v IS NOT NULL"
+
+CURRENT_TRADE_RECORDS = _with(
+    f", r AS (SELECT {jlower(jtrim('country'))} AS country_key, year, comm_code, {jlower(jtrim('flow'))} AS flow_key, line_id, v, arrived_at"
+    f" FROM trades LEFT JOIN (SELECT DISTINCT file_id, arrived_at FROM trade_files) USING (file_id)"
+    f" WHERE {_RECORD} AND country <> '' AND year <> '' AND comm_code <> '' AND flow <> '' AND trade_usd <> '')"
+    f" SELECT country_key, year, comm_code, flow_key, line_id, v AS trade_value,"
+    f" count(*) OVER (PARTITION BY country_key, year, comm_code, flow_key) AS n_versions FROM r"
+    f" QUALIFY row_number() OVER (PARTITION BY country_key, year, comm_code, flow_key ORDER BY arrived_at DESC NULLS LAST, line_id DESC) = 1"
+)
+
+
+def _positive(x: str) -> str:
+    return f"({x} > 0 AND isfinite({x}))"
+
+
+_PRICED = f""", used AS (
+  SELECT line_id, comm_code, v, {jtrim('weight_kg')} = '' AS missing, {jdouble('weight_kg')} AS w
+  FROM trades WHERE {_RECORD} AND comm_code <> '' AND {_positive('v')}),
+priced AS (
+  SELECT * FROM (SELECT line_id, comm_code, v / w AS unit_value FROM used WHERE {_positive('w')}) WHERE {_positive('unit_value')}),
+medians AS (SELECT comm_code, median(unit_value) AS m FROM priced GROUP BY 1)"""
+
+UNIT_VALUE_OUTLIERS = _with(
+    f"{_PRICED} SELECT line_id, comm_code, unit_value, m AS median_unit_value, unit_value / m AS ratio"
+    f" FROM priced JOIN medians USING (comm_code) WHERE unit_value / m > 10 OR unit_value / m < 0.1"
+)
+
+MISSING_WEIGHT_ESTIMATES = _with(
+    f"{_PRICED} SELECT line_id, comm_code, v AS trade_value, m AS unit_value, v / m AS estimated_weight_kg"
+    f" FROM used LEFT JOIN medians USING (comm_code) WHERE missing"
+)
+
+_CATEGORY_BASE = f"{_RECORD} AND isfinite(v) AND country <> '' AND year <> '' AND trade_usd <> '' AND category <> ''"
+
+CATEGORY_VALUE_SHARE = _with(
+    f", c AS (SELECT {jlower(jtrim('country'))} AS country_key, year, category, sum(v) AS category_value"
+    f" FROM trades WHERE {_CATEGORY_BASE} GROUP BY 1, 2, 3)"
+    f" SELECT *, category_value / nullif(sum(category_value) OVER (PARTITION BY country_key, year), 0) AS share FROM c"
+)
+
+REVEALED_COMPARATIVE_ADVANTAGE = _with(
+    f", c AS (SELECT {jlower(jtrim('country'))} AS country_key, year, category, sum(v) AS export_value"
+    f" FROM trades WHERE {_CATEGORY_BASE} AND {jlower(jtrim('flow'))} = 'export' GROUP BY 1, 2, 3)"
+    f" SELECT *, (export_value / nullif(sum(export_value) OVER (PARTITION BY country_key, year), 0))"
+    f" / (nullif(sum(export_value) OVER (PARTITION BY year, category), 0) / nullif(sum(export_value) OVER (PARTITION BY year), 0)) AS rca FROM c"
+)
+
+DELIVERY_COMPLETENESS = """WITH ids AS (
+  SELECT file_id FROM trade_lines UNION SELECT file_id FROM trade_files UNION SELECT file_id FROM delivery_notes),
+received AS (SELECT file_id, count(*) AS n FROM trade_lines GROUP BY 1),
+announced AS (
+  SELECT file_id, announced_lines FROM delivery_notes WHERE announced_lines IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY sent_at DESC, note_id DESC) = 1)
+SELECT file_id, path, delivered_by, announced_lines, coalesce(n, 0) AS n_lines, announced_lines - coalesce(n, 0) AS missing_lines
+FROM ids LEFT JOIN received USING (file_id) LEFT JOIN announced USING (file_id)
+LEFT JOIN (SELECT DISTINCT file_id, path, delivered_by FROM trade_files) USING (file_id)"""

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 TRADE_LINES = "trade_lines"
 TRADE_FILES = "trade_files"
+DELIVERY_NOTES = "delivery_notes"
 REPORT_LINES = "report_lines"
 REPORT_REQUESTS = "report_requests"
 
@@ -63,6 +64,11 @@ def trade_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TRADE_FILES).dropDuplicates(["file_id"])
 
 
+def delivery_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes in which senders announced how many lines a delivery holds."""
+    return read_table(spark, tables_dir, DELIVERY_NOTES)
+
+
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of stored tab-separated yearly maximum reports."""
     return read_table(spark, tables_dir, REPORT_LINES)

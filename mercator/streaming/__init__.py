@@ -6,6 +6,7 @@ from mercator.streaming.deliveries import (
     FlowCountStream,
     MinMaxStream,
     QuarantineStream,
+    TradeBalanceStream,
     YearCountStream,
     delivered_lines,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "FlowCountStream",
     "MinMaxStream",
     "QuarantineStream",
+    "TradeBalanceStream",
     "YearCountStream",
     "delivered_lines",
 ]

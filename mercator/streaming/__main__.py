@@ -25,10 +25,11 @@ from mercator.streaming.deliveries import (
     FlowCountStream,
     MinMaxStream,
     QuarantineStream,
+    TradeBalanceStream,
     YearCountStream,
 )
 
-STREAMS = ("year_count", "flow_count", "country_count", "minmax", "arrival_day", "quarantine")
+STREAMS = ("year_count", "flow_count", "country_count", "minmax", "trade_balance", "arrival_day", "quarantine")
 
 
 def build(spark: SparkSession, name: str, state: str, tables: str | None, country: str):
@@ -40,6 +41,8 @@ def build(spark: SparkSession, name: str, state: str, tables: str | None, countr
         return CountryCountStream(spark, state, country)
     if name == "minmax":
         return MinMaxStream(spark, state)
+    if name == "trade_balance":
+        return TradeBalanceStream(spark, state)
     if name == "arrival_day":
         if not tables:
             raise SystemExit("arrival_day needs --tables for the file manifest")

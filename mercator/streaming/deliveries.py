@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mercator.functions.text import utc_date
 from mercator.operators import admission as A
 from mercator.plans.quality import clean_of, quarantine_of, route_lines
+from mercator.plans.tables import trade_balance_by_country_year
 from mercator.sinks.versioned import VersionedTable
 from mercator.sources.tables import TRADE_LINES_SCHEMA
 from mercator.sources.trade_text import parse_trade_lines
@@ -100,6 +101,7 @@ YEAR_COUNT_SCHEMA = "year string, n_transactions long"
 FLOW_COUNT_SCHEMA = "flow string, n_transactions long"
 COUNTRY_COUNT_SCHEMA = "country string, n_transactions long"
 MINMAX_SCHEMA = "country string, year int, min_value double, max_value double"
+BALANCE_SCHEMA = "country_key string, year string, export_value double, import_value double, balance double"
 ARRIVAL_SCHEMA = "file_id long, n_lines long, n_used long"
 QUARANTINE_SCHEMA = "line_id long, file_id long, reason string, line string"
 CLEAN_SCHEMA = "line_id long, country string, year int, trade_value double"
@@ -192,6 +194,20 @@ class MinMaxStream(CountStream):
         )
 
 
+class TradeBalanceStream(CountStream):
+    """Export and import totals and their difference per trimmed, lower-cased country and raw year.
+
+    The checkpoint holds both sums as doubles, so NaN and infinities stay in them once they have arrived.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        super().__init__(spark, state_dir, "country_key", BALANCE_SCHEMA)
+        self.table = VersionedTable(spark, f"{self.state_dir}/result", ["country_key", "year"])
+
+    def updates(self, lines: DataFrame) -> DataFrame:
+        return trade_balance_by_country_year(lines)
+
+
 class ArrivalDayStream(CountStream):
     """Lines and usable records per UTC arrival date.
 

@@ -12,7 +12,7 @@ QUERIES = {
     for name in dir(S)
     if name.isupper() and isinstance(getattr(S, name), str) and getattr(S, name).lstrip().upper().startswith(("WITH", "SELECT"))
 }
-TABLES = ["trade_lines", "trade_files", "report_lines", "report_requests"]
+TABLES = ["trade_lines", "trade_files", "delivery_notes", "report_lines", "report_requests"]
 
 
 def _norm(v):

@@ -31,10 +31,10 @@ def groups(values):
     return out
 
 
-@pytest.mark.parametrize("limit", [ST.SMALL_GROUP_LIMIT, 100])
-def test_exact_median_matches_sorting(spark, values, limit):
+@pytest.mark.parametrize("bins", [ST.MEDIAN_BINS, 8])
+def test_exact_median_matches_sorting(spark, values, bins):
     got = {(r.country, r.year): (r.n_values, r.median_value)
-           for r in ST.exact_median_by(values, ["country", "year"], "trade_value", limit).collect()}
+           for r in ST.exact_median_by(values, ["country", "year"], "trade_value", bins).collect()}
     for key, vs in groups(values).items():
         vs = sorted(v for v in vs if not math.isnan(v))
         exp = (len(vs), float(np.median(vs)) if vs else None)
