@@ -13,6 +13,7 @@ from mercator.streaming import (
     FlowCountStream,
     MinMaxStream,
     QuarantineStream,
+    TradeBalanceStream,
     YearCountStream,
 )
 from tests.fixtures import DIRTY_LINES, lines_frame, record
@@ -165,3 +166,21 @@ def test_quarantine_stream_never_rewrites_rows(spark, scratch, monkeypatch):
     job = _run(spark, scratch, QuarantineStream(spark, f"{scratch}/state"))
     assert job.clean.latest_base() == job.quarantine.latest_base() == (0, None)
     assert job.clean_rows().count() + job.result().count() == _all_lines(spark).count()
+
+
+def test_balances_keep_infinities_and_nan_across_restarts(spark, scratch):
+    job, landing = TradeBalanceStream(spark, f"{scratch}/state"), f"{scratch}/landing"
+    deliveries = [
+        [record(value="1.5"), record(value="2", flow=" import"), record("Chile", value="Infinity"), record("Peru", value="NaN")],
+        [record(value="0.25"), record("Chile", value="1", flow="Import"), record("Peru", value="1"), record(value="9", flow="Re-Export")],
+        [record("Chile", value="Infinity", flow="Import")],
+    ]
+    for i, lines in enumerate(deliveries):
+        lines_frame(spark, lines, i, 100 * i).coalesce(1).write.parquet(f"{landing}/{i}")
+        job.start(f"{landing}/*/*.parquet").awaitTermination()
+    got = sorted(map(tuple, job.result().collect()))
+    assert repr(got) == repr([
+        ("brazil", "2016", 1.75, 2.0, -0.25),
+        ("chile", "2016", float("inf"), float("inf"), float("nan")),
+        ("peru", "2016", float("nan"), 0.0, float("nan")),
+    ])
