@@ -12,6 +12,13 @@ from pyspark.sql import types as T
 BATCH_ROWS = 1000
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, or one like it that no column of `df` has."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name = f"_{name}"
+    return name
+
+
 def with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     """The batch with a column added last, in place of any of that name."""
     kept = [n for n in batch.schema.names if n != name]

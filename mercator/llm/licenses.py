@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercator.llm.arrow_maps import free_name
+
 RARE_WORDS = 2
 
 
@@ -104,9 +106,10 @@ def find_licenses(docs: DataFrame, templates: list[Template] = TEMPLATES, text:
         rare |= set(sorted(t.words, key=lambda w: (-weights[w], t.words.index(w)))[:RARE_WORDS])
     known = F.array(*map(F.lit, sorted(rare)))
     # Few texts have any of the rare words; only those are indexed by position.
-    placed = F.transform(F.col("_words"), lambda w, i: F.struct(w.alias("word"), i.alias("at")))
-    hits = F.when(F.arrays_overlap("_words", known), F.filter(placed, lambda h: F.array_contains(known, h["word"])))
-    indexed = docs.withColumn("_words", split).withColumn("_hits", hits)
-    found = F.concat(*(_places(F.col("_hits"), F.col("_words"), t, weights) for t in templates))
-    found = F.when(F.col("_hits").isNotNull(), F.array_sort(found)).otherwise(F.array().cast(f"array<{PLACE}>"))
-    return indexed.withColumns({"n_words": F.size("_words").cast("long"), "licenses": found}).drop("_words", "_hits")
+    words, hit = free_name(docs, "_words"), free_name(docs, "_hits")
+    placed = F.transform(F.col(words), lambda w, i: F.struct(w.alias("word"), i.alias("at")))
+    hits = F.when(F.arrays_overlap(words, known), F.filter(placed, lambda h: F.array_contains(known, h["word"])))
+    indexed = docs.withColumn(words, split).withColumn(hit, hits)
+    found = F.concat(*(_places(F.col(hit), F.col(words), t, weights) for t in templates))
+    found = F.when(F.col(hit).isNotNull(), F.array_sort(found)).otherwise(F.array().cast(f"array<{PLACE}>"))
+    return indexed.withColumns({"n_words": F.size(words).cast("long"), "licenses": found}).drop(words, hit)

@@ -15,7 +15,8 @@ stays the same.
 
 Rows: null and empty texts have no words. Documents shorter than a window lose
 nothing. Rows that share a doc_id count as one document. Rows without doc_id
-are kept whole and not compared. Windows are told apart by 64-bit hashes.
+are kept whole and not compared. Other columns pass through, and those named
+like an output are replaced. Windows are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercator.llm.arrow_maps import map_batches, with_column
+from mercator.llm.arrow_maps import free_name, map_batches, with_column
 from mercator.llm.words import SPACED, Words, joined, mix, word_blocks
 
 WINDOW = 20
@@ -154,11 +155,12 @@ def _first_in_block(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) ->
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, text: str = "text") -> DataFrame:
     """Add `n_words`, `n_removed` and `kept_text`, the words left, joined by single spaces."""
     found = repeated_windows(docs, window, text)
-    joined = docs.join(found.withColumnRenamed("starts", "_starts"), "doc_id", "left")
+    name = free_name(docs, "starts")
+    marked = docs.join(found.withColumnRenamed("starts", name), "doc_id", "left")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         n_words, n_removed, kept = [], [], []
-        lists = batch.column("_starts")
+        lists = batch.column(name)
         for row, words in word_blocks(batch.column(text), SPACED):
             edges = np.zeros(len(words.hashes) + 1, np.int64)
             for t, first in enumerate(words.first[:-1]):
@@ -175,5 +177,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, text: str =
         batch = with_column(with_column(batch, "n_words", pa.array(total)), "n_removed", pa.array(removed))
         return with_column(batch, "kept_text", pa.array(kept, pa.string()))
 
-    return map_batches(joined, cut, {"n_words": T.LongType(), "n_removed": T.LongType(), "kept_text": T.StringType()}).drop("_starts")
+    return map_batches(marked, cut, {"n_words": T.LongType(), "n_removed": T.LongType(), "kept_text": T.StringType()}).drop(name)
 

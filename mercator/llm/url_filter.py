@@ -6,9 +6,11 @@ the listed keys that pass this one by mistake into a third, and so on until a
 filter makes no mistake. The number of filters that a key passes in a row then
 says exactly whether it is listed, without a join over the pages.
 
-Keys are `host-suffix/path-prefix` pairs as rules name them, and hosts. Only
-built-in functions are used. A filter is one row of bits; its size is checked
-against `MOST_BITS`, and a longer list is matched by a join instead.
+Rules are listed by host and start of path. A page asks for all its keys, from
+the longest host and path to the shortest, and the first one listed decides. The
+lists of allowed and of blocked keys, and that of unwanted hosts, are a cascade
+each. Only built-in functions are used. A filter is one row of bits, sent to all
+tasks, so its size is checked: `MOST_BITS` has room for some 50 million keys.
 
 Rows: a null url or one without `://` has an empty host and path, and no rule
 fits it. Repeated rows are judged alike. Other columns pass through, and those
@@ -26,8 +28,8 @@ from mercator.llm.stored import stored
 
 BITS_PER_KEY = 10
 HASHES = 5
-# Largest filter that is sent to every executor (8 MiB).
-MOST_BITS = 1 << 26
+# Largest filter that is sent to every executor (64 MiB).
+MOST_BITS = 1 << 29
 
 
 @dataclass(frozen=True)
@@ -93,24 +95,24 @@ class Cascade:
         columns = "struct<" + ",".join(f"f{i}:array<bigint>" for i in range(len(self.levels))) + ">"
         return spark.createDataFrame([(tuple(bits for _, bits in self.levels),)], f"_filters {columns}")
 
-    def holds(self, key: Column) -> Column:
-        """True for listed keys. A key stops at the first filter that lacks it: at an even one it is not listed."""
+    def holds(self, key: Column, filters: str = "_filters") -> Column:
+        """True for listed keys, by the `filters` column of frame(). A key stops at the first filter that lacks it: at an even one it is not listed."""
         answer = F.lit(len(self.levels) % 2 == 1)
         for level in reversed(range(len(self.levels))):
-            passes = _passes(F.col(f"_filters.f{level}"), key, level, self.levels[level][0])
+            passes = _passes(F.col(f"{filters}.f{level}"), key, level, self.levels[level][0])
             answer = F.when(passes, answer).otherwise(F.lit(level % 2 == 1))
         return answer
 
 
-def build_cascade(universe: DataFrame) -> Cascade | None:
-    """A cascade over the distinct keys of `universe` (key, listed); None if a filter would be too large."""
+def build_cascade(universe: DataFrame) -> Cascade:
+    """A cascade over the distinct keys of `universe` (key, listed). Fails if a filter would be too large to send out."""
     spark = universe.sparkSession
     inside, outside = universe.where("listed").select("key"), universe.where("not listed").select("key")
     levels: list[tuple[int, list[int]]] = []
     while (n := inside.count()) or not levels:
         size = 64 * max(1, -(-n * BITS_PER_KEY // 64))
         if size > MOST_BITS:
-            return None
+            raise ValueError(f"{n} listed keys need a filter of more than {MOST_BITS} bits")
         level = len(levels)
         levels.append((size, _filter_of(inside, level, size)))
         one = Cascade([(size, levels[-1][1])])
@@ -120,13 +122,16 @@ def build_cascade(universe: DataFrame) -> Cascade | None:
     return Cascade(levels)
 
 
-def _rule_of(host: Column, path: Column, rules: list[UrlRule]) -> Column:
-    """The longest rule that fits, as (key, verdict)."""
-    chosen = F.lit(None).cast("struct<rule:string,verdict:string>")
-    for rule in sorted(rules, key=lambda r: (len(r.host), len(r.path))):
-        fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
-        chosen = F.when(fits, F.struct(F.lit(rule.key).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(chosen)
-    return chosen
+def _rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
+    """Keys of all rules that would fit an address, the longest host first and then the longest path."""
+    labels = F.split(host, r"\.")
+    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    starts = F.array(*(F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in sorted(lengths, reverse=True)))
+    return F.flatten(F.transform(suffixes, lambda s: F.transform(F.array_compact(starts), lambda p: F.concat(s, p))))
+
+
+def _with_filters(df: DataFrame, cascade: Cascade, name: str) -> DataFrame:
+    return df.join(F.broadcast(cascade.frame(df.sparkSession).withColumnRenamed("_filters", name)))
 
 
 def filter_urls(pages: DataFrame, rules: list[UrlRule] = RULES, unwanted: list[str] = UNWANTED_HOST_WORDS, url: str = "url") -> DataFrame:
@@ -134,16 +139,30 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule] = RULES, unwanted: list[s
 
     Where no rule fits, the verdict comes from the list of unwanted hosts: those with an unwanted word in their name.
     """
-    host, path = split_url(F.col(url))
-    split = pages.withColumns({"host": host, "path": path})
+    spark, (host, path) = pages.sparkSession, split_url(F.col(url))
+    lengths = sorted({len(r.path) for r in rules})
+    addresses = pages.select(host.alias("host"), path.alias("path"))
+    hosts = addresses.select(F.col("host").alias("key")).distinct()
     words = r"(^|[.-])(" + "|".join(unwanted) + r")([.-]|$)"
-    hosts = stored(pages.select(host.alias("key")).distinct().withColumn("listed", F.col("key").rlike(words)), "hosts")
-    cascade = build_cascade(hosts)
-    if cascade is None:
-        listed = hosts.where("listed").select(F.col("key").alias("host"), F.lit(True).alias("_listed"))
-        judged = split.join(listed, "host", "left").withColumn("_listed", F.coalesce("_listed", F.lit(False)))
-    else:
-        judged = split.join(F.broadcast(cascade.frame(pages.sparkSession))).withColumn("_listed", cascade.holds(F.col("host"))).drop("_filters")
-    judged = judged.withColumn("_rule", _rule_of(F.col("host"), F.col("path"), rules))
-    verdict = F.coalesce("_rule.verdict", F.when(F.col("_listed"), "block").otherwise("allow"))
-    return judged.withColumns({"rule": F.col("_rule.rule"), "verdict": verdict}).drop("_rule", "_listed")
+    unwanted_hosts = build_cascade(stored(hosts.withColumn("listed", F.col("key").rlike(words)), "hosts"))
+    # Every key that some page could be judged by, so that both lists are exact for all pages.
+    keys = addresses.select(F.explode(_rule_keys(F.col("host"), F.col("path"), lengths)).alias("key")).distinct()
+    known = spark.createDataFrame([(r.key, r.verdict) for r in rules], "key string, verdict string")
+    keys = stored(keys.join(known, "key", "left"), "keys")
+    lists = {v: build_cascade(keys.select("key", F.coalesce(F.col("verdict") == v, F.lit(False)).alias("listed"))) for v in ("allow", "block")}
+
+    row, judged = "row", pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
+    judged = _with_filters(judged, unwanted_hosts, "unwanted")
+    for verdict, cascade in lists.items():
+        judged = _with_filters(judged, cascade, verdict)
+    listed = F.transform(
+        _rule_keys(F.col("host"), F.col("path"), lengths),
+        lambda k: F.when(lists["allow"].holds(k, "allow"), F.struct(k.alias("key"), F.lit("allow").alias("verdict"))).when(
+            lists["block"].holds(k, "block"), F.struct(k.alias("key"), F.lit("block").alias("verdict"))
+        ),
+    )
+    judged = judged.withColumn("rule", F.get(F.array_compact(listed), F.lit(0)))
+    otherwise = F.when(unwanted_hosts.holds(F.col("host"), "unwanted"), "block").otherwise("allow")
+    added = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("rule.key"), "verdict": F.coalesce("rule.verdict", otherwise)}
+    kept = [F.col(row)[c].alias(c) for c in pages.columns if c not in added]
+    return judged.select(*kept, *(c.alias(name) for name, c in added.items()))
