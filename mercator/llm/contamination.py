@@ -4,7 +4,8 @@ A window is `window` consecutive words of an item, or the whole item when it
 is shorter. Each block of training texts gets a suffix array of its words,
 cut to the window's length: the word positions, sorted by the words that
 follow. Every suffix of every item is then looked up in it by binary search,
-and neighbouring hits are joined to the longest verbatim matches. A position
+and neighbouring hits are joined to the longest matches: stretches of a text all
+of whose windows stand in the item, with the place there of the first. A position
 whose next words are not all benchmark words cannot match any suffix and is
 left out of the array.
 
@@ -40,7 +41,7 @@ MATCH = "struct<item_id:string,item_word:int,doc_word:int,n_words:int>"
 
 @dataclass(frozen=True)
 class SuffixGroup:
-    """Item suffixes cut to one length: distinct keys, and the places each stands in."""
+    """Item suffixes cut to one length: distinct keys, the items that hold each, and its first place there."""
 
     length: int
     keys: np.ndarray
@@ -77,6 +78,8 @@ def index_items(item_ids: list[str | None], texts: list[str | None], window: int
         at = np.flatnonzero((size == length) & (np.arange(len(ids)) + length <= last))
         keys, which = np.unique(_keys(ids + 1, at, int(length)), return_inverse=True)
         order = np.argsort(which, kind="stable")
+        # One place in each item is enough to find all matches.
+        order = order[np.append(True, (np.diff(which[order]) != 0) | (np.diff(item[at][order]) != 0))[: len(order)]]
         first = np.searchsorted(which[order], np.arange(len(keys) + 1))
         start = np.repeat(ends - counts, counts)[at]
         groups.append(SuffixGroup(int(length), keys, first, item[at][order], (at - start)[order]))
@@ -116,13 +119,12 @@ def search(words: Words, part: BenchmarkPart) -> np.ndarray:
 
 
 def _joined(text, item, item_word, doc_word, length: int) -> np.ndarray:
-    """Windows one word apart in both the item and the text, joined to one match."""
-    shift = doc_word - item_word
-    order = np.lexsort((doc_word, shift, item, text))
-    text, item, item_word, doc_word, shift = (x[order] for x in (text, item, item_word, doc_word, shift))
+    """Windows of one item that follow each other in the text, joined to one match."""
+    order = np.lexsort((doc_word, item, text))
+    text, item, item_word, doc_word = (x[order] for x in (text, item, item_word, doc_word))
     if not len(text):
         return np.zeros((0, 5), np.int64)
-    goes_on = (np.diff(text) == 0) & (np.diff(item) == 0) & (np.diff(shift) == 0) & (np.diff(doc_word) == 1)
+    goes_on = (np.diff(text) == 0) & (np.diff(item) == 0) & (np.diff(doc_word) == 1)
     first = np.flatnonzero(np.append(True, ~goes_on))
     n = np.diff(np.append(first, len(text))) + length - 1
     return np.stack([text[first], item[first], item_word[first], doc_word[first], n], axis=1)

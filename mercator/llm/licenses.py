@@ -5,7 +5,8 @@ words are common, so texts are looked up by the template's rarest ones: the
 corpus gives every template word its inverse document frequency, and the two
 highest are the template's posting. A text's positions of both words are moved
 back by where they stand in the template; a start that both agree on is a
-candidate, and the whole phrase is checked there.
+candidate, and the phrase is checked there word by word. A long phrase may have
+a few words changed; its numbers, which tell versions apart, may not.
 
 Only built-in functions are used. Words are runs of letters and digits, with
 any non-ASCII character among them; case is ignored.
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 from mercator.llm.arrow_maps import free_name
 
 RARE_WORDS = 2
+# Share of a phrase's words that must agree, if it has at least this many.
+LEAST_SHARE = 0.8
+LONG_PHRASE = 10
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,7 @@ TEMPLATES = [
     Template("reserved", "all rights reserved"),
 ]
 
-PLACE = "struct<start:int,label:string,base:boolean>"
+PLACE = "struct<start:int,label:string,base:boolean,share:double>"
 
 
 def text_words(text: Column) -> Column:
@@ -92,13 +96,24 @@ def _places(hits: Column, words: Column, template: Template, weights: dict[str,
     agreed = starts(rare[0])
     for i in rare[1:]:
         agreed = F.array_intersect(agreed, starts(i))
-    whole = F.array(*map(F.lit, phrase))
-    good = F.filter(agreed, lambda s: (s >= 0) & (F.slice(words, F.greatest(s, F.lit(0)) + 1, len(phrase)) == whole))
-    return F.transform(good, lambda s: F.struct(s.alias("start"), F.lit(template.label).alias("label"), F.lit(template.base).alias("base")))
+    numbers = [i for i, w in enumerate(phrase) if w.isdigit()]
+    least = LEAST_SHARE if len(phrase) >= LONG_PHRASE and not template.base else 1.0
+
+    def place(start: Column) -> Column:
+        here = F.slice(words, F.greatest(start, F.lit(0)) + 1, len(phrase))
+        equal = F.zip_with(here, F.array(*map(F.lit, phrase)), lambda w, p: w.eqNullSafe(p))
+        share = F.size(F.filter(equal, lambda e: e)) / len(phrase)
+        kept = (start >= 0) & (share >= least)
+        for i in numbers:
+            kept &= F.get(equal, F.lit(i))
+        found = F.struct(start.alias("start"), F.lit(template.label).alias("label"), F.lit(template.base).alias("base"), share.alias("share"))
+        return F.when(kept, found)
+
+    return F.array_compact(F.transform(agreed, place))
 
 
 def find_licenses(docs: DataFrame, templates: list[Template] = TEMPLATES, text: str = "text") -> DataFrame:
-    """Add `n_words` and `licenses`: start (in words), label and base of every phrase found, in order."""
+    """Add `n_words` and `licenses`: start (in words), label, base and share of equal words of every phrase found, in order."""
     split = F.transform(text_words(F.col(text)), F.lower)
     weights = word_weights(docs.select(split.alias("words")), templates, "words")
     rare = set()

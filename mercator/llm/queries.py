@@ -137,7 +137,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence notices of every document; the score is 1 where a notice was found."""
+    """Licence notices of every document; the score is the share of a notice's words that agree."""
     found = licenses.find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     base = F.filter("licenses", lambda p: p["base"])
 
@@ -152,7 +152,7 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_max(base)["start"].cast("long").alias("last_word"),
         labels(base).alias("base_labels"),
         labels(F.col("licenses")).alias("labels"),
-        (F.size("licenses") > 0).cast("double").alias("score"),
+        F.coalesce(F.array_max("licenses.share"), F.lit(0.0)).alias("score"),
     )
 
 

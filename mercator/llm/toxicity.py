@@ -1,4 +1,8 @@
-"""Toxicity scores from two class-conditional Kneser-Ney word models.
+"""Toxicity scores from two class-conditional word models with a shared backoff.
+
+This takes discounting and backing off from Kneser-Ney smoothing, but is not a
+full Kneser-Ney model: words have no other words as context, since the few
+labelled texts hold most word pairs only once, and the discount is not constant.
 
 One model is counted from documents labelled toxic, one from ordinary ones.
 The class is the history a word is predicted from, and a word counts once for

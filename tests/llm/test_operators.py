@@ -202,6 +202,21 @@ def test_usual_file_headers_are_labelled(spark):
     assert got == {1: {"gpl-3"}, 2: {"mpl-2"}, 3: {"apache-2"}, 4: {"mit"}}
 
 
+def test_long_notices_may_differ_in_words_but_not_in_numbers(spark):
+    gpl = "GNU General Public License as published by the Free Software Foundation, either version {}"
+    docs = _docs(spark, [(1, gpl.format(3)), (2, gpl.format(2)), (3, gpl.format(3).replace("published", "issued")), (4, gpl.format(9)), (5, "under an mit license"), (6, "published"), (7, "published")])
+    got = {r.doc_id: [(p.label, round(p.share, 2)) for p in r.licenses] for r in licenses.find_licenses(docs).collect()}
+    assert got == {1: [("gpl-3", 1.0)], 2: [("gpl-2", 1.0)], 3: [("gpl-3", 0.93)], 4: [], 5: [], 6: [], 7: []}
+
+
+def test_words_repeated_on_both_sides_take_linear_time(spark):
+    docs, benchmark = _docs(spark, [(1, "ha " * 100_000)]), spark.createDataFrame([("a", "ha " * 100_000)], "item_id string, text string")
+    started = time.monotonic()
+    r = contamination.find_benchmark_matches(docs, benchmark).first()
+    assert r.n_hit == 100_000 and [tuple(m) for m in r.matches] == [("a", 0, 0, 100_000)]
+    assert time.monotonic() - started < 30
+
+
 def test_quality_order_never_changes_the_verdict(spark):
     docs = _docs(spark, [*TEXTS, (20, "word&&& " * 30), (21, "A B C\n" * 30)])
     rules = quality.BASE_RULES + quality.STYLE_RULES
