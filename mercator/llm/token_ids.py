@@ -23,14 +23,18 @@ from tokenizers import Tokenizer
 
 from mercator.llm.words import SPACED, span_hashes, text_blocks
 
-# Pieces that a task remembers before it starts afresh (about 150 bytes each).
-REMEMBERED = 1_000_000
+# Pieces that a task remembers before it starts afresh (about 140 bytes each).
+REMEMBERED = 2_000_000
 RECENT_BITS = 20
+JOINED_PIECES = 1000
 
 # Unicode's white space beyond ASCII.
 WIDE_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-_WIDE = [c.encode() for c in WIDE_SPACES]
-_BESIDE_SPACE = re.compile(rb"(?<=[\t-\r ])(?:%s)|(?:%s)(?=[\t-\r ])" % (b"|".join(_WIDE), b"|".join(_WIDE)))
+_WIDE = b"|".join(c.encode() for c in WIDE_SPACES)
+_BESIDE_SPACE = re.compile(rb"(?<=[\t-\r ])(?:%s)|(?:%s)(?=[\t-\r ])" % (_WIDE, _WIDE))
+# Patterns that start with fixed bytes are found much faster, and most texts have none of them.
+_ANY_WIDE = [re.compile(p) for p in (rb"\xc2\x85", rb"\xc2\xa0", rb"\xe1\x9a\x80", rb"\xe2\x80[\x80-\x8a\xa8\xa9\xaf]", rb"\xe2\x81\x9f", rb"\xe3\x80\x80")]
+_PLAIN = re.compile(r" ?\S+")
 
 
 class TextEncoder:
@@ -43,6 +47,7 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.special = [t["content"].encode() for t in json.loads(vocabulary).get("added_tokens", [])]
+        self.line_feed = self._encode(["\n"])[0][0]
         self._forget()
 
     def _forget(self) -> None:
@@ -89,17 +94,30 @@ class TextEncoder:
             distinct, at = distinct.tolist(), missed[at]
             new = [i for i, h in enumerate(distinct) if h not in self.places]
             pieces = [raw[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
-            for i, ids in zip(new, self._encode(pieces)):
-                self.places[distinct[i]] = len(self.first) - 1
+            plain = [bool(_PLAIN.fullmatch(p)) for p in pieces]
+            ordered = [i for kind in (True, False) for i, p in zip(new, plain) if p is kind]
+            self.places.update(zip(map(distinct.__getitem__, ordered), range(len(self.first) - 1, len(self.first) - 1 + len(ordered))))
+            self._learn_plain([p for p, is_plain in zip(pieces, plain) if is_plain])
+            for ids in self._encode([p for p, is_plain in zip(pieces, plain) if not is_plain]):
                 self.ids.extend(ids)
                 self.first.append(len(self.ids))
             place[missed] = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[which]
             self.recent_hashes[slot[missed]], self.recent_places[slot[missed]] = hashes[missed], place[missed]
         return place
 
+    def _learn_plain(self, pieces: list[str]) -> None:
+        """Keep the ids of pieces without inner white space. Line feeds hold such pieces apart, so many make one text."""
+        lines = ["".join(f"{p}\n" for p in pieces[i : i + JOINED_PIECES]) for i in range(0, len(pieces), JOINED_PIECES)]
+        for found in self._encode(lines):
+            ids = np.array(found, np.int32)
+            feeds = np.flatnonzero(ids == self.line_feed)
+            kept = feeds - np.arange(len(feeds))
+            self.first.frombytes((len(self.ids) + kept).tobytes())
+            self.ids.frombytes(np.delete(ids, feeds).tobytes())
+
     def _encode_whole(self, raw: bytes, offsets: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace the ids of texts that can't be cut into pieces."""
-        odd = [m.start() for m in _BESIDE_SPACE.finditer(raw)] if any(c in raw for c in _WIDE) else []
+        odd = [m.start() for m in _BESIDE_SPACE.finditer(raw)] if any(p.search(raw) for p in _ANY_WIDE) else []
         for special in self.special:
             odd += [m.start() for m in re.finditer(re.escape(special), raw)] if special in raw else []
         if not odd:
