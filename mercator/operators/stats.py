@@ -2,9 +2,8 @@
 
 A single country can hold a large share of all lines, so exact order
 statistics cannot rely on a window or a collected list per group. The exact
-median is selected by counting values in ever narrower ranges. Clipping handles
-groups up to a bound whole, in pandas per hash bucket, and larger ones pass by
-pass as Spark aggregates over the values joined to the still-running groups.
+median is selected by counting values in ever narrower ranges. Clipping runs on
+summaries of ranges, and only ranges that a bound cuts through are looked into.
 """
 
 from __future__ import annotations
@@ -12,18 +11,19 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from mercator.session import work_dir
 from mercator.sinks.intermediate import computed_once
 
 # Ranges that the values of a group are counted in at once.
 MEDIAN_BINS = 1 << 14
 
-# Largest group whose clipping loop runs inside one task. Larger groups take
-# the distributed path.
-SMALL_GROUP_LIMIT = 1_000_000
+# Parts that a range is cut into when a clipping bound falls inside it.
+CUT_PARTS = 256
 
 
 def finite_or_nan_free(value: Column, finite_only: bool) -> Column:
@@ -32,26 +32,6 @@ def finite_or_nan_free(value: Column, finite_only: bool) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
-def split_by_group_size(
-    df: DataFrame, keys: list[str], limit: int, sizes: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Rows of groups with at most `limit` rows, and rows of the larger groups.
-
-    `sizes` may hold (keys..., __size) already. There are at most
-    (rows / limit) large groups, so their key list has a proven size bound and
-    is broadcast to route the rows without a shuffle. The second frame is None
-    when no group is large.
-    """
-    if sizes is None:
-        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
-    large = sizes.filter(F.col("__size") > limit).select(*keys).cache()
-    if large.isEmpty():
-        large.unpersist()
-        return df, None
-    large_keys = F.broadcast(large)
-    return df.join(large_keys, keys, "left_anti"), df.join(large_keys, keys, "left_semi")
-
-
 def exact_median_by(df: DataFrame, keys: list[str], value: str, bins: int = MEDIAN_BINS) -> DataFrame:
     """Exact median of `value` per key, NaN ignored: (keys..., n_values, median_value).
 
@@ -140,135 +120,94 @@ def approx_quantiles_by(
     return agg.select(*keys, "n_values", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def clipped_mean_by(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
-                    small_group_limit: int = SMALL_GROUP_LIMIT) -> DataFrame:
+def clipped_mean_by(df: DataFrame, keys: list[str], value: str, k: float = 3.0, parts: int = CUT_PARTS) -> DataFrame:
     """Mean per key after repeatedly removing values more than k population sd from the mean.
 
     Each pass computes mean and population sd of the kept values and removes
     those beyond k sd; it stops after the first pass that removes nothing.
-    Only finite values take part. Returns (keys..., n_values, n_kept,
-    clipped_mean, passes).
-
-    Groups of at most `small_group_limit` values are hashed into buckets and
-    each bucket runs all passes of all its groups in one vectorised pandas
-    call; larger groups run pass by pass as distributed aggregates.
+    Only finite values take part; a key without any has no row. Returns
+    (keys..., n_values, n_kept, clipped_mean, passes).
+
+    Values are summarised by range (count, mean, squared deviations, ends),
+    combined before the shuffle, and all passes of a key run on its summaries.
+    That is exact unless a bound falls inside a range. Such ranges are cut into
+    `parts`, from the values in them, and the key's passes run again. So groups
+    of any size take the same path. `k` must be above 1: some value then always
+    lies within k sd, and no group is emptied.
     """
-    vals = df.select(*keys, F.col(value).alias("v")).filter(finite_or_nan_free(F.col("v"), True))
-    small, large = split_by_group_size(vals, keys, small_group_limit)
-    n_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = small.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
-    key_fields = small.select(*keys).schema.fields
-    out_schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields]
-        + ["n_values bigint", "n_kept bigint", "clipped_mean double", "passes int"]
-    )
+    if k <= 1:
+        raise ValueError("k must be above 1")
+    finite = df.select(*keys, F.col(value).cast("double").alias("__v")).filter(finite_or_nan_free(F.col("__v"), True))
+    values = computed_once(finite, "clipped-values")
+    ranges = values.groupBy(*keys, _magnitude().alias("__bin")).agg(_summary())
+    done = []
+    while True:
+        step = computed_once(_clip_summaries(ranges, keys, k), "clipped-ranges")
+        done.append(step.filter("not exists(__cut, c -> c)").select(*keys, "n_values", "n_kept", "clipped_mean", "passes"))
+        running = step.filter("exists(__cut, c -> c)")
+        if running.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        each = running.select(*keys, F.explode(F.arrays_zip("__ranges", "__cut")).alias("__r")).select(*keys, "__r.*")
+        cut = each.filter("__cut").select(*keys, "__ranges.from", "__ranges.to")
+        inside = [values[c].eqNullSafe(cut[c]) for c in keys] + [F.col("__v").between(F.col("from"), F.col("to"))]
+        within = (F.col("__v") / 2 - F.col("from") / 2) / (F.col("to") / 2 - F.col("from") / 2)
+        found = values.join(cut, reduce(and_, inside)).select(*(values[c] for c in keys), "__v", "from", F.floor(within * parts).alias("__bin"))
+        finer = found.groupBy(*keys, "from", "__bin").agg(_summary())
+        ranges = each.filter("not __cut").select(*keys, F.col("__ranges").alias("__range")).unionByName(finer.select(*keys, "__range"))
+
+
+def _magnitude() -> Column:
+    """Ranges of values that differ by about a percent at most, or lie near zero."""
+    return F.floor(F.signum("__v") * F.log1p(F.abs("__v")) * 100)
+
 
-    def per_bucket(pdf):
-        # All small groups of one hash bucket at once; every pass is a few
-        # vectorised bincounts over the bucket. Defined inline so Python
-        # workers need only numpy and pandas.
-        import numpy as np
-        import pandas as pd
-
-        gid = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-        v = pdf["v"].to_numpy(dtype="float64")
-        n = int(gid.max()) + 1
-        alive = np.ones(len(v), dtype=bool)
-        active = np.ones(n, dtype=bool)
-        passes = np.zeros(n, dtype="int32")
-        n_kept = np.zeros(n, dtype="int64")
-        mean_kept = np.zeros(n, dtype="float64")
-        n_values = np.bincount(gid, minlength=n)
-        while active.any():
-            rows = alive & active[gid]
-            g = gid[rows]
-            cnt = np.bincount(g, minlength=n)
-            safe = np.maximum(cnt, 1)
-            mean = np.bincount(g, weights=v[rows], minlength=n) / safe
-            dev = v[rows] - mean[g]
-            sd = np.sqrt(np.bincount(g, weights=dev * dev, minlength=n) / safe)
-            passes[active] += 1
-            out = np.zeros(len(v), dtype=bool)
-            out[rows] = np.abs(dev) > k * sd[g]
-            removed = np.bincount(gid[out], minlength=n)
-            converged = active & (removed == 0)
-            n_kept[converged] = cnt[converged]
-            mean_kept[converged] = mean[converged]
-            alive &= ~out
-            active &= ~converged
-        first = np.unique(gid, return_index=True)[1]
-        result = pdf.iloc[first][keys].reset_index(drop=True)
-        order = gid[first]
-        result["n_values"] = n_values[order]
-        result["n_kept"] = n_kept[order]
-        result["clipped_mean"] = mean_kept[order]
-        result["passes"] = passes[order]
-        return pd.DataFrame(result)
-
-    in_tasks = bucketed.groupBy("__bucket").applyInPandas(per_bucket, out_schema)
-    if large is None:
-        return in_tasks
-    return in_tasks.unionByName(_clipped_mean_distributed(large, keys, k))
-
-
-def _clipped_mean_distributed(vals: DataFrame, keys: list[str], k: float) -> DataFrame:
-    """Clipping pass by pass with Spark aggregates, for groups too large for one task.
-
-    The kept set after a pass is the set of values within the bounds of every
-    pass so far, so the per-key state is the list of (mean, sd) pairs; each
-    pass is one aggregate over the values joined to the still-running keys.
+def _summary() -> Column:
+    low, high = F.min("__v"), F.max("__v")
+    mean = F.when(low == high, low).otherwise(F.avg("__v"))
+    squares = F.when(low == high, 0.0).otherwise(F.var_pop("__v") * F.count("__v"))
+    return F.struct(F.count("__v").alias("n"), mean.alias("mean"), squares.alias("squares"), low.alias("from"), high.alias("to")).alias("__range")
+
+
+def _clip_summaries(ranges: DataFrame, keys: list[str], k: float) -> DataFrame:
+    """All passes of each key on its ranges: the result, the ranges, and which of them a bound cut through (__cut).
+
+    A range that is cut goes by its mean, so that one run finds nearly all
+    ranges that need to be looked into.
     """
-    work_dir(vals.sparkSession)
-    vals = vals.checkpoint(eager=True)
-    pair = "struct<m:double,s:double>"
-    active = vals.groupBy(*keys).agg(F.count("v").alias("n_values")).withColumns(
-        {
-            "bounds": F.array().cast(f"array<{pair}>"),
-            "n_prev": F.lit(None).cast("long"),
-            "m_prev": F.lit(None).cast("double"),
-        }
-    ).checkpoint(eager=True)
-    done_parts: list[DataFrame] = []
-    passes = 0
-    while True:
-        kept = vals.join(active.select(*keys, "bounds"), keys).filter(
-            F.forall("bounds", lambda b: F.abs(F.col("v") - b["m"]) <= F.lit(k) * b["s"])
-        )
-        stats = kept.groupBy(*keys).agg(
-            F.count("v").alias("n_kept"),
-            # The mean of equal values can be rounded off them, which would remove them all.
-            F.when(F.min("v") == F.max("v"), F.min("v")).otherwise(F.avg("v")).alias("m"),
-            F.stddev_pop("v").alias("s"),
-        )
-        # A key converges when this pass kept as many values as the previous
-        # pass: the previous pass removed nothing, and it is the last pass.
-        converged = F.col("n_prev").isNotNull() & (F.coalesce("n_kept", F.lit(0)) == F.col("n_prev"))
-        step = active.join(stats, keys, "left").withColumn("__done", converged).checkpoint(eager=True)
-        done_parts.append(
-            step.filter("__done").select(
-                *keys,
-                "n_values",
-                F.col("n_prev").alias("n_kept"),
-                F.col("m_prev").alias("clipped_mean"),
-                F.lit(passes).cast("int").alias("passes"),
-            )
-        )
-        passes += 1
-        active = step.filter(~F.col("__done")).select(
-            *keys,
-            "n_values",
-            F.array_append("bounds", F.struct(F.col("m").alias("m"), F.col("s").alias("s")).cast(pair)).alias(
-                "bounds"
-            ),
-            F.coalesce("n_kept", F.lit(0)).alias("n_prev"),
-            F.col("m").alias("m_prev"),
-        )
-        if active.isEmpty():
-            break
-    result = done_parts[0]
-    for part in done_parts[1:]:
-        result = result.unionByName(part)
-    return result
+    grouped = ranges.groupBy(*keys).agg(F.collect_list("__range").alias("__ranges"))
+
+    def clip(batches):
+        for batch in batches:
+            lists = batch.column(batch.num_columns - 1)
+            n, mean, squares, low, high = (f.to_numpy(zero_copy_only=False) for f in lists.flatten().flatten())
+            sizes, rows = lists.value_lengths().to_numpy(), batch.num_rows
+            of, first = np.repeat(np.arange(rows), sizes), np.cumsum(sizes) - sizes
+            kept, cut, running = np.ones(len(n), bool), np.zeros(len(n), bool), np.ones(rows, bool)
+            passes, n_kept, centre = np.zeros(rows, np.int32), np.zeros(rows, np.int64), np.zeros(rows)
+            while running.any():
+                weight = n * kept
+                n_kept = np.add.reduceat(weight, first)
+                centre = np.add.reduceat(weight * mean, first) / n_kept
+                # Rounding must not move the mean of equal values off them.
+                least, most = np.where(kept, low, np.inf), np.where(kept, high, -np.inf)
+                centre = np.clip(centre, np.minimum.reduceat(least, first), np.maximum.reduceat(most, first))
+                spread = np.add.reduceat(kept * squares + weight * (mean - centre[of]) ** 2, first) / n_kept
+                reach = np.nan_to_num(k * np.sqrt(spread), nan=np.inf, posinf=np.inf)[of]
+                low_in, high_in = np.abs(low - centre[of]) <= reach, np.abs(high - centre[of]) <= reach
+                one_side = (low > centre[of]) | (high < centre[of])
+                split = kept & running[of] & ((low_in != high_in) | ~(low_in | one_side))
+                out = kept & running[of] & np.where(split, np.abs(mean - centre[of]) > reach, ~low_in)
+                passes += running
+                cut |= split
+                kept &= ~out
+                running &= np.logical_or.reduceat(out, first)
+            flags = pa.ListArray.from_arrays(pa.array(np.append(first, len(n)), pa.int32()), pa.array(cut))
+            n_values = np.add.reduceat(n, first)
+            results = [pa.array(n_values), pa.array(n_kept), pa.array(centre), pa.array(passes), flags]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *results], [*batch.schema.names, "n_values", "n_kept", "clipped_mean", "passes", "__cut"])
+
+    schema = T.StructType(grouped.schema.fields + T.StructType.fromDDL("n_values long, n_kept long, clipped_mean double, passes int, __cut array<boolean>").fields)
+    return grouped.mapInArrow(clip, schema)
 
 
 def linear_trend_by(df: DataFrame, keys: list[str], x: str, y: str, at: float, min_points: int = 3) -> DataFrame:

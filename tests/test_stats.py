@@ -42,9 +42,9 @@ def test_exact_median_matches_sorting(spark, values, bins):
         assert got[key][1] == exp[1] or (exp[1] is not None and math.isclose(got[key][1], exp[1], rel_tol=1e-12))
 
 
-@pytest.mark.parametrize("limit", [ST.SMALL_GROUP_LIMIT, 100])
-def test_clipped_mean_matches_loop(spark, values, limit):
-    got = {(r.country, r.year): r for r in ST.clipped_mean_by(values, ["country", "year"], "trade_value", 3.0, limit).collect()}
+@pytest.mark.parametrize("parts", [ST.CUT_PARTS, 2])
+def test_clipped_mean_matches_loop(spark, values, parts):
+    got = {(r.country, r.year): r for r in ST.clipped_mean_by(values, ["country", "year"], "trade_value", 3.0, parts).collect()}
     for key, vs in groups(values).items():
         kept = np.array([v for v in vs if math.isfinite(v)])
         if len(kept) == 0:
@@ -90,5 +90,17 @@ def test_linear_trend_matches_least_squares(spark):
 
 def test_clipping_of_equal_values_ends(spark):
     rows = spark.createDataFrame([("x", 2000, 0.1)] * 10, "country string, year int, trade_value double")
-    got = ST.clipped_mean_by(rows, ["country", "year"], "trade_value", 3.0, 5).collect()
+    got = ST.clipped_mean_by(rows, ["country", "year"], "trade_value", 3.0).collect()
     assert [(r.n_values, r.n_kept, r.clipped_mean) for r in got] == [(10, 10, 0.1)]
+
+
+def test_clipping_keeps_a_group_without_a_name(spark):
+    # Made-up values: twenty near 10 and one far off, under a missing country.
+    rows = [(None, 2000, 10.0 + i % 2) for i in range(20)] + [(None, 2000, 1e6)]
+    got = ST.clipped_mean_by(spark.createDataFrame(rows, "country string, year int, trade_value double"), ["country", "year"], "trade_value").collect()
+    assert [tuple(r) for r in got] == [(None, 2000, 21, 20, 10.5, 2)]
+
+
+def test_clipping_needs_more_than_one_deviation(values):
+    with pytest.raises(ValueError):
+        ST.clipped_mean_by(values, ["country", "year"], "trade_value", 1.0)
