@@ -7,8 +7,10 @@ That is one scan and one shuffle of partial aggregates; the small result is
 cached and each report is shaped from it and written to its own folder.
 
 Each report folder is written under a staging name and then renamed into
-place, so a report folder exists only when complete. A rerun after a stop
-keeps the folders that exist and computes only the missing reports.
+place, and a marker in `_finished` follows. On an object store a rename copies
+file by file and can stop halfway, so only the marker tells that a report is
+complete. A rerun after a stop keeps the marked reports and computes the
+others; a folder without a marker is set aside in `_unfinished`, not deleted.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from mercator.functions.text import non_nan
 from mercator.operators import admission as A
 from mercator.operators.ordering import yearly_max_sorted
 from mercator.plans.reports import minmax_order
-from mercator.sinks.fs import exists, publish
+from mercator.sinks.fs import exists, publish, touch
 from mercator.sinks.text_reports import write_minmax_report, write_report_tsv
 
 REPORTS = (
@@ -150,14 +152,14 @@ def run_report_batch(
     year: str = A.DEFAULT_YEAR,
     flow: str = A.DEFAULT_FLOW,
 ) -> BatchRun:
-    """Write the chosen reports under `output_root/<report>`, skipping folders that exist.
+    """Write the chosen reports under `output_root/<report>`, skipping those that are marked finished.
 
     Returns which reports were written and kept, and every written report
     line read back as (report, part, line).
     """
     spark = trades.sparkSession
     root = output_root.rstrip("/")
-    missing = tuple(r for r in reports if not exists(spark, f"{root}/{r}"))
+    missing = tuple(r for r in reports if not exists(spark, f"{root}/_finished/{r}"))
     kept = [r for r in reports if r not in missing]
     if missing:
         aggregates = report_aggregates(trades, missing, country, year, flow).cache()
@@ -167,7 +169,10 @@ def run_report_batch(
         def finish(report: str) -> None:
             staged = f"{root}/_staging/{report}-{run_id}"
             write_report(aggregates, report, staged)
+            if exists(spark, f"{root}/{report}"):
+                publish(spark, f"{root}/{report}", f"{root}/_unfinished/{report}-{run_id}")
             publish(spark, staged, f"{root}/{report}")
+            touch(spark, f"{root}/_finished/{report}")
 
         # The report writes are independent small jobs over the cached
         # aggregate; submitting them together keeps the executors busy.

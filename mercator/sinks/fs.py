@@ -40,3 +40,9 @@ def publish(spark: SparkSession, staged: str, final: str) -> None:
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not publish {staged} as {final}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()

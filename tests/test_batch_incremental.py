@@ -1,4 +1,5 @@
 from datetime import datetime, timezone
+from pathlib import Path
 
 
 from mercator.plans import batch as BT
@@ -40,6 +41,22 @@ def test_batch_resumes_without_rewriting_finished_reports(spark, scratch):
     assert third.written == [] and third.lines.count() == second.lines.count()
 
 
+def test_batch_replaces_a_report_that_was_only_partly_moved(spark, scratch):
+    trades = parse_trade_lines(lines_frame(spark, DIRTY_LINES))
+    root = f"{scratch}/partial"
+    # Made up for the test: a folder as a rename that stopped halfway leaves it, already with its success file.
+    folder = Path(root, "country_count_report")
+    folder.mkdir(parents=True)
+    (folder / "_SUCCESS").touch()
+    (folder / "part-00000.txt").write_text("Bra")
+    run = BT.run_report_batch(trades, root, BT.REPORTS[:1])
+    assert run.written == ["country_count_report"]
+    assert [r.line for r in run.lines.collect()] == ["Brazil\t13"]
+    aside = list_children(spark, f"{root}/_unfinished")
+    assert len(aside) == 1 and Path(root, "_unfinished", aside[0], "part-00000.txt").read_text() == "Bra"
+    assert BT.run_report_batch(trades, root, BT.REPORTS[:1]).kept == ["country_count_report"]
+
+
 def _arrivals(spark):
     # Three made-up deliveries: early, late (after the cutoff) and unknown arrival.
     early = [record(country="Chile", year="2010", value="5"), record(year="2011", value="7")]
