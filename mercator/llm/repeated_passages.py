@@ -90,12 +90,14 @@ def repeated_cells(docs: DataFrame, window: int, text: str) -> np.ndarray:
         if size:
             yield _by_segment(held)
 
-    def merge(key, parts):
+    # The hints let Spark hand over a segment's parts one batch at a time.
+    def merge(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SEGMENT_CELLS, np.uint8)
-        for cells in parts.column("cells"):
-            cell, n = np.unique(np.frombuffer(cells.as_py(), np.uint32), return_counts=True)
-            counts[cell] = np.minimum(counts[cell] + np.minimum(n, 2), 2)
-        return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(counts > 1).tobytes()], pa.binary())})
+        for batch in parts:
+            for cells in batch.column("cells"):
+                cell, n = np.unique(np.frombuffer(cells.as_buffer(), np.uint32), return_counts=True)
+                counts[cell] = np.minimum(counts[cell] + np.minimum(n, 2), 2)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(counts > 1).tobytes()], pa.binary())], ["segment", "bits"])
 
     partial = docs.select(text).mapInArrow(count, "segment int, cells binary")
     bits = np.zeros((SEGMENTS, _SEGMENT_CELLS // 8), np.uint8)
