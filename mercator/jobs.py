@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mercator.operators import admission as A
 from mercator.plans import batch as BT
-from mercator.plans import completeness, delivered, records, shares, unit_values
+from mercator.plans import codebook, completeness, delivered, fitness, price_index, records, shares, unit_values, verified
 from mercator.plans import incremental as INC
 from mercator.plans import ingest as IN
 from mercator.plans import quality as QL
@@ -22,6 +22,7 @@ from mercator.plans import requests as Q
 from mercator.plans import statistics as ST
 from mercator.plans import tables as TB
 from mercator.session import scratch_dir, work_dir
+from mercator.sinks.intermediate import written
 from mercator.sinks.versioned import VersionedTable
 from mercator.sources.tables import delivery_notes, report_lines, report_requests, trade_files, trade_lines
 from mercator.sources.trade_text import parse_trade_lines
@@ -258,6 +259,21 @@ def revealed_comparative_advantage(spark, tables_dir):
     return shares.revealed_comparative_advantage(trades(spark, tables_dir))
 
 
+def country_export_fitness(spark, tables_dir, rounds=fitness.ROUNDS):
+    """How competitive a country's exports are in each year, by number and exclusiveness of its special categories."""
+    return fitness.country_export_fitness(shares.revealed_comparative_advantage(trades(spark, tables_dir)), rounds)
+
+
+def trade_price_index(spark, tables_dir):
+    """How far prices and volumes moved a country's exports and imports since the year before."""
+    return price_index.trade_price_index(trades(spark, tables_dir))
+
+
+def commodity_codebook(spark, tables_dir, output=None):
+    """The usual description and category of every commodity code, stored as a table."""
+    return written(codebook.commodity_codebook(trades(spark, tables_dir)), output or scratch_dir(spark, "codebook"))
+
+
 def unit_value_outliers(spark, tables_dir, factor=unit_values.DEFAULT_FACTOR):
     """Lines whose price per kilogram is far from their commodity's median."""
     return unit_values.unit_value_outliers(trades(spark, tables_dir), factor)
@@ -277,6 +293,21 @@ def current_trade_records(spark, tables_dir, store_dir=None):
     return records.current_records(store)
 
 
+def trade_value_revisions(spark, tables_dir):
+    """Every change that a later delivery made to the value of a record."""
+    lines = INC.with_arrival(trade_lines(spark, tables_dir), trade_files(spark, tables_dir))
+    return records.value_revisions(parse_trade_lines(lines))
+
+
+def verified_trade_totals(spark, tables_dir, output=None, held_back_output=None):
+    """Totals per country, year and flow from complete deliveries; those held back are stored in a table of their own."""
+    files, counted = trade_files(spark, tables_dir), trade_lines(spark, tables_dir, balance=False)
+    held_back = verified.held_back_deliveries(counted, files, delivery_notes(spark, tables_dir))
+    held_back = written(held_back, held_back_output or scratch_dir(spark, "held-back"))
+    totals = verified.verified_trade_totals(trade_lines(spark, tables_dir), files, held_back)
+    return written(totals, output or scratch_dir(spark, "verified-totals"))
+
+
 # ---------------------------------------------------------------- stored reports and rendering
 
 

@@ -416,13 +416,43 @@ FILE_ARRIVAL_LAG = _with(
 
 _RECORD = f"{NOT_HEADER} AND n_fields >= 10 AND v IS NOT NULL"
 
-CURRENT_TRADE_RECORDS = _with(
-    f", r AS (SELECT {jlower(jtrim('country'))} AS country_key, year, comm_code, {jlower(jtrim('flow'))} AS flow_key, line_id, v, arrived_at"
+# Every version of every record.
+_VERSIONS = (
+    f", r AS (SELECT {jlower(jtrim('country'))} AS country_key, year, comm_code, {jlower(jtrim('flow'))} AS flow_key, file_id, line_id, v, arrived_at"
     f" FROM trades LEFT JOIN (SELECT DISTINCT file_id, arrived_at FROM trade_files) USING (file_id)"
     f" WHERE {_RECORD} AND country <> '' AND year <> '' AND comm_code <> '' AND flow <> '' AND trade_usd <> '')"
-    f" SELECT country_key, year, comm_code, flow_key, line_id, v AS trade_value,"
-    f" count(*) OVER (PARTITION BY country_key, year, comm_code, flow_key) AS n_versions FROM r"
-    f" QUALIFY row_number() OVER (PARTITION BY country_key, year, comm_code, flow_key ORDER BY arrived_at DESC NULLS LAST, line_id DESC) = 1"
+)
+_LATEST = "row_number() OVER (PARTITION BY country_key, year, comm_code, flow_key ORDER BY arrived_at DESC NULLS LAST, line_id DESC) = 1"
+
+CURRENT_TRADE_RECORDS = _with(
+    f"{_VERSIONS} SELECT country_key, year, comm_code, flow_key, line_id, v AS trade_value,"
+    f" count(*) OVER (PARTITION BY country_key, year, comm_code, flow_key) AS n_versions FROM r QUALIFY {_LATEST}"
+)
+
+TRADE_VALUE_REVISIONS = _with(
+    f"{_VERSIONS}, s AS (SELECT *, lag(line_id) OVER w AS previous_line_id, lag(v) OVER w AS previous_value FROM r"
+    f" WINDOW w AS (PARTITION BY country_key, year, comm_code, flow_key ORDER BY arrived_at NULLS FIRST, line_id))"
+    f" SELECT line_id, country_key, year, comm_code, flow_key, previous_line_id, previous_value, v AS trade_value, arrived_at AS revised_at"
+    f" FROM s WHERE previous_line_id IS NOT NULL AND v <> previous_value"
+)
+
+VERIFIED_TRADE_TOTALS = _with(
+    f"""{_VERSIONS}, announced AS (
+  SELECT file_id, announced_lines FROM delivery_notes WHERE announced_lines IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY sent_at DESC, note_id DESC) = 1),
+held_back AS (SELECT file_id FROM trade_lines JOIN announced USING (file_id) GROUP BY file_id HAVING count(*) < any_value(announced_lines)),
+latest AS (SELECT * FROM r WHERE file_id NOT IN (SELECT file_id FROM held_back) QUALIFY {_LATEST})
+SELECT country_key, year, flow_key, count(*) AS n_records, sum(v) AS total_value FROM latest GROUP BY 1, 2, 3"""
+)
+
+COMMODITY_CODEBOOK = _with(
+    f""", u AS (SELECT comm_code, commodity, category FROM trades
+  WHERE {_RECORD} AND comm_code <> '' AND commodity <> '' AND category <> ''),
+d AS (SELECT comm_code, commodity, count(*) AS n FROM u GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY comm_code ORDER BY n DESC, commodity) = 1),
+c AS (SELECT comm_code, category, count(*) AS n FROM u GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY comm_code ORDER BY n DESC, category) = 1)
+SELECT comm_code, count(*) AS n_lines, any_value(d.commodity) AS commodity, any_value(c.category) AS category,
+  count(DISTINCT u.commodity) AS n_commodities, count(DISTINCT u.category) AS n_categories
+FROM u JOIN d USING (comm_code) JOIN c USING (comm_code) GROUP BY comm_code"""
 )
 
 
@@ -430,6 +460,17 @@ def _positive(x: str) -> str:
     return f"({x} > 0 AND isfinite({x}))"
 
 
+TRADE_PRICE_INDEX = _with(
+    f""", l AS (SELECT {jlower(jtrim('country'))} AS country_key, {jlower(jtrim('flow'))} AS flow_key, year_int AS year, comm_code, v, {jdouble('weight_kg')} AS w
+  FROM trades WHERE {_RECORD} AND country <> '' AND comm_code <> '' AND flow <> '' AND year_int IS NOT NULL),
+s AS (SELECT country_key, flow_key, year, comm_code, sum(w) AS q, sum(v) / sum(w) AS p FROM l WHERE {_positive('v')} AND {_positive('w')} GROUP BY ALL),
+m AS (SELECT b.*, a.p AS p0, a.q AS q0 FROM s b JOIN s a
+  ON b.country_key = a.country_key AND b.flow_key = a.flow_key AND b.comm_code = a.comm_code AND b.year = a.year::BIGINT + 1),
+i AS (SELECT country_key, flow_key, year, count(*) AS n_codes, sqrt(sum(p * q0) / sum(p0 * q0) * sum(p * q) / sum(p0 * q)) AS price_index,
+  sum(p * q) / sum(p0 * q0) AS both_indices FROM m GROUP BY 1, 2, 3)
+SELECT country_key, flow_key, year, n_codes, price_index, both_indices / price_index AS volume_index FROM i"""
+)
+
 _PRICED = f""", used AS (
   SELECT line_id, comm_code, v, {jtrim('weight_kg')} = '' AS missing, {jdouble('weight_kg')} AS w
   FROM trades WHERE {_RECORD} AND comm_code <> '' AND {_positive('v')}),

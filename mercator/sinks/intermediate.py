@@ -1,4 +1,4 @@
-"""Small results that are used more than once, written to the shared work folder."""
+"""Results that are written as tables and used from there."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ def computed_once(df: DataFrame, name: str) -> DataFrame:
 
     The rows have no order. A lost executor costs only its own tasks.
     """
-    path = scratch_dir(df.sparkSession, name)
+    return written(df, scratch_dir(df.sparkSession, name))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """`df`, written as a table to `path`, which must not exist, and read back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
