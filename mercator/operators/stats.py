@@ -171,8 +171,8 @@ def _summary() -> Column:
 def _clip_summaries(ranges: DataFrame, keys: list[str], k: float) -> DataFrame:
     """All passes of each key on its ranges: the result, the ranges, and which of them a bound cut through (__cut).
 
-    A range that is cut goes by its mean, so that one run finds nearly all
-    ranges that need to be looked into.
+    A range that is cut goes by its mean, and the ranges beside it count as cut
+    too, so that one run finds nearly all ranges that need to be looked into.
     """
     grouped = ranges.groupBy(*keys).agg(F.collect_list("__range").alias("__ranges"))
 
@@ -201,6 +201,10 @@ def _clip_summaries(ranges: DataFrame, keys: list[str], k: float) -> DataFrame:
                 cut |= split
                 kept &= ~out
                 running &= np.logical_or.reduceat(out, first)
+            order = np.lexsort((low, of))
+            in_order, same_key = cut[order], np.diff(of[order]) == 0
+            near = np.append(False, in_order[:-1] & same_key) | np.append(in_order[1:] & same_key, False)
+            cut[order] |= near & (low < high)[order]
             flags = pa.ListArray.from_arrays(pa.array(np.append(first, len(n)), pa.int32()), pa.array(cut))
             n_values = np.add.reduceat(n, first)
             results = [pa.array(n_values), pa.array(n_kept), pa.array(centre), pa.array(passes), flags]
