@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercator.functions.text import utc_date
 from mercator.operators import admission as A
-from mercator.plans.quality import clean_of, quarantine_of, route_lines
+from mercator.plans.quality import clean_of, for_both_tables, quarantine_of, route_lines
 from mercator.plans.tables import trade_balance_by_country_year
 from mercator.sinks.versioned import VersionedTable
 from mercator.sources.tables import TRADE_LINES_SCHEMA
@@ -250,7 +250,7 @@ class QuarantineStream:
         self.clean = VersionedTable(spark, f"{self.state_dir}/clean", ["line_id"])
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        routed = route_lines(parse_trade_lines(batch)).persist()
+        routed = for_both_tables(route_lines(parse_trade_lines(batch))).persist()
         self.clean.append(clean_of(routed), seq=batch_id + 1)
         self.quarantine.append(quarantine_of(routed), seq=batch_id + 1)
         routed.unpersist()

@@ -1,11 +1,13 @@
 """Streams over files landed in waves, with a stop and restart after every wave."""
 
+import re
 from datetime import datetime, timezone
 
 import pytest
 
 from mercator.plans import quality as QL
 from mercator.plans import reports as R
+from mercator.sinks.versioned import VersionedTable
 from mercator.sources import parse_trade_lines
 from mercator.streaming import (
     ArrivalDayStream,
@@ -16,7 +18,7 @@ from mercator.streaming import (
     TradeBalanceStream,
     YearCountStream,
 )
-from tests.fixtures import DIRTY_LINES, lines_frame, record
+from tests.fixtures import DIRTY_LINES, LINES_SCHEMA, lines_frame, record
 
 # Three made-up deliveries; the last one brings an old year late.
 FILES = [
@@ -67,6 +69,29 @@ def test_quarantine_stream_routes_each_line_once(spark, scratch):
     assert job.clean_rows().count() + job.result().count() == trades.count()
 
 
+def test_quarantine_stream_holds_only_what_its_tables_take(spark, scratch, monkeypatch):
+    plans = []
+
+    def seen(table, rows, seq=None, append=VersionedTable.append):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return append(table, rows, seq)
+
+    monkeypatch.setattr(VersionedTable, "append", seen)
+    _run(spark, scratch, QuarantineStream(spark, f"{scratch}/state"), replay=False)
+    held = [re.search(r"InMemoryRelation \[([^\]]*)\]", plan)[1] for plan in plans]
+    assert len(held) == 2 * len(FILES)
+    assert {re.sub(r"#\d+L?", "", columns) for columns in held} == {"line_id, file_id, reason, line, country, year_int, trade_value"}
+
+
+def test_quarantine_stream_keeps_null_lines_and_repeated_ids(spark, scratch):
+    lines = spark.createDataFrame([(1, 1, 1, None), (2, 1, 2, record()), (2, 1, 2, record()), (3, None, None, "Brazil")], LINES_SCHEMA)
+    lines.write.parquet(f"{scratch}/landing/1")
+    job = QuarantineStream(spark, f"{scratch}/state")
+    job.start(f"{scratch}/landing/*/*.parquet").awaitTermination()
+    assert sorted(map(tuple, job.result().collect())) == [(1, 1, "bad_year", None), (3, None, "short", "Brazil")]
+    assert list(map(tuple, job.clean_rows().collect())) == [(2, "Brazil", 2016, 1.0)] * 2
+
+
 def test_arrival_day_counts(spark, scratch):
     files = spark.createDataFrame(
         [(1, datetime(2018, 1, 1, 5, tzinfo=timezone.utc)), (2, datetime(2018, 1, 1, 23, tzinfo=timezone.utc)),
