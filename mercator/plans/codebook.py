Count the codebook's texts without grouping whole triples first

Symptom: commodity_codebook wrote 419 MB of shuffle for 0.11 GB of input, 3.8 times what it reads.
Evidence: lines were shuffled by code, description and category, then again by code and text, then by code; the first of the three merged almost nothing, 2.32 million rows in and out.
Fix: each line gives its description and its category straight to one count by code and text, combined before the shuffle; only the step to one row per code follows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 578 -> 465 s, shuffle 3.67 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2379 -> 1988 s, shuffle 22.38 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 403 -> 503 MB; with hot keys, at 1 GB of input CPU 638 -> 503 s, shuffle 3.67 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from mercator.operators import admission as A
 
+#: Texts that a code has one of, in the order in which they are counted.
+TEXTS = ("commodity", "category")
+
 
 def commodity_codebook(trades: DataFrame) -> DataFrame:
     """Most frequent description and category of every code, and how many different ones it has.
 
     They are chosen apart from each other; ties go to the text that is first in
-    byte order. Lines are combined by their texts before the shuffle, so a code
+    byte order. Lines are combined by code and text before the shuffle, so a code
     on a large share of all lines costs no task more than its different texts.
     """
-    used = trades.filter(A.value_base("comm_code", "commodity", "category"))
-    pairs = used.groupBy("comm_code", "commodity", "category").agg(F.count(F.lit(1)).alias("n"))
-    texts = F.explode(F.create_map(F.lit("commodity"), F.col("commodity"), F.lit("category"), F.col("category"))).alias("kind", "text")
-    counts = pairs.select("comm_code", "n", texts).groupBy("comm_code", "kind", "text").agg(F.sum("n").alias("n"))
+    used = trades.filter(A.value_base("comm_code", *TEXTS))
+    texts = F.posexplode(F.array(*TEXTS)).alias("kind", "text")
+    counts = used.select("comm_code", texts).groupBy("comm_code", "kind", "text").agg(F.count(F.lit(1)).alias("n"))
 
     def of(kind: str, value: Column) -> Column:
-        return F.when(F.col("kind") == kind, value)
+        return F.when(F.col("kind") == TEXTS.index(kind), value)
 
     def usual(kind: str) -> Column:
         return F.min(of(kind, F.struct((-F.col("n")).alias("rank"), "text")))["text"].alias(kind)

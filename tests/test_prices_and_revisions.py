@@ -11,7 +11,7 @@ from mercator.plans.fitness import country_export_fitness
 from mercator.plans.price_index import trade_price_index
 from mercator.plans.verified import held_back_deliveries, verified_trade_totals
 from mercator.sources import parse_trade_lines
-from tests.fixtures import lines_frame, record
+from tests.fixtures import LINES_SCHEMA, lines_frame, record
 
 
 def _sold(year, code, value, weight, country="Chile"):
@@ -44,6 +44,14 @@ def test_usual_description_and_category_of_a_code(spark):
     assert got == [("1", 5, "Beef", "y", 3, 2), ("2", 1, " ", "x", 1, 1)]
 
 
+def test_codebook_moves_counted_texts_and_then_codes(spark):
+    rows = [(1, 1, 1, record(code="1")), (1, 1, 1, record(code="1")), (2, None, None, None), (3, 1, 2, "Chile;2016;2"), (4, 1, 3, "")]
+    found = commodity_codebook(parse_trade_lines(spark.createDataFrame(rows, LINES_SCHEMA)))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert list(map(tuple, found.collect())) == [("1", 2, "b", "meat", 1, 1)]
+    assert commodity_codebook(parse_trade_lines(lines_frame(spark, [""]))).collect() == []
+
+
 def test_fitness_equals_a_plain_loop(spark):
     advantages = {"a": "xyz", "b": "xy", "c": "x"}
     rows = [(c, "2016", k, 2.0) for c, ks in advantages.items() for k in ks]
