@@ -122,9 +122,12 @@ def shape_report(aggregates: DataFrame, report: str) -> DataFrame:
     raise ValueError(f"unknown report {report!r}")
 
 
-def write_report(aggregates: DataFrame, report: str, folder: str) -> None:
-    """Write one report in its text layout into `folder` (which must not exist)."""
-    rows = shape_report(aggregates, report)
+def write_report(aggregates: DataFrame, report: str, folder: str, rows: DataFrame | None = None) -> None:
+    """Write one report in its text layout into `folder` (which must not exist).
+
+    `rows` are the report's rows from `shape_report`, where they are at hand.
+    """
+    rows = shape_report(aggregates, report) if rows is None else rows
     if report == "country_year_range_report":
         write_minmax_report(rows, folder, ["year"], " | ")
     elif report == "country_year_minmax_report":

@@ -38,16 +38,21 @@ def delivered_text_reports(
 ) -> DataFrame:
     """Write reports over text files, each to its own folder, and return all their rows.
 
-    The files are read once for all reports. Nothing is written if a report's folder exists.
+    The files are read once for all reports, and each report is sorted once for its folder
+    and the result. Nothing is written if a report's folder exists.
     """
     folders = {report: f"{output_root.rstrip('/')}/{report}" for report in reports}
     for folder in folders.values():
         if exists(spark, folder):
             raise FileExistsError(f"{folder} exists")
-    found = computed_once(report_aggregates(scan_trade_text(spark, text_path), tuple(reports), country, year, flow), "report-rows")
+    aggregates = report_aggregates(scan_trade_text(spark, text_path), tuple(reports), country, year, flow)
+    # Dealt out anew, so that no task sorts rows for the reports' folders while it still holds the aggregate.
+    found = computed_once(aggregates.repartition("report", "key"), "report-rows", by=("report",))
+    # A checkpoint keeps the order of the rows, which a table read back would not.
+    shaped = {report: shape_report(found, report).checkpoint() for report in folders}
     for report, folder in folders.items():
-        write_report(found, report, folder)
-    return reduce(DataFrame.unionByName, (_in_all_columns(shape_report(found, report), report) for report in reports))
+        write_report(found, report, folder, shaped[report])
+    return reduce(DataFrame.unionByName, (_in_all_columns(shaped[report], report) for report in reports))
 
 
 def sort_stored_maxima(spark: SparkSession, report_path: str, output: str | None = None) -> DataFrame:
